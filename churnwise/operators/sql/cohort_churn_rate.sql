@@ -1,0 +1,6 @@
+-- uses: rep_cohort_churned_users
+SELECT cohort, branch_id, plan, cohort_period, users_churned, active_users,
+       CASE WHEN active_users = 0 THEN NULL
+            ELSE CAST(CAST((2 * 100 * 100 * users_churned + active_users) // (2 * active_users) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2))
+       END AS churn_rate
+FROM rep_cohort_churned_users

@@ -1,0 +1,10 @@
+-- uses: rep_cohort_retention, initial_cohort_size
+SELECT r.cohort, r.branch_id, r.plan, r.cohort_period, r.retained_users, i.initial_users,
+       CAST(CAST((2 * 100 * 100 * r.retained_users + i.initial_users) // (2 * i.initial_users) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2)) AS retention_rate
+FROM (
+    SELECT cohort, branch_id, plan, cohort_period, CAST(count(DISTINCT user_id) AS BIGINT) AS retained_users
+    FROM rep_cohort_retention
+    WHERE cohort IS NOT NULL AND cohort_period >= 0
+    GROUP BY 1, 2, 3, 4
+) r
+JOIN initial_cohort_size i ON i.cohort = r.cohort AND i.branch_id = r.branch_id AND i.plan = r.plan

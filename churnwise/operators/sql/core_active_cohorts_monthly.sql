@@ -1,0 +1,7 @@
+-- uses: user_monthly_status
+SELECT cohort, branch_id, plan,
+       CAST(12 * (year(calendar_month) - year(cohort)) + month(calendar_month) - month(cohort) AS INTEGER) AS cohort_period,
+       CAST(sum(is_active) AS BIGINT) AS active_users
+FROM user_monthly_status
+WHERE is_active = 1
+GROUP BY 1, 2, 3, 4

@@ -1,0 +1,8 @@
+-- uses: monthly_workout_totals, core_mau_monthly
+SELECT t.month, t.branch_id, t.plan, t.total_workouts, m.active_users,
+       CASE WHEN m.active_users IS NULL OR m.active_users = 0 THEN NULL
+            ELSE CAST(CAST((2 * 100 * t.total_workouts + m.active_users) // (2 * m.active_users) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2))
+       END AS avg_workouts
+FROM monthly_workout_totals t
+LEFT JOIN core_mau_monthly m
+  ON m.month = t.month AND m.branch_id = t.branch_id AND m.plan = t.plan

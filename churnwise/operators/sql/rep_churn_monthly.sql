@@ -1,0 +1,8 @@
+-- uses: core_active_memberships_monthly, core_lost_memberships_monthly
+SELECT o.month, o.branch_id, o.plan, o.active_memberships, l.lost_memberships,
+       CASE WHEN o.active_memberships = 0 THEN NULL
+            ELSE CAST(CAST((2 * 100 * 100 * coalesce(l.lost_memberships, 0) + o.active_memberships) // (2 * o.active_memberships) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2))
+       END AS churn
+FROM core_active_memberships_monthly o
+LEFT JOIN core_lost_memberships_monthly l
+  ON l.month = o.month AND l.branch_id = o.branch_id AND l.plan = o.plan

@@ -1,0 +1,12 @@
+-- uses: churn_events, core_cohorts, core_active_cohorts_monthly
+SELECT u.cohort, u.branch_id, u.plan, u.cohort_period, u.users_churned, a.active_users
+FROM (
+    SELECT co.cohort, co.branch_id, co.plan,
+           CAST(12 * (year(e.end_month) - year(co.cohort)) + month(e.end_month) - month(co.cohort) AS INTEGER) AS cohort_period,
+           CAST(count(DISTINCT e.user_id) AS BIGINT) AS users_churned
+    FROM core_cohorts co
+    JOIN churn_events e ON e.user_id = co.user_id
+    GROUP BY 1, 2, 3, 4
+) u
+JOIN core_active_cohorts_monthly a
+  ON a.cohort = u.cohort AND a.branch_id = u.branch_id AND a.plan = u.plan AND a.cohort_period = u.cohort_period
