@@ -1,0 +1,6 @@
+-- uses: rep_churn_monthly, rep_average_workouts_active_user
+SELECT coalesce(c.month, a.month) AS month, coalesce(c.branch_id, a.branch_id) AS branch_id, coalesce(c.plan, a.plan) AS plan,
+       c.active_memberships, c.lost_memberships, c.churn, a.total_workouts, a.active_users, a.avg_workouts
+FROM (SELECT * FROM rep_churn_monthly WHERE branch_id IS NOT NULL AND plan IS NOT NULL) c
+FULL OUTER JOIN (SELECT * FROM rep_average_workouts_active_user WHERE branch_id IS NOT NULL AND plan IS NOT NULL) a
+  ON a.month = c.month AND a.branch_id = c.branch_id AND a.plan = c.plan

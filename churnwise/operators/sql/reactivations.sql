@@ -1,0 +1,12 @@
+SELECT CAST(user_id AS BIGINT) AS user_id, start_date AS run_start, CAST(run_no AS INTEGER) AS run_number,
+       CAST(date_diff('day', prev_reach, start_date) - 1 AS INTEGER) AS gap_days
+FROM (
+    SELECT d.user_id, d.start_date,
+           (SELECT max(coalesce(e.end_date, DATE '9999-12-31')) FROM subscriptions e
+             WHERE e.user_id = d.user_id AND e.start_date < d.start_date) AS prev_reach,
+           (SELECT count(*) FROM (SELECT DISTINCT y.start_date FROM subscriptions y WHERE y.user_id = d.user_id AND y.start_date <= d.start_date) o
+             WHERE NOT EXISTS (SELECT 1 FROM subscriptions e2 WHERE e2.user_id = d.user_id AND e2.start_date < o.start_date
+                               AND coalesce(e2.end_date, DATE '9999-12-31') >= o.start_date - INTERVAL 1 DAY)) AS run_no
+    FROM (SELECT DISTINCT user_id, start_date FROM subscriptions WHERE user_id IS NOT NULL) d
+) r
+WHERE run_no > 1 AND prev_reach IS NOT NULL AND date_diff('day', prev_reach, start_date) > 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from churnwise.config import AS_OF
 from churnwise.operators import calendar as cal
-from churnwise.operators import churn, cohorts, engagement, memberships
+from churnwise.operators import billing, churn, cohorts, engagement, memberships
 from churnwise.sources.landing import Landing
 
 
@@ -167,6 +167,61 @@ class Models:
     def cohort_retention_matrix(self) -> DataFrame:
         return cohorts.cohort_retention_matrix(self.cohort_retention_rate, max(self.months.n_months - 1, 0))
 
+    # -- billing history and summaries -------------------------------------------------
+    @cached_property
+    def continuous_memberships(self) -> DataFrame:
+        return billing.continuous_memberships(self.subscriptions, self.as_of)
+
+    @cached_property
+    def reactivations(self) -> DataFrame:
+        return billing.reactivations(self.subscriptions)
+
+    @cached_property
+    def plan_switches(self) -> DataFrame:
+        return billing.plan_switches(self.subscriptions)
+
+    @cached_property
+    def monthly_revenue(self) -> DataFrame:
+        return billing.monthly_revenue(self.subscriptions, self.members)
+
+    @cached_property
+    def late_rows_report(self) -> DataFrame:
+        return billing.late_rows_report(self.subscriptions, self.workouts)
+
+    @cached_property
+    def dedupe_checkins(self) -> DataFrame:
+        return billing.dedupe_checkins(self.workouts)
+
+    @cached_property
+    def member_profile(self) -> DataFrame:
+        return billing.member_profile(
+            self.members, self.subscriptions, self.workouts, self.first_membership_cohorts, self.as_of
+        )
+
+    @cached_property
+    def monthly_kpi_summary(self) -> DataFrame:
+        return billing.monthly_kpi_summary(self.rep_churn_monthly, self.rep_average_workouts_active_user)
+
+    @cached_property
+    def active_members_as_of(self) -> DataFrame:
+        return memberships.active_members_as_of(self.subscriptions, self.members, self.as_of)
+
+    @cached_property
+    def mau_monthly_total(self) -> DataFrame:
+        return engagement.mau_monthly_total(self.workouts, self.core_memberships, self.members, self.months)
+
+    @cached_property
+    def approx_mau_monthly(self) -> DataFrame:
+        return engagement.approx_mau_monthly(self.workouts, self.core_memberships, self.members, self.months)
+
+    @cached_property
+    def uncovered_workouts(self) -> DataFrame:
+        return engagement.uncovered_workouts(self.workouts, self.core_memberships, self.members)
+
+    @cached_property
+    def dormant_members_monthly(self) -> DataFrame:
+        return engagement.dormant_members_monthly(self.workouts, self.core_memberships, self.members, self.months)
+
 
 # Core models in build order, and reports with how each is exposed.
 CORE_MODELS = (

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.operators import checks, staging
+from churnwise.plans import loading
 from churnwise.plans.models import Models
+from churnwise.plans.warehouse import TableStore
 from churnwise.sources.landing import read_landing
 
 
@@ -123,3 +126,123 @@ def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_monthly_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
     return models(spark, folder).churn_monthly_by_age_group
+
+
+def continuous_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).continuous_memberships
+
+
+def reactivations(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).reactivations
+
+
+def plan_switches(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).plan_switches
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).monthly_revenue
+
+
+def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).late_rows_report
+
+
+def dedupe_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).dedupe_checkins
+
+
+def member_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).member_profile
+
+
+def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).monthly_kpi_summary
+
+
+def active_members_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).active_members_as_of
+
+
+def mau_monthly_total(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).mau_monthly_total
+
+
+def approx_mau_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).approx_mau_monthly
+
+
+def uncovered_workouts(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).uncovered_workouts
+
+
+def dormant_members_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return models(spark, folder).dormant_members_monthly
+
+
+# -- rules and staging ----------------------------------------------------------------
+
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    landing = read_landing(spark, folder)
+    return {"members": landing.members, "subscriptions": landing.subscriptions, "workouts": landing.workouts}
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_primary_key(_tables(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_not_null(_tables(spark, folder))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_foreign_key(_tables(spark, folder))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_accepted_values(_tables(spark, folder))
+
+
+def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_max_length(_tables(spark, folder))
+
+
+def check_castable(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_castable(_tables(spark, folder))
+
+
+def check_plan_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_plan_overlap(read_landing(spark, folder).subscriptions)
+
+
+def stg_users(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.staged(read_landing(spark, folder))["stg_users"]
+
+
+def stg_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.staged(read_landing(spark, folder))["stg_subscriptions"]
+
+
+def stg_workouts(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.staged(read_landing(spark, folder))["stg_workouts"]
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.surrogate_keys(read_landing(spark, folder).subscriptions, "subscription_id")
+
+
+def load_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the strict staging load into the session's warehouse and return its
+    rule violations (empty when the load was written)."""
+    landing = read_landing(spark, folder)
+    try:
+        loading.load_staging(landing, TableStore.for_session(spark))
+    except loading.LoadRejected as rejected:
+        return rejected.violations
+    return checks.staging_violations(_tables(spark, folder))
+
+
+def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the quarantine load into the session's warehouse; per-table counts."""
+    return loading.load_staging_quarantine(read_landing(spark, folder), TableStore.for_session(spark)).counts

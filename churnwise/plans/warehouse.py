@@ -1,0 +1,130 @@
+"""A small versioned table store on any Hadoop-compatible file system.
+
+Each write goes to a fresh directory ``<root>/<table>/run=<run_id>``; readers
+only see tables listed in the newest manifest under ``<root>/_manifests/``.
+A manifest is written under a temporary name and renamed to the next
+sequence number (a rename to a new name is atomic on HDFS and local disks).
+A table is therefore never readable half-written, several tables can be
+published together, and a failed run leaves the previous versions in place.
+Old versions and manifests are left for the operator's retention policy:
+this code deletes nothing.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+WAREHOUSE_CONF = "spark.churnwise.warehouse.dir"
+MANIFESTS = "_manifests"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder: ``spark.checkpoint.dir`` of the session."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or " + WAREHOUSE_CONF)
+    return path
+
+
+def warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
+    """Root of the table store: ``spark.churnwise.warehouse.dir`` when set, else
+    ``<spark.checkpoint.dir>/churnwise/<name>``."""
+    root = spark.conf.get(WAREHOUSE_CONF, None)
+    if root:
+        return root.rstrip("/") + "/" + name
+    return shared_dir(spark).rstrip("/") + "/churnwise/" + name
+
+
+def new_run_id() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+class TableStore:
+    """Versioned Parquet tables under one root, published through a manifest."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    @classmethod
+    def for_session(cls, spark: SparkSession, name: str = "warehouse") -> "TableStore":
+        return cls(spark, warehouse_root(spark, name))
+
+    # -- manifest ---------------------------------------------------------------------
+    def _manifest_paths(self) -> list[str]:
+        d = self._Path(f"{self.root}/{MANIFESTS}")
+        if not self._fs.exists(d):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(d)]
+        return sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+
+    def manifest(self) -> dict:
+        names = self._manifest_paths()
+        if not names:
+            return {"seq": 0, "tables": {}}
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._Path(f"{self.root}/{MANIFESTS}/{names[-1]}"))
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(lines))
+
+    def _write_manifest(self, manifest: dict) -> None:
+        seq = int(manifest.get("seq", 0)) + 1
+        manifest = {**manifest, "seq": seq}
+        tmp = self._Path(f"{self.root}/{MANIFESTS}/.{uuid.uuid4().hex}.tmp")
+        final = self._Path(f"{self.root}/{MANIFESTS}/{seq:012d}.json")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(manifest, indent=1, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, final):
+            raise RuntimeError(f"another writer published manifest {seq} under {self.root}")
+
+    # -- tables -------------------------------------------------------------------------
+    def version_path(self, table: str, run_id: str) -> str:
+        return f"{self.root}/{table}/run={run_id}"
+
+    def write(self, table: str, df: DataFrame, run_id: str) -> str:
+        """Write ``df`` as a new, unpublished version of ``table``."""
+        path = self.version_path(table, run_id)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def is_written(self, table: str, run_id: str) -> bool:
+        return self._fs.exists(self._Path(self.version_path(table, run_id) + "/_SUCCESS"))
+
+    def publish(self, versions: dict[str, str], meta: dict | None = None) -> None:
+        """Make the given ``{table: run_id}`` versions current, all at once."""
+        m = self.manifest()
+        for table, run_id in versions.items():
+            m["tables"][table] = run_id
+        if meta:
+            m.setdefault("meta", {}).update(meta)
+        self._write_manifest(m)
+
+    def current(self, table: str) -> str | None:
+        return self.manifest()["tables"].get(table)
+
+    def read(self, table: str) -> DataFrame:
+        run_id = self.current(table)
+        if run_id is None:
+            raise KeyError(f"table {table!r} has not been published under {self.root}")
+        return self.spark.read.parquet(self.version_path(table, run_id))
+
+    def exists(self, table: str) -> bool:
+        return self.current(table) is not None

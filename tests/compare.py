@@ -35,12 +35,20 @@ def spark_rows(df, columns=None):
     return Counter(tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect())
 
 
-def duckdb_rows(folder: str, sql: str, columns):
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
-    rel = con.sql(sql)
+    return con
+
+
+def sql_columns(folder: str, sql: str):
+    return _connect(folder).sql(sql).columns
+
+
+def duckdb_rows(folder: str, sql: str, columns):
+    rel = _connect(folder).sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
     return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())

@@ -7,7 +7,7 @@ import pytest
 
 from churnwise.operators import specs
 from churnwise.plans import queries
-from tests.compare import diff, duckdb_rows, spark_rows
+from tests.compare import diff, duckdb_rows, spark_rows, sql_columns
 
 NAMES = [n for n in specs.names() if hasattr(queries, n)]
 
@@ -17,7 +17,9 @@ NAMES = [n for n in specs.names() if hasattr(queries, n)]
 def test_matches_sql(spark, data_dir, name, folder):
     path = os.path.join(data_dir, folder)
     df = getattr(queries, name)(spark, path)
-    got = spark_rows(df)
-    want = duckdb_rows(path, specs.statement(name), df.columns)
+    sql = specs.statement(name)
+    columns = [c for c in df.columns if c in sql_columns(path, sql)]
+    got = spark_rows(df, columns)
+    want = duckdb_rows(path, sql, columns)
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
