@@ -55,9 +55,7 @@ def load_staging(landing: Landing, store: TableStore, run_id: str | None = None)
         raise LoadRejected(violations, n)
     run_id = run_id or new_run_id()
     t = staged(landing)
-    for name in STAGING_TABLES:
-        store.write(name, t[name], run_id)
-    versions = {name: run_id for name in STAGING_TABLES}
+    versions = {name: store.write(name, t[name], run_id) for name in STAGING_TABLES}
     store.publish(versions)
     return versions
 
@@ -95,12 +93,10 @@ def load_staging_quarantine(landing: Landing, store: TableStore, run_id: str | N
     t = staged(landing)
     names = STAGING_TABLES + ("quarantine",)
     frames = {**{n: t[n] for n in STAGING_TABLES}, "quarantine": quarantine_rows(t)}
-    for name in names:
-        if not store.is_written(name, run_id):
-            store.write(name, frames[name], run_id)
-    store.publish({n: run_id for n in names})
+    versions = {name: store.write(name, frames[name], run_id) for name in names}
+    store.publish(versions)
     spark = landing.members.sparkSession
-    read = {n: spark.read.parquet(store.version_path(n, run_id)) for n in names}
+    read = {n: spark.read.parquet(versions[n]) for n in names}
     q = read["quarantine"].groupBy("table_name").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     loaded = (
         read["stg_users"].select(F.lit("members").alias("table_name"))
@@ -119,4 +115,4 @@ def load_staging_quarantine(landing: Landing, store: TableStore, run_id: str | N
             F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
         )
     )
-    return QuarantineResult({n: run_id for n in names}, counts)
+    return QuarantineResult(versions, counts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import checks, staging
-from churnwise.plans import loading
+from churnwise.plans import layers, loading
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
 from churnwise.sources.landing import read_landing
@@ -246,3 +246,21 @@ def load_staging(spark: SparkSession, folder: str) -> DataFrame:
 def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run the quarantine load into the session's warehouse; per-table counts."""
     return loading.load_staging_quarantine(read_landing(spark, folder), TableStore.for_session(spark)).counts
+
+
+# -- stored layers -------------------------------------------------------------------
+
+
+def build_core_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the ten core models in the session's warehouse; row counts."""
+    return layers.core_model_counts(models(spark, folder), TableStore.for_session(spark))
+
+
+def build_reporting_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Store two reports and register four views over stored core models."""
+    return layers.report_counts(models(spark, folder), TableStore.for_session(spark))
+
+
+def rebuild_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing -> staging with quarantine -> core -> reports; row counts."""
+    return layers.rebuild_all_layers(read_landing(spark, folder), TableStore.for_session(spark, "rebuild"))

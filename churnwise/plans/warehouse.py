@@ -96,23 +96,51 @@ class TableStore:
             raise RuntimeError(f"another writer published manifest {seq} under {self.root}")
 
     # -- tables -------------------------------------------------------------------------
-    def version_path(self, table: str, run_id: str) -> str:
+    def _run_dir(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
+    def completed_version(self, table: str, run_id: str) -> str | None:
+        """Path of a completed write of ``table`` for ``run_id``, if any."""
+        d = self._Path(self._run_dir(table, run_id))
+        if not self._fs.exists(d):
+            return None
+        for st in sorted(self._fs.listStatus(d), key=lambda x: x.getPath().getName()):
+            path = st.getPath().toString()
+            if st.isDirectory() and self._fs.exists(self._Path(path + "/_SUCCESS")):
+                return path
+        return None
+
     def write(self, table: str, df: DataFrame, run_id: str) -> str:
-        """Write ``df`` as a new, unpublished version of ``table``."""
-        path = self.version_path(table, run_id)
+        """Write ``df`` as an unpublished version of ``table`` for ``run_id``.
+        A run restarted after a stop reuses a write that completed and never
+        touches a partial one: each attempt has its own directory."""
+        done = self.completed_version(table, run_id)
+        if done:
+            return done
+        path = f"{self._run_dir(table, run_id)}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def is_written(self, table: str, run_id: str) -> bool:
-        return self._fs.exists(self._Path(self.version_path(table, run_id) + "/_SUCCESS"))
+    def fingerprint(self, frames: list[DataFrame], *extra: str) -> str:
+        """Run id derived from the input files (path, size, modification time)
+        and ``extra`` settings, so a rerun on unchanged input resumes the same
+        run. Files are listed from the scans' file index, no data is read."""
+        import hashlib
+
+        h = hashlib.sha256()
+        for df in frames:
+            for f in sorted(df.inputFiles()):
+                st = self._Path(f).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(self._Path(f))
+                h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        for e in extra:
+            h.update(e.encode())
+        return "fp-" + h.hexdigest()[:20]
 
     def publish(self, versions: dict[str, str], meta: dict | None = None) -> None:
-        """Make the given ``{table: run_id}`` versions current, all at once."""
+        """Make the given ``{table: path}`` versions current, all at once."""
         m = self.manifest()
-        for table, run_id in versions.items():
-            m["tables"][table] = run_id
+        for table, path in versions.items():
+            m["tables"][table] = path
         if meta:
             m.setdefault("meta", {}).update(meta)
         self._write_manifest(m)
@@ -121,10 +149,10 @@ class TableStore:
         return self.manifest()["tables"].get(table)
 
     def read(self, table: str) -> DataFrame:
-        run_id = self.current(table)
-        if run_id is None:
+        path = self.current(table)
+        if path is None:
             raise KeyError(f"table {table!r} has not been published under {self.root}")
-        return self.spark.read.parquet(self.version_path(table, run_id))
+        return self.spark.read.parquet(path)
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
