@@ -1,0 +1,63 @@
+"""Exactly-once durable output of micro-batches.
+
+Micro-batch ``b`` writes its rows to ``<root>/batch=<b>/attempt=<id>``. A batch
+replayed after a stop finds its completed attempt and writes nothing, so each
+batch lands exactly once; a partial attempt is never read. Readers take the
+completed attempt of every batch. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _batch_dir(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id:012d}"
+
+    def _completed(self, batch_dir: str) -> str | None:
+        d = self._Path(batch_dir)
+        if not self._fs.exists(d):
+            return None
+        for st in sorted(self._fs.listStatus(d), key=lambda x: x.getPath().getName()):
+            p = st.getPath().toString()
+            if st.isDirectory() and self._fs.exists(self._Path(p + "/_SUCCESS")):
+                return p
+        return None
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        done = self._completed(self._batch_dir(batch_id))
+        if done:
+            return done
+        path = f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def paths(self) -> list[str]:
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for st in sorted(self._fs.listStatus(root), key=lambda x: x.getPath().getName()):
+            if st.isDirectory() and st.getPath().getName().startswith("batch="):
+                done = self._completed(st.getPath().toString())
+                if done:
+                    out.append(done)
+        return out
+
+    def read(self, schema) -> DataFrame:
+        """All completed batches as one DataFrame (empty with ``schema`` when
+        no batch has completed)."""
+        paths = self.paths()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
