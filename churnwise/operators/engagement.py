@@ -19,13 +19,19 @@ from churnwise.operators.calendar import MonthRange
 from churnwise.operators.memberships import expand_months
 
 
+def row_weight(workouts: DataFrame) -> Column:
+    """Check-ins a row stands for: 1 for a landing row, ``n`` for a row of
+    pre-counted daily visits (user_id, workout_date, n)."""
+    return F.col("n") if "n" in workouts.columns else F.lit(1)
+
+
 def activity_by_month(workouts: DataFrame) -> DataFrame:
     """Check-ins per (user_id, activity_month) over all rows, NULL user its
     own group; repeated and double-tap rows all count."""
     return workouts.groupBy(
         F.col("user_id").cast("bigint").alias("user_id"),
         month_start("workout_date").alias("activity_month"),
-    ).agg(F.count(F.lit(1)).alias("workouts_done"))
+    ).agg(F.sum(row_weight(workouts)).cast("bigint").alias("workouts_done"))
 
 
 def daily_visits(workouts: DataFrame, months: MonthRange | None = None) -> DataFrame:
@@ -34,15 +40,7 @@ def daily_visits(workouts: DataFrame, months: MonthRange | None = None) -> DataF
     w = workouts
     if months is not None:
         w = w.filter(months.contains_day(F.col("workout_date")))
-    return w.groupBy("user_id", "workout_date").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _covers(visits: DataFrame, memberships: DataFrame) -> Column:
-    return (
-        (visits["user_id"] == memberships["user_id"])
-        & (memberships["start_date"] <= visits["workout_date"])
-        & (memberships["end_date"].isNull() | (visits["workout_date"] <= memberships["end_date"]))
-    )
+    return w.groupBy("user_id", "workout_date").agg(F.sum(row_weight(workouts)).cast("bigint").alias("n"))
 
 
 def covered_visits(visits: DataFrame, memberships: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,0 +1,254 @@
+"""Daily landing batches applied to stored tables.
+
+A landing row belongs to the batch of its landing day (``loaded_at`` as a
+UTC date; members by ``updated_at``). Jobs apply batches in landing order and
+record, in the store's manifest, the last landing day applied; a job started
+again resumes with the first day after it. Several consecutive daily batches
+may be applied in one commit (``days_per_commit``): every merge below keeps,
+per key, an aggregate that is associative, commutative and idempotent over
+rows (latest row, min, max, sums of disjoint batches), so applying days
+together gives exactly the state of applying them one by one.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnwise.config import AS_OF
+from churnwise.functions.dates import month_start, utc_date
+from churnwise.operators.billing import latest_by_id
+from churnwise.operators.calendar import MonthRange
+from churnwise.plans.models import Models
+from churnwise.plans.warehouse import TableStore
+
+DAY = dt.timedelta(days=1)
+
+
+def _instant(day: dt.date) -> F.Column:
+    """Midnight UTC of ``day`` as a timestamp literal (independent of the
+    session time zone), for range filters that reach the Parquet scan."""
+    micros = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
+
+
+def landing_days(df: DataFrame, column: str, after: dt.date | None) -> tuple[dt.date | None, dt.date | None]:
+    """First and last landing day of rows landed after ``after``."""
+    rows = df if after is None else df.filter(F.col(column) >= _instant(after + DAY))
+    r = rows.agg(F.min(utc_date(column)).alias("lo"), F.max(utc_date(column)).alias("hi")).first()
+    return r["lo"], r["hi"]
+
+
+def in_days(df: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows landed on days ``first`` .. ``last`` (UTC)."""
+    return df.filter((F.col(column) >= _instant(first)) & (F.col(column) < _instant(last + DAY)))
+
+
+def windows(first: dt.date, last: dt.date, days_per_commit: int):
+    start = first
+    while start <= last:
+        end = min(last, start + dt.timedelta(days=days_per_commit - 1))
+        yield start, end
+        start = end + DAY
+
+
+def _applied(store: TableStore, key: str) -> dt.date | None:
+    v = store.manifest().get("meta", {}).get(key)
+    return dt.date.fromisoformat(v) if v else None
+
+
+# -- billing upserts -------------------------------------------------------------------
+
+
+def upsert_billing_batches(
+    subscriptions: DataFrame, store: TableStore, table: str = "billing", days_per_commit: int = 1
+) -> DataFrame:
+    """Merge billing rows into ``table`` keyed by subscription_id, batch by
+    batch: a new id is inserted, a known id is replaced by the row with the
+    later loaded_at. Replaying an applied batch changes nothing. Returns the
+    published table."""
+    key = f"{table}_applied_through"
+    applied = _applied(store, key)
+    first, last = landing_days(subscriptions, "loaded_at", applied)
+    if first is not None:
+        for lo, hi in windows(first, last, days_per_commit):
+            batch = in_days(subscriptions, "loaded_at", lo, hi)
+            state = store.read(table) if store.exists(table) else None
+            merged_input = batch if state is None else state.unionByName(batch)
+            merged = latest_by_id(merged_input, "subscription_id", "loaded_at")
+            path = store.write(table, merged, f"through-{hi.isoformat()}")
+            store.publish({table: path}, {key: hi.isoformat()})
+    if not store.exists(table):
+        return subscriptions.limit(0)
+    return store.read(table)
+
+
+# -- incremental refresh of the models ---------------------------------------------------
+
+MEMBERSHIP_PARTS = "user_id bigint, plan string, min_start date, max_end date, open_rows bigint, price_sum decimal(20,2), priced bigint"
+VISIT_PARTS = "user_id bigint, workout_date date, n bigint"
+PAYMENT_PARTS = "user_id bigint, subscription_month date, payment decimal(20,2), priced bigint"
+
+
+def membership_parts(subscriptions: DataFrame) -> DataFrame:
+    """Mergeable per-(user, plan) summary of billing rows."""
+    return subscriptions.groupBy(F.col("user_id").cast("bigint").alias("user_id"), "plan").agg(
+        F.min("start_date").alias("min_start"),
+        F.max("end_date").alias("max_end"),
+        F.count(F.when(F.col("end_date").isNull(), 1)).alias("open_rows"),
+        F.sum("price").cast("decimal(20,2)").alias("price_sum"),
+        F.count("price").alias("priced"),
+    )
+
+
+def merge_membership_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id", "plan").agg(
+        F.min("min_start").alias("min_start"),
+        F.max("max_end").alias("max_end"),
+        F.sum("open_rows").cast("bigint").alias("open_rows"),
+        F.sum("price_sum").cast("decimal(20,2)").alias("price_sum"),
+        F.sum("priced").cast("bigint").alias("priced"),
+    )
+
+
+def memberships_from_parts(parts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Memberships (as ``core_memberships``) from merged parts."""
+    cutoff = F.lit(as_of).cast("date")
+    return parts.select(
+        "user_id",
+        "plan",
+        F.col("min_start").alias("start_date"),
+        F.when(F.col("max_end") > cutoff, F.lit(None).cast("date")).otherwise(F.col("max_end")).alias("end_date"),
+        F.when(F.col("priced") > 0, F.col("price_sum")).cast("decimal(20,2)").alias("ltv"),
+    )
+
+
+def months_from_parts(parts: DataFrame, as_of: dt.date = AS_OF) -> MonthRange:
+    """Calendar span from merged parts: earliest start month to the latest
+    month of an end date, or of ``as_of`` when any billing row is open."""
+    cutoff = F.lit(as_of).cast("date")
+    r = parts.agg(
+        F.min(month_start("min_start")).alias("lo"),
+        F.max(month_start("max_end")).alias("hi_end"),
+        F.max((F.col("open_rows") > 0).cast("int")).alias("any_open"),
+    ).first()
+    if r["lo"] is None:
+        return MonthRange(None, None)
+    candidates = [d for d in (r["hi_end"], as_of.replace(day=1) if r["any_open"] else None) if d is not None]
+    return MonthRange(r["lo"], max(candidates))
+
+
+INCREMENTAL_MODELS = (
+    "calendar_months",
+    "core_memberships",
+    "core_active_memberships_monthly",
+    "core_lost_memberships_monthly",
+    "core_active_memberships_during_month",
+    "core_mau_monthly",
+    "core_cohorts",
+    "core_activity_by_month",
+    "core_cohort_workouts_users",
+    "core_active_cohorts_monthly",
+    "rep_churn_monthly",
+    "rep_average_workouts_active_user",
+    "rep_cohort_retention",
+    "rep_cohort_ltv_user",
+    "rep_cohort_churned_users",
+    "rep_cohort_engagement",
+)
+
+
+def models_from_states(members: DataFrame, parts: DataFrame, visits: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> Models:
+    """The model graph over the maintained states instead of landing rows."""
+    models = Models(members, None, visits, as_of)
+    models.months = months_from_parts(parts, as_of)
+    models.core_memberships = memberships_from_parts(parts, as_of)
+    models.monthly_payments = payments.select(
+        "user_id",
+        "subscription_month",
+        F.when(F.col("priced") > 0, F.col("payment")).cast("decimal(20,2)").alias("payment"),
+    )
+    return models
+
+
+def incremental_refresh(
+    members: DataFrame,
+    subscriptions: DataFrame,
+    workouts: DataFrame,
+    store: TableStore,
+    as_of: dt.date = AS_OF,
+    days_per_commit: int = 1,
+    refresh: tuple[str, ...] = INCREMENTAL_MODELS,
+) -> Models:
+    """Apply landing batches in landing order, merging each into four small
+    states (latest member rows, per-(user, plan) billing summaries, daily
+    visit counts, monthly payments), then rebuild and store the ``refresh``
+    models from the states and publish states and models together.
+
+    A late billing row changes only its (user, plan) summary, and every
+    month it affects is recomputed from the states, so restated months are
+    always right; workouts and billing rows are never rescanned. After each
+    commit every stored model equals a full rebuild over the rows landed so
+    far. Returns the model graph over the final states."""
+    spark = members.sparkSession
+    key = "refresh_applied_through"
+    applied = _applied(store, key)
+    days = [
+        landing_days(members, "updated_at", applied),
+        landing_days(subscriptions, "loaded_at", applied),
+        landing_days(workouts, "loaded_at", applied),
+    ]
+    firsts = [d[0] for d in days if d[0] is not None]
+    lasts = [d[1] for d in days if d[1] is not None]
+    if firsts:
+        for lo, hi in windows(min(firsts), max(lasts), days_per_commit):
+            run = f"through-{hi.isoformat()}"
+            prev = {n: store.read(n) if store.exists(n) else None for n in ("members_state", "membership_parts", "visit_parts", "payment_parts")}
+
+            new_members = in_days(members, "updated_at", lo, hi)
+            member_rows = new_members if prev["members_state"] is None else prev["members_state"].unionByName(new_members)
+            members_state = latest_by_id(member_rows, "user_id", "updated_at")
+
+            new_subs = in_days(subscriptions, "loaded_at", lo, hi)
+            parts = membership_parts(new_subs)
+            if prev["membership_parts"] is not None:
+                parts = merge_membership_parts(prev["membership_parts"].unionByName(parts))
+            pay = new_subs.groupBy(
+                F.col("user_id").cast("bigint").alias("user_id"), month_start("start_date").alias("subscription_month")
+            ).agg(F.sum("price").cast("decimal(20,2)").alias("payment"), F.count("price").alias("priced"))
+            if prev["payment_parts"] is not None:
+                pay = prev["payment_parts"].unionByName(pay).groupBy("user_id", "subscription_month").agg(
+                    F.sum("payment").cast("decimal(20,2)").alias("payment"), F.sum("priced").cast("bigint").alias("priced")
+                )
+
+            new_visits = in_days(workouts, "loaded_at", lo, hi).groupBy(
+                F.col("user_id").cast("bigint").alias("user_id"), "workout_date"
+            ).agg(F.count(F.lit(1)).alias("n"))
+            if prev["visit_parts"] is not None:
+                new_visits = prev["visit_parts"].unionByName(new_visits).groupBy("user_id", "workout_date").agg(
+                    F.sum("n").cast("bigint").alias("n")
+                )
+
+            versions = {
+                "members_state": store.write("members_state", members_state, run),
+                "membership_parts": store.write("membership_parts", parts, run),
+                "payment_parts": store.write("payment_parts", pay, run),
+                "visit_parts": store.write("visit_parts", new_visits, run),
+            }
+            states = {n: spark.read.parquet(p) for n, p in versions.items()}
+            models = models_from_states(
+                states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of
+            )
+            for name in refresh:
+                path = store.write(name, getattr(models, name), run)
+                versions[name] = path
+                setattr(models, name, spark.read.parquet(path))
+            store.publish(versions, {key: hi.isoformat()})
+    if not store.exists("membership_parts"):
+        empty = Models(members.limit(0), subscriptions.limit(0), workouts.limit(0), as_of)
+        return empty
+    return models_from_states(
+        store.read("members_state"), store.read("membership_parts"), store.read("visit_parts"), store.read("payment_parts"), as_of
+    )

@@ -34,7 +34,7 @@ class Models:
 
     @property
     def spark(self):
-        return self.subscriptions.sparkSession
+        return self.members.sparkSession
 
     # -- calendar and memberships -------------------------------------------------
     @cached_property

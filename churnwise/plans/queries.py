@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import checks, staging
-from churnwise.plans import layers, loading
+from churnwise.plans import batches, layers, loading
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
 from churnwise.sources.landing import read_landing
@@ -264,3 +264,49 @@ def build_reporting_models(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Landing -> staging with quarantine -> core -> reports; row counts."""
     return layers.rebuild_all_layers(read_landing(spark, folder), TableStore.for_session(spark, "rebuild"))
+
+
+# -- landing batches -------------------------------------------------------------------
+
+
+def _input_store(spark: SparkSession, folder: str, job: str) -> TableStore:
+    """A store of its own for each distinct input, so reruns on the same
+    files resume and other inputs never mix in."""
+    landing = read_landing(spark, folder)
+    probe = TableStore.for_session(spark, job)
+    fp = probe.fingerprint([landing.members, landing.subscriptions, landing.workouts], job)
+    return TableStore.for_session(spark, f"{job}/{fp}")
+
+
+def upsert_billing_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge billing rows into the billing table in landing batches of about
+    three months of landing days per commit; returns the final table."""
+    store = _input_store(spark, folder, "billing")
+    return batches.upsert_billing_batches(read_landing(spark, folder).subscriptions, store, days_per_commit=92)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the churn chain from landing batches (about three months of
+    landing days per commit); returns monthly churn after the last batch."""
+    store = _input_store(spark, folder, "refresh")
+    landing = read_landing(spark, folder)
+    refreshed = batches.incremental_refresh(
+        landing.members,
+        landing.subscriptions,
+        landing.workouts,
+        store,
+        days_per_commit=92,
+        refresh=CHURN_CHAIN,
+    )
+    return refreshed.rep_churn_monthly
+
+
+# Models kept current by the registered incremental run: the churn report and
+# everything it is built from.
+CHURN_CHAIN = (
+    "calendar_months",
+    "core_memberships",
+    "core_active_memberships_monthly",
+    "core_lost_memberships_monthly",
+    "rep_churn_monthly",
+)
