@@ -82,20 +82,21 @@ def flag_workouts(workouts: DataFrame, staged_users: DataFrame) -> DataFrame:
     return w.withColumn(RULES, _rules(*checks)).drop("_known")
 
 
-def surrogate_keys(df: DataFrame, id_column: str, order_columns: list[str] | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def surrogate_keys(df: DataFrame, id_column: str, order_columns: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Replace ``id_column`` by dense ids 1..n without a single-partition sort.
 
     Rows are hashed on their content into buckets, numbered within each bucket
     by a window sorted on all columns, and offset by the running count of the
-    earlier buckets (a table of one row per bucket, broadcast). Identical rows
-    land in the same bucket and only tie with each other, so a recomputed task
-    gives the same multiset of (id, row). The bucket count follows the row
-    count, keeping each window partition near ``rows_per_bucket`` rows.
+    earlier buckets (a table of one row per bucket, broadcast: its size is the
+    bucket count, not the data size). Identical rows land in the same bucket
+    and only tie with each other, so a recomputed task gives the same multiset
+    of (id, row). The bucket count defaults to the session's shuffle
+    partitions, which a cluster sizes to its data.
     """
     cols = [c for c in df.columns if c != id_column]
     order_columns = order_columns or cols
-    n = df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int"))
     numbered = hashed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_columns]))
@@ -103,8 +104,10 @@ def surrogate_keys(df: DataFrame, id_column: str, order_columns: list[str] | Non
     sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna({"_offset": 0})
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
     out = numbered.join(F.broadcast(offsets), "_bucket").withColumn(id_column, (F.col("_offset") + F.col("_rn")).cast("bigint"))
     return out.select(*df.columns)
 
