@@ -16,6 +16,20 @@ from churnwise.functions.text import canonical_time, fit_to_limit, fits_limit, i
 
 RULES = "broken_rules"
 
+# Largest key set attached to fact rows by broadcast; beyond it the planner's
+# shuffle join (with adaptive skew splitting) is used instead.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def attach_keys(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Left-join a set of exceptional keys (orphan or repeated ids) onto fact
+    rows. Such sets are normally tiny, so after counting the set it is
+    broadcast and the facts are not shuffled at all; a set over
+    ``BROADCAST_KEYS_LIMIT`` rows falls back to a shuffle join."""
+    n = keys.count()
+    side = F.broadcast(keys) if n <= BROADCAST_KEYS_LIMIT else keys
+    return facts.join(side, on, "left")
+
 
 def _rules(*checks) -> F.Column:
     """Array of the rule names whose check failed (checks are (name, ok))."""
@@ -26,7 +40,7 @@ def flag_members(members: DataFrame) -> DataFrame:
     """Member rows with the names of the member rules they break. A user id
     held by several rows breaks the key on every copy."""
     repeats = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
-    m = members.join(repeats, "user_id", "left")
+    m = attach_keys(members, repeats, "user_id")
     checks = [("primary_key:user_id", F.col("user_id").isNotNull() & F.col("_copies").isNull())]
     checks += [(f"not_null:{c}", F.col(c).isNotNull()) for c in NOT_NULL_COLUMNS["members"] if c != "user_id"]
     checks += [(f"max_length:{c}", fits_limit(c, n)) for c, n in TEXT_LIMITS["members"].items()]
@@ -50,8 +64,14 @@ def stg_users(flagged_members: DataFrame) -> DataFrame:
 
 
 def _with_known_member(df: DataFrame, staged_users: DataFrame) -> DataFrame:
-    known = staged_users.select("user_id", F.lit(True).alias("_known"))
-    return df.join(known, "user_id", "left")
+    """Flag rows whose non-NULL user_id is not a staged member: ``_known`` is
+    NULL for those. Distinct ids are anti-joined with the members first (one
+    row per id, whatever the row count of a member), and only the orphan ids
+    are attached to the rows."""
+    ids = df.filter(F.col("user_id").isNotNull()).select("user_id").distinct()
+    orphans = ids.join(staged_users.select("user_id"), "user_id", "left_anti").withColumn("_orphan", F.lit(True))
+    flagged = attach_keys(df, orphans, "user_id")
+    return flagged.withColumn("_known", F.when(F.col("_orphan").isNull(), F.lit(True))).drop("_orphan")
 
 
 def flag_subscriptions(subscriptions: DataFrame, staged_users: DataFrame) -> DataFrame:
