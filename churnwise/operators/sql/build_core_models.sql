@@ -1,0 +1,11 @@
+-- uses: calendar_months, core_memberships, core_active_memberships_monthly, core_lost_memberships_monthly, core_active_memberships_during_month, core_mau_monthly, core_cohorts, core_activity_by_month, core_cohort_workouts_users, core_active_cohorts_monthly
+SELECT 'calendar_months' AS model_name, CAST(count(*) AS BIGINT) AS row_count FROM calendar_months
+UNION ALL SELECT 'core_memberships', count(*) FROM core_memberships
+UNION ALL SELECT 'core_active_memberships_monthly', count(*) FROM core_active_memberships_monthly
+UNION ALL SELECT 'core_lost_memberships_monthly', count(*) FROM core_lost_memberships_monthly
+UNION ALL SELECT 'core_active_memberships_during_month', count(*) FROM core_active_memberships_during_month
+UNION ALL SELECT 'core_mau_monthly', count(*) FROM core_mau_monthly
+UNION ALL SELECT 'core_cohorts', count(*) FROM core_cohorts
+UNION ALL SELECT 'core_activity_by_month', count(*) FROM core_activity_by_month
+UNION ALL SELECT 'core_cohort_workouts_users', count(*) FROM core_cohort_workouts_users
+UNION ALL SELECT 'core_active_cohorts_monthly', count(*) FROM core_active_cohorts_monthly

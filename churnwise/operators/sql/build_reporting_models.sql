@@ -1,0 +1,7 @@
+-- uses: rep_churn_monthly, rep_average_workouts_active_user, rep_cohort_retention, rep_cohort_ltv_user, rep_cohort_churned_users, rep_cohort_engagement
+SELECT 'rep_churn_monthly' AS model_name, CAST(count(*) AS BIGINT) AS row_count FROM rep_churn_monthly
+UNION ALL SELECT 'rep_average_workouts_active_user', count(*) FROM rep_average_workouts_active_user
+UNION ALL SELECT 'rep_cohort_retention', count(*) FROM rep_cohort_retention
+UNION ALL SELECT 'rep_cohort_ltv_user', count(*) FROM rep_cohort_ltv_user
+UNION ALL SELECT 'rep_cohort_churned_users', count(*) FROM rep_cohort_churned_users
+UNION ALL SELECT 'rep_cohort_engagement', count(*) FROM rep_cohort_engagement

@@ -43,6 +43,11 @@ WORKOUTS = T.StructType(
 LANDING = {"members": MEMBERS, "subscriptions": SUBSCRIPTIONS, "workouts": WORKOUTS}
 
 
+# Columns stamped by the landing process, absent from the source feeds.
+LANDING_STAMPS = ("updated_at", "loaded_at")
+
+
 def all_strings(schema: T.StructType) -> T.StructType:
-    """The raw (text-only) form of a typed schema, same names and order."""
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    """The raw form of a landing schema: the feed's own columns, same names
+    and order, all text."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields if f.name not in LANDING_STAMPS])
