@@ -119,7 +119,7 @@ class TableStore:
             return done
         path = f"{self._run_dir(table, run_id)}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._fs.makeQualified(self._Path(path)).toString()
 
     def fingerprint(self, frames: list[DataFrame], *extra: str) -> str:
         """Run id derived from the input files (path, size, modification time)

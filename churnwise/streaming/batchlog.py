@@ -40,7 +40,7 @@ class BatchLog:
             return done
         path = f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._fs.makeQualified(self._Path(path)).toString()
 
     def paths(self) -> list[str]:
         root = self._Path(self.root)

@@ -161,6 +161,19 @@ def current_monthly_workout_totals(log: BatchLog, calendar: DataFrame) -> DataFr
 # -- first arrival of each check-in id ---------------------------------------------------
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the
+    checkpoint) unless the session chose a provider: one state row per
+    check-in id does not fit in executor memory on a large feed."""
+    if spark.conf.get(STATE_PROVIDER, IN_MEMORY_STATE) == IN_MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+
+
 def stream_dedupe_checkins(workouts: DataFrame, log: BatchLog, checkpoint: str) -> StreamingQuery:
     """Append the first arrival (smallest loaded_at) of each workout_id once.
 
@@ -169,6 +182,7 @@ def stream_dedupe_checkins(workouts: DataFrame, log: BatchLog, checkpoint: str)
     batch emits the ids it touched, and only those first seen in this batch
     are appended. The aggregate is partial on the map side and its state is
     one row per id; it is replayed exactly by the checkpoint."""
+    use_disk_state(workouts.sparkSession)
     rest = ["user_id", "workout_date", "workout_time", "workout_type"]
     marked = workouts.withColumn("_arrival", F.current_timestamp())
     agg = marked.groupBy("workout_id").agg(
