@@ -21,162 +21,202 @@ def models(spark: SparkSession, folder: str) -> Models:
 
 
 def calendar_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Month calendar spanning the billing data: month, year, padded month name."""
     return models(spark, folder).calendar_months
 
 
 def core_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """One membership per (member, plan): first start, last end (open after the cut-off), lifetime value."""
     return models(spark, folder).core_memberships
 
 
 def core_active_memberships_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships open at the start of each month by branch and plan (churn denominator)."""
     return models(spark, folder).core_active_memberships_monthly
 
 
 def core_lost_memberships_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships ending in each month by branch and plan (churn numerator)."""
     return models(spark, folder).core_lost_memberships_monthly
 
 
 def core_active_memberships_during_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships active at any time in each month by branch and plan."""
     return models(spark, folder).core_active_memberships_during_month
 
 
 def core_mau_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly active users: members with a check-in inside a membership, beside active memberships."""
     return models(spark, folder).core_mau_monthly
 
 
 def core_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort month of each membership of a known member, with the member's branch."""
     return models(spark, folder).core_cohorts
 
 
 def core_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per member and month, over every check-in row."""
     return models(spark, folder).core_activity_by_month
 
 
 def core_cohort_workouts_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins and active members per cohort, plan, branch and months since cohort."""
     return models(spark, folder).core_cohort_workouts_users
 
 
 def core_active_cohorts_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Covering memberships per cohort and months since cohort (cohort churn denominator)."""
     return models(spark, folder).core_active_cohorts_monthly
 
 
 def rep_churn_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly churn percentage by branch and plan: lost over opening memberships."""
     return models(spark, folder).rep_churn_monthly
 
 
 def rep_average_workouts_active_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per monthly active user by month, branch and plan."""
     return models(spark, folder).rep_average_workouts_active_user
 
 
 def rep_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per active member-month and cohort row, with months since cohort."""
     return models(spark, folder).rep_cohort_retention
 
 
 def rep_cohort_ltv_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort revenue by months since cohort: payers, running revenue, revenue per payer."""
     return models(spark, folder).rep_cohort_ltv_user
 
 
 def rep_cohort_churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Churned members per cohort and months since cohort, beside covering memberships."""
     return models(spark, folder).rep_cohort_churned_users
 
 
 def rep_cohort_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per active and per initial member for each cohort and period."""
     return models(spark, folder).rep_cohort_engagement
 
 
 def user_monthly_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense member-month grid from each cohort on, flagging covered months."""
     return models(spark, folder).user_monthly_status
 
 
 def monthly_workout_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins per calendar month, branch and covering plan; uncovered under a NULL plan."""
     return models(spark, folder).monthly_workout_totals
 
 
 def monthly_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed amount per member and billing start month, across plans."""
     return models(spark, folder).monthly_payments
 
 
 def churn_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Ended memberships of known members with their end month."""
     return models(spark, folder).churn_events
 
 
 def initial_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct members per cohort, branch and plan."""
     return models(spark, folder).initial_cohort_size
 
 
 def first_membership_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """One cohort per member: the month of the earliest membership."""
     return models(spark, folder).first_membership_cohorts
 
 
 def cohort_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort churn counts with the churn rate as a percentage."""
     return models(spark, folder).cohort_churn_rate
 
 
 def cohort_retention_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each cohort with check-ins in each month since the cohort."""
     return models(spark, folder).cohort_retention_rate
 
 
 def cohort_ltv_by_first_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort revenue with one cohort per member, so each payment counts once."""
     return models(spark, folder).cohort_ltv_by_first_cohort
 
 
 def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide cohort triangle: one row per cohort cell, one retention column per month since cohort."""
     return models(spark, folder).cohort_retention_matrix
 
 
 def churn_monthly_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly churn by age group and plan."""
     return models(spark, folder).churn_monthly_by_age_group
 
 
 def continuous_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships split into unbroken runs per member and plan."""
     return models(spark, folder).continuous_memberships
 
 
 def reactivations(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns of members after a break in coverage, with the break length."""
     return models(spark, folder).reactivations
 
 
 def plan_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan changes per member with upgrade or downgrade direction."""
     return models(spark, folder).plan_switches
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed revenue, billing rows and paying members per month, branch and plan."""
     return models(spark, folder).monthly_revenue
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that landed after their month closed, per table and month."""
     return models(spark, folder).late_rows_report
 
 
 def dedupe_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per check-in id: its first arrival."""
     return models(spark, folder).dedupe_checkins
 
 
 def member_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per member: cohort, plans, billing, check-ins, current coverage."""
     return models(spark, folder).member_profile
 
 
 def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard row per month, branch and plan joining churn and check-in reports."""
     return models(spark, folder).monthly_kpi_summary
 
 
 def active_members_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Members with a billing row covering the cut-off day, by branch and plan."""
     return models(spark, folder).active_members_as_of
 
 
 def mau_monthly_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly active users per branch, each member counted once."""
     return models(spark, folder).mau_monthly_total
 
 
 def approx_mau_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate monthly active users from mergeable HLL sketches."""
     return models(spark, folder).approx_mau_monthly
 
 
 def uncovered_workouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins outside every membership, per month and branch."""
     return models(spark, folder).uncovered_workouts
 
 
 def dormant_members_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Members with an active membership but no check-in in a month."""
     return models(spark, folder).dormant_members_monthly
 
 
@@ -189,46 +229,57 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL or repeated ids of each landing table."""
     return checks.check_primary_key(_tables(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in columns that must be filled."""
     return checks.check_not_null(_tables(spark, folder))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing rows and check-ins of members missing from the register."""
     return checks.check_foreign_key(_tables(spark, folder))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan values other than the accepted plan names."""
     return checks.check_accepted_values(_tables(spark, folder))
 
 
 def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values over their declared length."""
     return checks.check_max_length(_tables(spark, folder))
 
 
 def check_castable(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-in times that are not a valid time of day."""
     return checks.check_castable(_tables(spark, folder))
 
 
 def check_plan_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing rows of one member on different plans covering the same day."""
     return checks.check_plan_overlap(read_landing(spark, folder).subscriptions)
 
 
 def stg_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed member rows passing every member rule."""
     return loading.staged(read_landing(spark, folder))["stg_users"]
 
 
 def stg_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing rows passing every billing rule, with new dense ids."""
     return loading.staged(read_landing(spark, folder))["stg_subscriptions"]
 
 
 def stg_workouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins passing every check-in rule, with new dense ids and canonical times."""
     return loading.staged(read_landing(spark, folder))["stg_workouts"]
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Billing rows with their source id replaced by dense ids 1..n."""
     return staging.surrogate_keys(read_landing(spark, folder).subscriptions, "subscription_id")
 
 
