@@ -5,9 +5,14 @@ UTC date; members by ``updated_at``). Jobs apply batches in landing order and
 record, in the store's manifest, the last landing day applied; a job started
 again resumes with the first day after it. Several consecutive daily batches
 may be applied in one commit (``days_per_commit``): every merge below keeps,
-per key, an aggregate that is associative, commutative and idempotent over
-rows (latest row, min, max, sums of disjoint batches), so applying days
-together gives exactly the state of applying them one by one.
+per key, an aggregate that is associative and commutative over rows (latest
+row, min, max, sums of disjoint batches), so applying days together gives
+exactly the state of applying them one by one.
+
+States are merged on read: a commit appends one delta (its batch, already
+reduced per key) to the table's list of paths, so its cost follows the batch,
+not the table; readers apply the same merge over base and deltas. After
+``compact_every`` deltas the merged state is written as a new base.
 """
 
 from __future__ import annotations
@@ -62,27 +67,46 @@ def _applied(store: TableStore, key: str) -> dt.date | None:
 # -- billing upserts -------------------------------------------------------------------
 
 
+def append_delta(
+    store: TableStore, table: str, delta: DataFrame, run_id: str, merge, compact_every: int
+) -> list[str]:
+    """Write ``delta`` for ``run_id`` and return the table's new path list
+    (unpublished): current paths plus the delta, or one compacted base once
+    more than ``compact_every`` deltas have piled up."""
+    paths = store.paths(table) + [store.write(f"{table}/deltas", delta, run_id)]
+    if len(paths) > compact_every:
+        spark = delta.sparkSession
+        paths = [store.write(table, merge(spark.read.parquet(*paths)), run_id)]
+    return paths
+
+
+def _latest_billing(df: DataFrame) -> DataFrame:
+    return latest_by_id(df, "subscription_id", "loaded_at")
+
+
 def upsert_billing_batches(
-    subscriptions: DataFrame, store: TableStore, table: str = "billing", days_per_commit: int = 1
+    subscriptions: DataFrame,
+    store: TableStore,
+    table: str = "billing",
+    days_per_commit: int = 1,
+    compact_every: int = 30,
 ) -> DataFrame:
     """Merge billing rows into ``table`` keyed by subscription_id, batch by
     batch: a new id is inserted, a known id is replaced by the row with the
-    later loaded_at. Replaying an applied batch changes nothing. Returns the
-    published table."""
+    later loaded_at (rows sharing id and loaded_at are copies). Replaying an
+    applied batch changes nothing, since the merge keeps the latest row per
+    id. Returns the current table."""
     key = f"{table}_applied_through"
     applied = _applied(store, key)
     first, last = landing_days(subscriptions, "loaded_at", applied)
     if first is not None:
         for lo, hi in windows(first, last, days_per_commit):
-            batch = in_days(subscriptions, "loaded_at", lo, hi)
-            state = store.read(table) if store.exists(table) else None
-            merged_input = batch if state is None else state.unionByName(batch)
-            merged = latest_by_id(merged_input, "subscription_id", "loaded_at")
-            path = store.write(table, merged, f"through-{hi.isoformat()}")
-            store.publish({table: path}, {key: hi.isoformat()})
+            delta = _latest_billing(in_days(subscriptions, "loaded_at", lo, hi))
+            paths = append_delta(store, table, delta, f"through-{hi.isoformat()}", _latest_billing, compact_every)
+            store.publish({table: paths}, {key: hi.isoformat()})
     if not store.exists(table):
         return subscriptions.limit(0)
-    return store.read(table)
+    return _latest_billing(store.read(table))
 
 
 # -- incremental refresh of the models ---------------------------------------------------
@@ -113,6 +137,42 @@ def merge_membership_parts(parts: DataFrame) -> DataFrame:
     )
 
 
+def payment_parts(subscriptions: DataFrame) -> DataFrame:
+    """Billed sums per (user, start month) with the number of priced rows."""
+    return subscriptions.groupBy(
+        F.col("user_id").cast("bigint").alias("user_id"), month_start("start_date").alias("subscription_month")
+    ).agg(F.sum("price").cast("decimal(20,2)").alias("payment"), F.count("price").alias("priced"))
+
+
+def merge_payment_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id", "subscription_month").agg(
+        F.sum("payment").cast("decimal(20,2)").alias("payment"), F.sum("priced").cast("bigint").alias("priced")
+    )
+
+
+def visit_parts(workouts: DataFrame) -> DataFrame:
+    """Check-in rows per (user, day)."""
+    return workouts.groupBy(F.col("user_id").cast("bigint").alias("user_id"), "workout_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def merge_visit_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id", "workout_date").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _latest_members(members: DataFrame) -> DataFrame:
+    return latest_by_id(members, "user_id", "updated_at")
+
+
+STATE_MERGES = {
+    "members_state": _latest_members,
+    "membership_parts": merge_membership_parts,
+    "payment_parts": merge_payment_parts,
+    "visit_parts": merge_visit_parts,
+}
+
+
 def memberships_from_parts(parts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Memberships (as ``core_memberships``) from merged parts."""
     cutoff = F.lit(as_of).cast("date")
@@ -181,6 +241,7 @@ def incremental_refresh(
     as_of: dt.date = AS_OF,
     days_per_commit: int = 1,
     refresh: tuple[str, ...] = INCREMENTAL_MODELS,
+    compact_every: int = 30,
 ) -> Models:
     """Apply landing batches in landing order, merging each into four small
     states (latest member rows, per-(user, plan) billing summaries, daily
@@ -205,39 +266,18 @@ def incremental_refresh(
     if firsts:
         for lo, hi in windows(min(firsts), max(lasts), days_per_commit):
             run = f"through-{hi.isoformat()}"
-            prev = {n: store.read(n) if store.exists(n) else None for n in ("members_state", "membership_parts", "visit_parts", "payment_parts")}
-
-            new_members = in_days(members, "updated_at", lo, hi)
-            member_rows = new_members if prev["members_state"] is None else prev["members_state"].unionByName(new_members)
-            members_state = latest_by_id(member_rows, "user_id", "updated_at")
-
             new_subs = in_days(subscriptions, "loaded_at", lo, hi)
-            parts = membership_parts(new_subs)
-            if prev["membership_parts"] is not None:
-                parts = merge_membership_parts(prev["membership_parts"].unionByName(parts))
-            pay = new_subs.groupBy(
-                F.col("user_id").cast("bigint").alias("user_id"), month_start("start_date").alias("subscription_month")
-            ).agg(F.sum("price").cast("decimal(20,2)").alias("payment"), F.count("price").alias("priced"))
-            if prev["payment_parts"] is not None:
-                pay = prev["payment_parts"].unionByName(pay).groupBy("user_id", "subscription_month").agg(
-                    F.sum("payment").cast("decimal(20,2)").alias("payment"), F.sum("priced").cast("bigint").alias("priced")
-                )
-
-            new_visits = in_days(workouts, "loaded_at", lo, hi).groupBy(
-                F.col("user_id").cast("bigint").alias("user_id"), "workout_date"
-            ).agg(F.count(F.lit(1)).alias("n"))
-            if prev["visit_parts"] is not None:
-                new_visits = prev["visit_parts"].unionByName(new_visits).groupBy("user_id", "workout_date").agg(
-                    F.sum("n").cast("bigint").alias("n")
-                )
-
-            versions = {
-                "members_state": store.write("members_state", members_state, run),
-                "membership_parts": store.write("membership_parts", parts, run),
-                "payment_parts": store.write("payment_parts", pay, run),
-                "visit_parts": store.write("visit_parts", new_visits, run),
+            deltas = {
+                "members_state": _latest_members(in_days(members, "updated_at", lo, hi)),
+                "membership_parts": membership_parts(new_subs),
+                "payment_parts": payment_parts(new_subs),
+                "visit_parts": visit_parts(in_days(workouts, "loaded_at", lo, hi)),
+            }
+            versions: dict[str, str | list[str]] = {
+                name: append_delta(store, name, delta, run, STATE_MERGES[name], compact_every)
+                for name, delta in deltas.items()
             }
-            states = {n: spark.read.parquet(p) for n, p in versions.items()}
+            states = {n: STATE_MERGES[n](spark.read.parquet(*versions[n])) for n in deltas}
             models = models_from_states(
                 states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of
             )
@@ -247,8 +287,8 @@ def incremental_refresh(
                 setattr(models, name, spark.read.parquet(path))
             store.publish(versions, {key: hi.isoformat()})
     if not store.exists("membership_parts"):
-        empty = Models(members.limit(0), subscriptions.limit(0), workouts.limit(0), as_of)
-        return empty
+        return Models(members.limit(0), subscriptions.limit(0), workouts.limit(0), as_of)
+    states = {n: STATE_MERGES[n](store.read(n)) for n in STATE_MERGES}
     return models_from_states(
-        store.read("members_state"), store.read("membership_parts"), store.read("visit_parts"), store.read("payment_parts"), as_of
+        states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of
     )

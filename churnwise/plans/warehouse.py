@@ -136,8 +136,10 @@ class TableStore:
             h.update(e.encode())
         return "fp-" + h.hexdigest()[:20]
 
-    def publish(self, versions: dict[str, str], meta: dict | None = None) -> None:
-        """Make the given ``{table: path}`` versions current, all at once."""
+    def publish(self, versions: dict[str, str | list[str]], meta: dict | None = None) -> None:
+        """Make the given versions current, all at once. A version is one
+        path, or a list of paths whose union is the table (a base and the
+        deltas appended after it)."""
         m = self.manifest()
         for table, path in versions.items():
             m["tables"][table] = path
@@ -145,14 +147,21 @@ class TableStore:
             m.setdefault("meta", {}).update(meta)
         self._write_manifest(m)
 
-    def current(self, table: str) -> str | None:
+    def current(self, table: str) -> str | list[str] | None:
         return self.manifest()["tables"].get(table)
 
+    def paths(self, table: str) -> list[str]:
+        """Paths of the current version of ``table`` (empty if unpublished)."""
+        v = self.current(table)
+        if v is None:
+            return []
+        return list(v) if isinstance(v, list) else [v]
+
     def read(self, table: str) -> DataFrame:
-        path = self.current(table)
-        if path is None:
+        paths = self.paths(table)
+        if not paths:
             raise KeyError(f"table {table!r} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None

@@ -102,3 +102,13 @@ def test_incremental_refresh_matches_rebuild_after_each_commit(spark):
         for name in batches.INCREMENTAL_MODELS:
             assert spark_rows(store.read(name)) == spark_rows(getattr(full, name)), (day, name)
         assert spark_rows(models.rep_churn_monthly) == spark_rows(full.rep_churn_monthly)
+
+
+def test_upsert_compacts_deltas_without_changing_rows(spark):
+    subs = spark.createDataFrame(BILLING, SUBSCRIPTIONS)
+    store = _store(spark)
+    got = batches.upsert_billing_batches(subs, store, days_per_commit=1, compact_every=2)
+    assert spark_rows(got) == _expected_billing(spark, BILLING)
+    # Four daily commits with compaction after every second delta: a base
+    # plus at most two deltas remain.
+    assert 1 <= len(store.paths("billing")) <= 3
