@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.arith import exact_ratio
+from churnwise.functions.arith import cents, exact_ratio
 
 
 def churn_monthly(opening: DataFrame, lost: DataFrame, segment: str = "branch_id") -> DataFrame:
@@ -39,3 +39,44 @@ def churn_monthly(opening: DataFrame, lost: DataFrame, segment: str = "branch_id
             2,
         ).alias("churn"),
     )
+
+
+def plan_mix(opening: DataFrame) -> DataFrame:
+    """Share of each plan among the memberships open at the start of a month,
+    within its branch: 100 x plan count / branch count, two places, halves
+    away from zero. Cells with a NULL branch or plan are left out; the input
+    is month x branch x plan sized, so the window is small."""
+    cells = opening.filter(F.col("branch_id").isNotNull() & F.col("plan").isNotNull())
+    branch_total = F.sum("active_memberships").over(Window.partitionBy("month", "branch_id"))
+    return cells.select(
+        "month",
+        "branch_id",
+        "plan",
+        "active_memberships",
+        branch_total.cast("bigint").alias("branch_active_memberships"),
+    ).withColumn(
+        "plan_share", exact_ratio(F.col("active_memberships") * 100, F.col("branch_active_memberships"), 2)
+    )
+
+
+def revenue_per_active_member(revenue: DataFrame, mau: DataFrame) -> DataFrame:
+    """Billed revenue of a billing month over the month's active members, per
+    branch and plan (plain equality; NULL keys never match), two places,
+    halves away from zero; NULL without active members."""
+    r = revenue.alias("r")
+    m = mau.alias("m")
+    cond = (
+        (F.col("r.month") == F.col("m.month"))
+        & (F.col("r.branch_id") == F.col("m.branch_id"))
+        & (F.col("r.plan") == F.col("m.plan"))
+    )
+    return r.join(m, cond, "left").select(
+        F.col("r.month").alias("month"),
+        F.col("r.branch_id").alias("branch_id"),
+        F.col("r.plan").alias("plan"),
+        F.col("r.revenue").alias("revenue"),
+        F.col("m.active_users").alias("active_users"),
+        exact_ratio(cents(F.col("r.revenue")), F.col("m.active_users"), 2, numerator_places=2).alias(
+            "revenue_per_active_user"
+        ),
+    )

@@ -1,0 +1,11 @@
+-- uses: core_active_memberships_monthly
+SELECT month, branch_id, plan, active_memberships, branch_active_memberships,
+       CASE WHEN branch_active_memberships = 0 THEN NULL
+            ELSE CAST(CAST((2 * 100 * 100 * active_memberships + branch_active_memberships) // (2 * branch_active_memberships) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2))
+       END AS plan_share
+FROM (
+    SELECT month, branch_id, plan, active_memberships,
+           CAST(sum(active_memberships) OVER (PARTITION BY month, branch_id) AS BIGINT) AS branch_active_memberships
+    FROM core_active_memberships_monthly
+    WHERE branch_id IS NOT NULL AND plan IS NOT NULL
+) c

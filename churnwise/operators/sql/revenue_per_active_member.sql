@@ -1,0 +1,7 @@
+-- uses: monthly_revenue, core_mau_monthly
+SELECT r.month, r.branch_id, r.plan, r.revenue, m.active_users,
+       CASE WHEN m.active_users IS NULL OR m.active_users = 0 OR r.revenue IS NULL THEN NULL
+            ELSE CAST(CAST(sign(CAST(r.revenue * 100 AS BIGINT)) * ((2 * 100 * abs(CAST(r.revenue * 100 AS BIGINT)) + 100 * m.active_users) // (2 * 100 * m.active_users)) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(20,2))
+       END AS revenue_per_active_user
+FROM monthly_revenue r
+LEFT JOIN core_mau_monthly m ON m.month = r.month AND m.branch_id = r.branch_id AND m.plan = r.plan

@@ -81,6 +81,18 @@ class Models:
     def churn_monthly_by_age_group(self) -> DataFrame:
         return churn.churn_monthly(self.opening("age_group"), self.lost("age_group"), "age_group")
 
+    @cached_property
+    def churn_monthly_by_gender(self) -> DataFrame:
+        return churn.churn_monthly(self.opening("gender"), self.lost("gender"), "gender")
+
+    @cached_property
+    def plan_mix_monthly(self) -> DataFrame:
+        return churn.plan_mix(self.core_active_memberships_monthly)
+
+    @cached_property
+    def revenue_per_active_member(self) -> DataFrame:
+        return churn.revenue_per_active_member(self.monthly_revenue, self.core_mau_monthly)
+
     @cached_property
     def churn_events(self) -> DataFrame:
         return memberships.churn_events(self.core_memberships, self.members)

@@ -155,6 +155,21 @@ def churn_monthly_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
     return models(spark, folder).churn_monthly_by_age_group
 
 
+def churn_monthly_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly churn by the member's gender (as registered) and plan."""
+    return models(spark, folder).churn_monthly_by_gender
+
+
+def plan_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each plan among memberships open at the start of the month, per branch."""
+    return models(spark, folder).plan_mix_monthly
+
+
+def revenue_per_active_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed revenue of a month over its monthly active members, per branch and plan."""
+    return models(spark, folder).revenue_per_active_member
+
+
 def continuous_memberships(spark: SparkSession, folder: str) -> DataFrame:
     """Memberships split into unbroken runs per member and plan."""
     return models(spark, folder).continuous_memberships
