@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.arith import exact_ratio
 from churnwise.functions.dates import month_start
 from churnwise.operators.calendar import MonthRange
-from churnwise.operators.memberships import expand_months
+from churnwise.operators.memberships import expand_months, with_empty_months
 
 
 def row_weight(workouts: DataFrame) -> Column:
@@ -119,18 +119,7 @@ def monthly_workout_totals(
     totals = paired.groupBy(month_start("workout_date").alias("month"), "branch_id", "plan").agg(
         F.sum("n").cast("bigint").alias("total_workouts")
     )
-    present = totals.select("month").distinct()
-    empty = (
-        F.broadcast(calendar.select("month"))
-        .join(present, "month", "left_anti")
-        .select(
-            "month",
-            F.lit(None).cast("int").alias("branch_id"),
-            F.lit(None).cast("string").alias("plan"),
-            F.lit(0).cast("bigint").alias("total_workouts"),
-        )
-    )
-    return totals.unionByName(empty)
+    return with_empty_months(totals, calendar, ["branch_id", "plan"], "total_workouts")
 
 
 def average_workouts_active_user(totals: DataFrame, mau: DataFrame) -> DataFrame:

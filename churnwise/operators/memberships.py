@@ -64,24 +64,21 @@ def expand_months(df: DataFrame, lo, hi, months: MonthRange) -> DataFrame:
     )
 
 
+def with_empty_months(cells: DataFrame, calendar: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """All rows of ``cells`` (whose months all lie in the calendar), plus one
+    (month, NULL keys, 0) row for each calendar month without any row: one
+    outer join from the calendar, whose size is the number of months."""
+    joined = calendar.select("month").join(cells, "month", "left")
+    return joined.select(
+        "month", *keys, F.coalesce(F.col(measure), F.lit(0)).cast("bigint").alias(measure)
+    )
+
+
 def count_by_month(cells: DataFrame, calendar: DataFrame, segment: str, measure: str) -> DataFrame:
     """count(user_id) per (month, segment, plan), plus one (month, NULL, NULL, 0)
-    row for each calendar month without any row. The cell count is bounded by
-    months x segments x plans, so the anti join against the (broadcast)
-    calendar is cheap."""
+    row for each calendar month without any row."""
     counted = cells.groupBy("month", segment, "plan").agg(F.count("user_id").alias(measure))
-    present = counted.select("month").distinct()
-    empty = (
-        F.broadcast(calendar.select("month"))
-        .join(present, "month", "left_anti")
-        .select(
-            "month",
-            F.lit(None).cast(cells.schema[segment].dataType).alias(segment),
-            F.lit(None).cast("string").alias("plan"),
-            F.lit(0).cast("bigint").alias(measure),
-        )
-    )
-    return counted.unionByName(empty).select("month", segment, "plan", F.col(measure).cast("bigint").alias(measure))
+    return with_empty_months(counted, calendar, [segment, "plan"], measure)
 
 
 def active_memberships_opening(

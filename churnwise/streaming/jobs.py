@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnwise.functions.dates import month_start
 from churnwise.operators import engagement
 from churnwise.operators.calendar import MonthRange
+from churnwise.operators.memberships import with_empty_months
 from churnwise.sources.schemas import SUBSCRIPTIONS, WORKOUTS
 from churnwise.streaming.batchlog import BatchLog
 
@@ -144,18 +145,7 @@ def current_monthly_workout_totals(log: BatchLog, calendar: DataFrame) -> DataFr
         .groupBy("month", "branch_id", "plan")
         .agg(F.sum("total_workouts").cast("bigint").alias("total_workouts"))
     )
-    present = totals.select("month").distinct()
-    empty = (
-        F.broadcast(calendar.select("month"))
-        .join(present, "month", "left_anti")
-        .select(
-            "month",
-            F.lit(None).cast("int").alias("branch_id"),
-            F.lit(None).cast("string").alias("plan"),
-            F.lit(0).cast("bigint").alias("total_workouts"),
-        )
-    )
-    return totals.unionByName(empty)
+    return with_empty_months(totals, calendar, ["branch_id", "plan"], "total_workouts")
 
 
 # -- first arrival of each check-in id ---------------------------------------------------
