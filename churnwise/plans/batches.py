@@ -26,6 +26,8 @@ from churnwise.config import AS_OF
 from churnwise.functions.dates import month_start, utc_date
 from churnwise.operators.billing import latest_by_id
 from churnwise.operators.calendar import MonthRange
+from churnwise.operators.monthly_cells import DURING, LOST, OPENING, contributions, merge_cells, point_counts, running_counts
+from churnwise.operators.staging import BROADCAST_KEYS_LIMIT
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
 
@@ -186,8 +188,9 @@ def memberships_from_parts(parts: DataFrame, as_of: dt.date = AS_OF) -> DataFram
 
 
 def months_from_parts(parts: DataFrame, as_of: dt.date = AS_OF) -> MonthRange:
-    """Calendar span from merged parts: earliest start month to the latest
-    month of an end date, or of ``as_of`` when any billing row is open."""
+    """Calendar span from parts, merged or not (min and max need no merge):
+    earliest start month to the latest month of an end date, or of ``as_of``
+    when any billing row is open."""
     cutoff = F.lit(as_of).cast("date")
     r = parts.agg(
         F.min(month_start("min_start")).alias("lo"),
@@ -220,10 +223,17 @@ INCREMENTAL_MODELS = (
 )
 
 
-def models_from_states(members: DataFrame, parts: DataFrame, visits: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> Models:
+def models_from_states(
+    members: DataFrame,
+    parts: DataFrame,
+    visits: DataFrame,
+    payments: DataFrame,
+    as_of: dt.date = AS_OF,
+    months: MonthRange | None = None,
+) -> Models:
     """The model graph over the maintained states instead of landing rows."""
     models = Models(members, None, visits, as_of)
-    models.months = months_from_parts(parts, as_of)
+    models.months = months if months is not None else months_from_parts(parts, as_of)
     models.core_memberships = memberships_from_parts(parts, as_of)
     models.monthly_payments = payments.select(
         "user_id",
@@ -267,8 +277,10 @@ def incremental_refresh(
         for lo, hi in windows(min(firsts), max(lasts), days_per_commit):
             run = f"through-{hi.isoformat()}"
             new_subs = in_days(subscriptions, "loaded_at", lo, hi)
+            new_members = in_days(members, "updated_at", lo, hi)
+            before = {n: store.paths(n) for n in STATE_MERGES}
             deltas = {
-                "members_state": _latest_members(in_days(members, "updated_at", lo, hi)),
+                "members_state": _latest_members(new_members),
                 "membership_parts": membership_parts(new_subs),
                 "payment_parts": payment_parts(new_subs),
                 "visit_parts": visit_parts(in_days(workouts, "loaded_at", lo, hi)),
@@ -277,10 +289,10 @@ def incremental_refresh(
                 name: append_delta(store, name, delta, run, STATE_MERGES[name], compact_every)
                 for name, delta in deltas.items()
             }
-            states = {n: STATE_MERGES[n](spark.read.parquet(*versions[n])) for n in deltas}
-            models = models_from_states(
-                states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of
-            )
+            touched = new_subs.select("user_id").unionByName(new_members.select("user_id")).distinct()
+            cells = cell_changes(spark, before, versions, touched, as_of)
+            versions["churn_cells"] = append_delta(store, "churn_cells", cells, run, merge_cells, compact_every)
+            models = models_from_store(spark, versions, as_of)
             for name in refresh:
                 path = store.write(name, getattr(models, name), run)
                 versions[name] = path
@@ -288,7 +300,51 @@ def incremental_refresh(
             store.publish(versions, {key: hi.isoformat()})
     if not store.exists("membership_parts"):
         return Models(members.limit(0), subscriptions.limit(0), workouts.limit(0), as_of)
-    states = {n: STATE_MERGES[n](store.read(n)) for n in STATE_MERGES}
-    return models_from_states(
-        states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of
+    return models_from_store(spark, {n: store.paths(n) for n in (*STATE_MERGES, "churn_cells")}, as_of)
+
+
+def _touched(df: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of members touched by a batch (NULL user_id included when the
+    batch has NULL-user rows). The touched ids are counted and broadcast when
+    few, so the state is only scanned, not shuffled."""
+    n = touched.count()
+    side = F.broadcast(touched) if n <= BROADCAST_KEYS_LIMIT else touched
+    return df.join(side.withColumnRenamed("user_id", "_t"), df["user_id"].eqNullSafe(F.col("_t")), "left_semi")
+
+
+def cell_changes(spark, before: dict, after: dict, touched: DataFrame, as_of: dt.date) -> DataFrame:
+    """Difference cells that move the monthly counts from the state before a
+    commit to the state after it: the touched members' old contributions
+    retracted, their new ones added."""
+
+    def seg(paths_parts, paths_members):
+        if not paths_parts:
+            return None
+        parts = merge_membership_parts(_touched(spark.read.parquet(*paths_parts), touched))
+        memberships = memberships_from_parts(parts, as_of)
+        if paths_members:
+            register = _latest_members(_touched(spark.read.parquet(*paths_members), touched)).select("user_id", "branch_id")
+            return memberships.join(register, "user_id", "left")
+        return memberships.withColumn("branch_id", F.lit(None).cast("int"))
+
+    new = seg(after["membership_parts"], after["members_state"])
+    old = seg(before["membership_parts"], before["members_state"])
+    changes = contributions(new, 1)
+    if old is not None:
+        changes = merge_cells(changes.unionByName(contributions(old, -1)))
+    return changes
+
+
+def models_from_store(spark, paths: dict, as_of: dt.date = AS_OF) -> Models:
+    """The model graph over stored states: membership counts come from the
+    difference cells, everything else from the merged states."""
+    states = {n: STATE_MERGES[n](spark.read.parquet(*paths[n])) for n in STATE_MERGES}
+    months = months_from_parts(spark.read.parquet(*paths["membership_parts"]), as_of)
+    models = models_from_states(
+        states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of, months
     )
+    cells = merge_cells(spark.read.parquet(*paths["churn_cells"]))
+    models.core_active_memberships_monthly = running_counts(cells, OPENING, models.months, models.calendar_months, "active_memberships")
+    models.core_active_memberships_during_month = running_counts(cells, DURING, models.months, models.calendar_months, "active_memberships")
+    models.core_lost_memberships_monthly = point_counts(cells, LOST, models.months, models.calendar_months, "lost_memberships")
+    return models

@@ -352,8 +352,8 @@ def upsert_billing_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the churn chain from landing batches (about three months of
-    landing days per commit); returns monthly churn after the last batch."""
+    """Refresh the churn chain from landing batches (half a year of landing
+    days per commit); returns monthly churn after the last batch."""
     store = _input_store(spark, folder, "refresh")
     landing = read_landing(spark, folder)
     refreshed = batches.incremental_refresh(
@@ -361,17 +361,16 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
         landing.subscriptions,
         landing.workouts,
         store,
-        days_per_commit=92,
+        days_per_commit=183,
         refresh=CHURN_CHAIN,
     )
     return refreshed.rep_churn_monthly
 
 
 # Models kept current by the registered incremental run: the churn report and
-# everything it is built from.
+# the monthly counts it is built from, all derived from the difference cells.
 CHURN_CHAIN = (
     "calendar_months",
-    "core_memberships",
     "core_active_memberships_monthly",
     "core_lost_memberships_monthly",
     "rep_churn_monthly",
