@@ -152,7 +152,7 @@ def latest_by_id(df: DataFrame, id_column: str, order_column: str, earliest: boo
     """One row per id: the row with the greatest (or smallest) ``order_column``.
     ``max``/``min`` over a struct led by that column is a partial aggregate, so
     repeated ids collapse on the map side; rows tying on (id, order column)
-    are identical copies by contract, so any tie-break is fine."""
+    are identical copies in the landing feeds, so any tie-break is fine."""
     rest = [c for c in df.columns if c not in (id_column, order_column)]
     packed = F.struct(F.col(order_column), *[F.col(c) for c in rest])
     pick = F.min(packed) if earliest else F.max(packed)
