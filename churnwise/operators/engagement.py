@@ -219,3 +219,32 @@ def dormant_members_monthly(
     )
     dormant = active.join(visited, ["user_id", "month"], "left_anti")
     return dormant.groupBy("month", "branch_id", "plan").agg(F.count("user_id").alias("dormant_users"))
+
+
+def average_workouts_one_pass(
+    workouts: DataFrame, memberships: DataFrame, members: DataFrame, calendar: DataFrame, months: MonthRange
+) -> DataFrame:
+    """Check-ins per monthly active user in one pass: check-ins paired with
+    the covering memberships of known members give, per (month, branch,
+    plan), both the check-in total and the distinct members. For a cell with
+    a known branch and plan these are exactly the monthly-active-user pairs;
+    other cells (uncovered check-ins, unknown members) get NULL active users
+    and average, and months without check-ins a (month, NULL, NULL, 0) row."""
+    visits = daily_visits(workouts, months).join(members.select("user_id", "branch_id"), "user_id", "left")
+    known = memberships.join(members.select("user_id"), "user_id", "left_semi")
+    paired = covered_visits(visits, known, "left")
+    cells = paired.groupBy(month_start("workout_date").alias("month"), "branch_id", "plan").agg(
+        F.sum("n").cast("bigint").alias("total_workouts"),
+        F.countDistinct("user_id").alias("users"),
+    )
+    keyed = F.col("branch_id").isNotNull() & F.col("plan").isNotNull() & (F.col("users") > 0)
+    full = calendar.select("month").join(cells, "month", "left")
+    active = F.when(keyed, F.col("users")).cast("bigint")
+    return full.select(
+        "month",
+        "branch_id",
+        "plan",
+        F.coalesce(F.col("total_workouts"), F.lit(0)).cast("bigint").alias("total_workouts"),
+        active.alias("active_users"),
+        exact_ratio(F.col("total_workouts"), active, 2).alias("avg_workouts"),
+    )

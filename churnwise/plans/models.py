@@ -73,17 +73,27 @@ class Models:
             self.memberships_by("branch_id"), self.months, self.calendar_months, "branch_id"
         )
 
+    def _is_set(self, *names: str) -> bool:
+        """True when every named model was materialised (assigned a stored
+        table) rather than left to be derived."""
+        return all(n in self.__dict__ for n in names)
+
+    def churn_by(self, segment: str) -> DataFrame:
+        return churn.churn_monthly_one_pass(self.memberships_by(segment), self.months, self.calendar_months, segment)
+
     @cached_property
     def rep_churn_monthly(self) -> DataFrame:
-        return churn.churn_monthly(self.core_active_memberships_monthly, self.core_lost_memberships_monthly)
+        if self._is_set("core_active_memberships_monthly", "core_lost_memberships_monthly"):
+            return churn.churn_monthly(self.core_active_memberships_monthly, self.core_lost_memberships_monthly)
+        return self.churn_by("branch_id")
 
     @cached_property
     def churn_monthly_by_age_group(self) -> DataFrame:
-        return churn.churn_monthly(self.opening("age_group"), self.lost("age_group"), "age_group")
+        return self.churn_by("age_group")
 
     @cached_property
     def churn_monthly_by_gender(self) -> DataFrame:
-        return churn.churn_monthly(self.opening("gender"), self.lost("gender"), "gender")
+        return self.churn_by("gender")
 
     @cached_property
     def plan_mix_monthly(self) -> DataFrame:
@@ -116,7 +126,11 @@ class Models:
 
     @cached_property
     def rep_average_workouts_active_user(self) -> DataFrame:
-        return engagement.average_workouts_active_user(self.monthly_workout_totals, self.core_mau_monthly)
+        if self._is_set("core_mau_monthly"):
+            return engagement.average_workouts_active_user(self.monthly_workout_totals, self.core_mau_monthly)
+        return engagement.average_workouts_one_pass(
+            self.workouts, self.core_memberships, self.members, self.calendar_months, self.months
+        )
 
     # -- cohorts ------------------------------------------------------------------------
     @cached_property
