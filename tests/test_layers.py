@@ -58,3 +58,20 @@ def test_rebuild_all_layers_counts(spark):
     assert len(counts) == 20
     assert counts["stg_users"] == 7 and counts["quarantine"] == 0
     assert counts["rep_churn_monthly"] == 10
+
+
+def test_rebuild_counts_equal_models_over_staged_rows(spark, data_dir):
+    import os
+
+    from churnwise.plans import loading
+    from churnwise.plans.models import STORED_REPORTS, VIEW_REPORTS
+    from churnwise.sources.landing import read_landing
+
+    landing = read_landing(spark, os.path.join(data_dir, "sf0.001"))
+    got = {r["model_name"]: r["row_count"] for r in layers.rebuild_all_layers(landing, _store(spark)).collect()}
+    staged = loading.staged(landing)
+    models = Models(staged["stg_users"], staged["stg_subscriptions"], staged["stg_workouts"])
+    for name in CORE_MODELS + STORED_REPORTS + VIEW_REPORTS:
+        assert got[name] == getattr(models, name).count(), name
+    assert got["stg_users"] == staged["stg_users"].count()
+    assert got["quarantine"] == loading.quarantine_rows(staged).count()

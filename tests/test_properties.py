@@ -109,3 +109,17 @@ def test_retention_matrix_has_one_row_per_cohort_cell(spark, data_dir):
     wide = m.cohort_retention_matrix
     assert wide.count() == m.cohort_retention_rate.select("cohort", "branch_id", "plan").distinct().count()
     assert "m0" in wide.columns
+
+
+def test_retention_matrix_cells_equal_the_rates(spark, data_dir):
+    m = queries.models(spark, os.path.join(data_dir, "sf0.01"))
+    wide = m.cohort_retention_matrix
+    periods = [c for c in wide.columns if c.startswith("m") and c[1:].isdigit()]
+    long = wide.select(
+        "cohort",
+        "branch_id",
+        "plan",
+        F.explode(F.array(*[F.struct(F.lit(int(c[1:])).alias("cohort_period"), F.col(c).alias("retention_rate")) for c in periods])).alias("x"),
+    ).select("cohort", "branch_id", "plan", "x.cohort_period", "x.retention_rate").filter(F.col("retention_rate").isNotNull())
+    rates = m.cohort_retention_rate.select("cohort", "branch_id", "plan", "cohort_period", "retention_rate")
+    assert spark_rows(long) == spark_rows(rates)
