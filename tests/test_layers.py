@@ -75,3 +75,30 @@ def test_rebuild_counts_equal_models_over_staged_rows(spark, data_dir):
         assert got[name] == getattr(models, name).count(), name
     assert got["stg_users"] == staged["stg_users"].count()
     assert got["quarantine"] == loading.quarantine_rows(staged).count()
+
+
+def test_stopped_build_publishes_nothing_and_resumes(spark, monkeypatch):
+    store = _store(spark)
+    models = Models.from_landing(golden.landing(spark))
+    real_write = TableStore.write
+    written = []
+
+    def failing_write(self, table, df, run_id):
+        if len(written) == 4:
+            raise RuntimeError("executor lost")
+        path = real_write(self, table, df, run_id)
+        written.append((table, path))
+        return path
+
+    monkeypatch.setattr(TableStore, "write", failing_write)
+    try:
+        layers.build_core_models(models, store, run_id="fixed-run")
+    except RuntimeError:
+        pass
+    assert store.manifest()["tables"] == {}
+    monkeypatch.setattr(TableStore, "write", real_write)
+    versions = layers.build_core_models(Models.from_landing(golden.landing(spark)), store, run_id="fixed-run")
+    for table, path in written:
+        assert versions[table] == path
+    for name in CORE_MODELS:
+        assert golden.as_text_rows(store.read(name)) == golden.expected(name)
