@@ -26,13 +26,17 @@ from churnwise.config import AS_OF
 from churnwise.functions.dates import month_start, utc_date
 from churnwise.operators.billing import latest_by_id
 from churnwise.operators.calendar import MonthRange
-from churnwise.operators.monthly_cells import DURING, LOST, OPENING, contributions, merge_cells, point_counts, running_counts
+from churnwise.operators.monthly_cells import CELLS, DURING, LOST, OPENING, contributions, merge_cells, point_counts, running_counts
 from churnwise.operators.staging import BROADCAST_KEYS_LIMIT
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
 
 DAY = dt.timedelta(days=1)
 
+# Layout of the states kept by the jobs below; part of a store's identity, so
+# a store written with another layout is never resumed.
+STATE_LAYOUT = "states-v2"
+
 
 def _instant(day: dt.date) -> F.Column:
     """Midnight UTC of ``day`` as a timestamp literal (independent of the
@@ -343,7 +347,8 @@ def models_from_store(spark, paths: dict, as_of: dt.date = AS_OF) -> Models:
     models = models_from_states(
         states["members_state"], states["membership_parts"], states["visit_parts"], states["payment_parts"], as_of, months
     )
-    cells = merge_cells(spark.read.parquet(*paths["churn_cells"]))
+    cell_paths = paths.get("churn_cells") or []
+    cells = merge_cells(spark.read.parquet(*cell_paths) if cell_paths else spark.createDataFrame([], CELLS))
     models.core_active_memberships_monthly = running_counts(cells, OPENING, models.months, models.calendar_months, "active_memberships")
     models.core_active_memberships_during_month = running_counts(cells, DURING, models.months, models.calendar_months, "active_memberships")
     models.core_lost_memberships_monthly = point_counts(cells, LOST, models.months, models.calendar_months, "lost_memberships")

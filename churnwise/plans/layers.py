@@ -40,8 +40,15 @@ def _snapshot(models: Models, store: TableStore, name: str, run_id: str, version
     return stored
 
 
+# Version of the model definitions; part of every run id, so tables stored
+# by other definitions are never reused by a resumed run.
+MODELS_LAYOUT = "models-v2"
+
+
 def run_id_for(models: Models, store: TableStore, layer: str) -> str:
-    return store.fingerprint([models.members, models.subscriptions, models.workouts], layer, models.as_of.isoformat())
+    return store.fingerprint(
+        [models.members, models.subscriptions, models.workouts], layer, models.as_of.isoformat(), MODELS_LAYOUT
+    )
 
 
 def build_core_models(models: Models, store: TableStore, run_id: str | None = None) -> dict[str, str]:
@@ -95,7 +102,9 @@ def rebuild_all_layers(landing: Landing, store: TableStore, as_of: dt.date = AS_
     """Stage with quarantine, then build every core model and report from the
     staged rows. Output: one row per stored table or view with its row count."""
     spark = landing.members.sparkSession
-    run_id = store.fingerprint([landing.members, landing.subscriptions, landing.workouts], "rebuild", as_of.isoformat())
+    run_id = store.fingerprint(
+        [landing.members, landing.subscriptions, landing.workouts], "rebuild", as_of.isoformat(), MODELS_LAYOUT
+    )
     staged = loading.load_staging_quarantine(landing, store, run_id)
     read = {n: spark.read.parquet(p) for n, p in staged.versions.items()}
     counts = {n: df.count() for n, df in read.items()}

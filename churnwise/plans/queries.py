@@ -340,7 +340,7 @@ def _input_store(spark: SparkSession, folder: str, job: str) -> TableStore:
     files resume and other inputs never mix in."""
     landing = read_landing(spark, folder)
     probe = TableStore.for_session(spark, job)
-    fp = probe.fingerprint([landing.members, landing.subscriptions, landing.workouts], job)
+    fp = probe.fingerprint([landing.members, landing.subscriptions, landing.workouts], job, batches.STATE_LAYOUT)
     return TableStore.for_session(spark, f"{job}/{fp}")
 
 
