@@ -4,6 +4,11 @@ from one set of landing (or staged) tables.
 ``Models`` builds each DataFrame lazily and at most once per instance, so a
 report that needs memberships three times plans them once. Only the calendar
 span is computed eagerly (one aggregate returning two dates).
+
+Assigning a DataFrame to a model's attribute (for example the stored copy of
+``core_memberships``) makes every model built afterwards use it; the churn
+and workouts-per-member reports join stored counts when those were assigned
+and otherwise compute their rows in one pass over the inputs.
 """
 
 from __future__ import annotations
