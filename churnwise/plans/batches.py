@@ -70,7 +70,7 @@ def _applied(store: TableStore, key: str) -> dt.date | None:
     return dt.date.fromisoformat(v) if v else None
 
 
-# -- billing upserts -------------------------------------------------------------------
+# -- merge-on-read states ----------------------------------------------------------------
 
 
 def append_delta(
@@ -86,6 +86,9 @@ def append_delta(
     return paths
 
 
+# -- billing upserts -------------------------------------------------------------------
+
+
 def _latest_billing(df: DataFrame) -> DataFrame:
     return latest_by_id(df, "subscription_id", "loaded_at")
 
@@ -117,11 +120,6 @@ def upsert_billing_batches(
 
 # -- incremental refresh of the models ---------------------------------------------------
 
-MEMBERSHIP_PARTS = "user_id bigint, plan string, min_start date, max_end date, open_rows bigint, price_sum decimal(20,2), priced bigint"
-VISIT_PARTS = "user_id bigint, workout_date date, n bigint"
-PAYMENT_PARTS = "user_id bigint, subscription_month date, payment decimal(20,2), priced bigint"
-
-
 def membership_parts(subscriptions: DataFrame) -> DataFrame:
     """Mergeable per-(user, plan) summary of billing rows."""
     return subscriptions.groupBy(F.col("user_id").cast("bigint").alias("user_id"), "plan").agg(
@@ -257,16 +255,18 @@ def incremental_refresh(
     refresh: tuple[str, ...] = INCREMENTAL_MODELS,
     compact_every: int = 30,
 ) -> Models:
-    """Apply landing batches in landing order, merging each into four small
+    """Apply landing batches in landing order, merging each into small
     states (latest member rows, per-(user, plan) billing summaries, daily
-    visit counts, monthly payments), then rebuild and store the ``refresh``
-    models from the states and publish states and models together.
-
-    A late billing row changes only its (user, plan) summary, and every
-    month it affects is recomputed from the states, so restated months are
-    always right; workouts and billing rows are never rescanned. After each
-    commit every stored model equals a full rebuild over the rows landed so
-    far. Returns the model graph over the final states."""
+    visit counts, monthly payments, and per-month difference cells of the
+    membership counts), then rebuild and store the ``refresh`` models from
+    the states and publish states and models together.
+
+    A late billing row changes only its (user, plan) summary; the monthly
+    membership counts are corrected by retracting and re-adding the
+    contributions of the members the batch touched, so restated months are
+    right without rescanning landing rows. After each commit every stored
+    model equals a full rebuild over the rows landed so far. Returns the
+    model graph over the final states."""
     spark = members.sparkSession
     key = "refresh_applied_through"
     applied = _applied(store, key)
@@ -293,7 +293,7 @@ def incremental_refresh(
                 name: append_delta(store, name, delta, run, STATE_MERGES[name], compact_every)
                 for name, delta in deltas.items()
             }
-            touched = new_subs.select("user_id").unionByName(new_members.select("user_id")).distinct()
+            touched = key_side(new_subs.select("user_id").unionByName(new_members.select("user_id")).distinct())
             cells = cell_changes(spark, before, versions, touched, as_of)
             versions["churn_cells"] = append_delta(store, "churn_cells", cells, run, merge_cells, compact_every)
             models = models_from_store(spark, versions, as_of)
@@ -307,13 +307,17 @@ def incremental_refresh(
     return models_from_store(spark, {n: store.paths(n) for n in (*STATE_MERGES, "churn_cells")}, as_of)
 
 
+def key_side(touched: DataFrame) -> DataFrame:
+    """The ids touched by a batch as a join side: counted once and broadcast
+    when few, so the states are only scanned, never shuffled."""
+    side = touched.withColumnRenamed("user_id", "_t")
+    return F.broadcast(side) if touched.count() <= BROADCAST_KEYS_LIMIT else side
+
+
 def _touched(df: DataFrame, touched: DataFrame) -> DataFrame:
     """Rows of members touched by a batch (NULL user_id included when the
-    batch has NULL-user rows). The touched ids are counted and broadcast when
-    few, so the state is only scanned, not shuffled."""
-    n = touched.count()
-    side = F.broadcast(touched) if n <= BROADCAST_KEYS_LIMIT else touched
-    return df.join(side.withColumnRenamed("user_id", "_t"), df["user_id"].eqNullSafe(F.col("_t")), "left_semi")
+    batch has NULL-user rows)."""
+    return df.join(touched, df["user_id"].eqNullSafe(F.col("_t")), "left_semi")
 
 
 def cell_changes(spark, before: dict, after: dict, touched: DataFrame, as_of: dt.date) -> DataFrame:
