@@ -113,6 +113,19 @@ def current_monthly_payments(log: BatchLog) -> DataFrame:
 # -- check-ins per month, branch and covering plan -----------------------------------------
 
 
+def _static_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Write the static side of a stream once and read it back; a restarted
+    job finds the snapshot and reuses it, so replayed batches join the same
+    rows."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_monthly_workout_totals(
     workouts: DataFrame,
     memberships: DataFrame,
@@ -121,13 +134,16 @@ def stream_monthly_workout_totals(
     log: BatchLog,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Join each batch of check-ins to the (stored) memberships of known
-    members and write partial totals per (month, branch, plan); uncovered
-    check-ins count under a NULL plan."""
+    """Join each batch of check-ins to the memberships of known members and
+    write partial totals per (month, branch, plan); uncovered check-ins count
+    under a NULL plan. Memberships of known members and the branch lookup are
+    snapshotted once next to the checkpoint, so a batch only joins its own
+    check-ins against stored tables."""
+    known = _static_snapshot(memberships.join(members.select("user_id"), "user_id", "left_semi"), checkpoint + "_static/memberships")
+    branches = _static_snapshot(members.select("user_id", "branch_id"), checkpoint + "_static/branches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        visits = engagement.daily_visits(batch, months).join(members.select("user_id", "branch_id"), "user_id", "left")
-        known = memberships.join(members.select("user_id"), "user_id", "left_semi")
+        visits = engagement.daily_visits(batch, months).join(branches, "user_id", "left")
         paired = engagement.covered_visits(visits, known, "left")
         partial = paired.groupBy(month_start("workout_date").alias("month"), "branch_id", "plan").agg(
             F.sum("n").cast("bigint").alias("total_workouts")
