@@ -1,5 +1,6 @@
-"""Physical plans: no Python UDF, no Cartesian product or nested-loop join,
-and filters on the landing scans where a model needs only calendar months."""
+"""Physical plans of every query that returns a lazy DataFrame: no Python
+UDF, no Cartesian product or nested-loop join, and filters on the landing
+scans where a model needs only calendar months."""
 
 import os
 
@@ -7,39 +8,36 @@ import pytest
 
 from churnwise.plans import queries
 
-MODEL_QUERIES = [
-    "core_active_memberships_monthly",
-    "core_lost_memberships_monthly",
-    "core_active_memberships_during_month",
-    "core_mau_monthly",
-    "core_cohort_workouts_users",
-    "core_active_cohorts_monthly",
-    "rep_churn_monthly",
-    "rep_average_workouts_active_user",
-    "rep_cohort_retention",
-    "rep_cohort_ltv_user",
-    "rep_cohort_churned_users",
-    "rep_cohort_engagement",
-    "user_monthly_status",
-    "monthly_workout_totals",
-    "cohort_retention_rate",
-    "continuous_memberships",
-    "reactivations",
-    "plan_switches",
-    "check_plan_overlap",
-    "member_profile",
-    "dormant_members_monthly",
-    "uncovered_workouts",
-    "mau_monthly_total",
-    "stg_workouts",
-]
+LAZY_QUERIES = sorted(
+    name
+    for name in dir(queries)
+    if not name.startswith("_")
+    and callable(getattr(queries, name))
+    and name
+    not in {
+        "models",
+        "build_core_models",
+        "build_reporting_models",
+        "rebuild_all_layers",
+        "load_staging",
+        "load_staging_quarantine",
+        "upsert_billing_batches",
+        "incremental_refresh",
+        "Models",
+        "TableStore",
+        "read_landing",
+        "DataFrame",
+        "SparkSession",
+    }
+    and getattr(getattr(queries, name), "__module__", "") == queries.__name__
+)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", MODEL_QUERIES)
+@pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_plan_shape(spark, data_dir, name):
     plan = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.01")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
