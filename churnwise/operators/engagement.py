@@ -161,15 +161,13 @@ def mau_monthly_total(
     )
 
 
-def approx_mau_monthly(
+def daily_mau_sketches(
     workouts: DataFrame, memberships: DataFrame, members: DataFrame, months: MonthRange, lg_config_k: int = 14
 ) -> DataFrame:
-    """Approximate MAU per (month, branch_id, plan) from HLL sketches.
-
-    The sketches are mergeable (``hll_union_agg``), so daily partial sketches
-    can be stored and combined for a cheap refresh. With lgConfigK=14 the
-    relative standard error is about 0.8%; small counts are exact. Repeated
-    check-ins never change a sketch."""
+    """One HLL sketch of active members per (day, branch_id, plan): members
+    with a check-in that day covered by a membership of that plan. Sketches
+    are small (a few KB), one per day and cell, and mergeable, so a new day
+    of check-ins only adds rows."""
     visits = (
         workouts.filter(F.col("user_id").isNotNull() & months.contains_day(F.col("workout_date")))
         .select("user_id", "workout_date")
@@ -178,17 +176,32 @@ def approx_mau_monthly(
     covered = covered_visits(visits, memberships)
     return (
         covered.join(members.select("user_id", "branch_id"), "user_id", "left")
-        .groupBy(month_start("workout_date").alias("month"), "branch_id", "plan")
+        .groupBy("workout_date", "branch_id", "plan")
         .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
-        .select(
-            "month",
-            "branch_id",
-            "plan",
-            F.hll_sketch_estimate("sketch").cast("double").alias("approx_active_users"),
-        )
     )
 
 
+def approx_mau_from_sketches(daily: DataFrame) -> DataFrame:
+    """Monthly estimates from daily sketches: the union of a month's sketches
+    is the sketch of all its members, so the estimate equals one built from
+    the month's check-ins directly."""
+    return (
+        daily.groupBy(month_start("workout_date").alias("month"), "branch_id", "plan")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("month", "branch_id", "plan", F.hll_sketch_estimate("sketch").cast("double").alias("approx_active_users"))
+    )
+
+
+def approx_mau_monthly(
+    workouts: DataFrame, memberships: DataFrame, members: DataFrame, months: MonthRange, lg_config_k: int = 14
+) -> DataFrame:
+    """Approximate MAU per (month, branch_id, plan) from HLL sketches, with
+    the same rows as the exact count. With lgConfigK=14 the relative standard
+    error is about 0.8%; small counts are exact; repeated check-ins never
+    change a sketch."""
+    return approx_mau_from_sketches(daily_mau_sketches(workouts, memberships, members, months, lg_config_k))
+
+
 def uncovered_workouts(workouts: DataFrame, memberships: DataFrame, members: DataFrame) -> DataFrame:
     """Check-ins outside every membership (NULL users included), per month of
     the check-in and member's branch: row count and distinct members."""
