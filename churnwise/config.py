@@ -31,3 +31,6 @@ ID_COLUMNS = {
     "subscriptions": "subscription_id",
     "workouts": "workout_id",
 }
+
+# Revenue per initial member a cohort has to bring in to count as paid back.
+PAYBACK_AMOUNT = "100.00"

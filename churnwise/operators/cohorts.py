@@ -218,3 +218,23 @@ def cohort_retention_matrix(rates: DataFrame, max_period: int) -> DataFrame:
         .agg(F.first("retention_rate"))
     )
     return wide.select("cohort", "branch_id", "plan", *[F.col(str(p)).alias(f"m{p}") for p in periods])
+
+
+def cohort_payback(revenue: DataFrame, initial: DataFrame, amount) -> DataFrame:
+    """Months since cohort until the cohort's running revenue per initial
+    member first reaches ``amount``: the first period whose running revenue
+    is at least ``amount`` x initial members (compared exactly in decimals),
+    NULL when never reached. One row per cohort cell with an initial size;
+    both inputs are cohort-cell sized."""
+    from decimal import Decimal
+
+    target = F.lit(Decimal(str(amount))).cast("decimal(20,2)") * F.col("initial_users")
+    reached = (
+        revenue.join(initial, ["cohort", "branch_id", "plan"], "inner")
+        .filter(F.col("cumulative_cohort_revenue") >= target)
+        .groupBy("cohort", "branch_id", "plan")
+        .agg(F.min("cohort_period").alias("payback_period"))
+    )
+    return initial.join(reached, ["cohort", "branch_id", "plan"], "left").select(
+        "cohort", "branch_id", "plan", "initial_users", F.col("payback_period").cast("int").alias("payback_period")
+    )

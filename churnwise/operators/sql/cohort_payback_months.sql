@@ -1,0 +1,6 @@
+-- uses: rep_cohort_ltv_user, initial_cohort_size
+SELECT i.cohort, i.branch_id, i.plan, i.initial_users,
+       CAST((SELECT min(r.cohort_period) FROM rep_cohort_ltv_user r
+             WHERE r.cohort = i.cohort AND r.branch_id = i.branch_id AND r.plan = i.plan
+               AND r.cumulative_cohort_revenue >= CAST(100.00 AS DECIMAL(20,2)) * i.initial_users) AS INTEGER) AS payback_period
+FROM initial_cohort_size i

@@ -18,7 +18,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from churnwise.config import AS_OF
+from churnwise.config import AS_OF, PAYBACK_AMOUNT
 from churnwise.operators import calendar as cal
 from churnwise.operators import billing, churn, cohorts, engagement, memberships
 from churnwise.sources.landing import Landing
@@ -194,6 +194,10 @@ class Models:
     def cohort_ltv_by_first_cohort(self) -> DataFrame:
         return cohorts.cohort_revenue(self.monthly_payments, self.first_membership_cohorts)
 
+    @cached_property
+    def cohort_payback_months(self) -> DataFrame:
+        return cohorts.cohort_payback(self.rep_cohort_ltv_user, self.initial_cohort_size, PAYBACK_AMOUNT)
+
     @cached_property
     def cohort_retention_matrix(self) -> DataFrame:
         return cohorts.cohort_retention_matrix(self.cohort_retention_rate, max(self.months.n_months - 1, 0))

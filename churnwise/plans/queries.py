@@ -145,6 +145,11 @@ def cohort_ltv_by_first_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return models(spark, folder).cohort_ltv_by_first_cohort
 
 
+def cohort_payback_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months since cohort until running revenue per initial member reaches 100.00."""
+    return models(spark, folder).cohort_payback_months
+
+
 def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Wide cohort triangle: one row per cohort cell, one retention column per month since cohort."""
     return models(spark, folder).cohort_retention_matrix
