@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.arith import cents, exact_ratio
-from churnwise.functions.dates import month_sequence, month_start, next_month
-from churnwise.operators.calendar import MonthRange
 
 
 def churn_monthly(opening: DataFrame, lost: DataFrame, segment: str = "branch_id") -> DataFrame:
@@ -84,44 +82,16 @@ def revenue_per_active_member(revenue: DataFrame, mau: DataFrame) -> DataFrame:
     )
 
 
-def churn_monthly_one_pass(
-    memberships_seg: DataFrame, months: MonthRange, calendar: DataFrame, segment: str = "branch_id"
-) -> DataFrame:
-    """The churn report straight from memberships, in one pass: each
-    membership yields its opening months (start < m <= end, clipped to the
-    calendar) and its end month, tagged, and one aggregate per (month,
-    segment, plan) counts both. Same rows as joining the opening and lost
-    counts: a cell has a loss only when its segment and plan are not NULL
-    (NULL keys never match), and a month without opening memberships gives
-    one (month, NULL, NULL, 0) row with NULL loss and churn."""
-    if months.empty:
-        cells = memberships_seg.select(F.lit(None).cast("date").alias("month"), segment, "plan", "user_id", F.lit(0).alias("kind")).filter(F.lit(False))
-    else:
-        first, last = months.first_lit(), months.last_lit()
-        lo = F.greatest(next_month("start_date"), first)
-        hi = F.least(F.coalesce(month_start("end_date"), last), last)
-        opening = F.when(lo <= hi, F.transform(month_sequence(lo, hi), lambda m: F.struct(m.alias("month"), F.lit(0).alias("kind")))).otherwise(
-            F.array().cast("array<struct<month:date,kind:int>>")
-        )
-        end_month = month_start("end_date")
-        lost = F.when(
-            F.col("end_date").isNotNull() & (end_month >= first) & (end_month <= last),
-            F.array(F.struct(end_month.alias("month"), F.lit(1).alias("kind"))),
-        ).otherwise(F.array().cast("array<struct<month:date,kind:int>>"))
-        cells = memberships_seg.select(segment, "plan", "user_id", F.explode(F.concat(opening, lost)).alias("c")).select(
-            "c.month", segment, "plan", "user_id", "c.kind"
-        )
-    is_open = F.col("kind") == 0
-    is_lost = F.col("kind") == 1
-    agg = cells.groupBy("month", segment, "plan").agg(
-        F.count(F.when(is_open, 1)).alias("n_open"),
-        F.count(F.when(is_open, F.col("user_id"))).alias("active_memberships"),
-        F.count(F.when(is_lost, 1)).alias("n_lost"),
-        F.count(F.when(is_lost, F.col("user_id"))).alias("lost_count"),
-    )
-    keyed = F.col(segment).isNotNull() & F.col("plan").isNotNull() & (F.col("n_lost") > 0)
-    rows = agg.filter(F.col("n_open") > 0).select(
-        "month", segment, "plan", "active_memberships", F.when(keyed, F.col("lost_count")).alias("lost_memberships")
+def churn_from_counts(counts: DataFrame, calendar: DataFrame, segment: str = "branch_id") -> DataFrame:
+    """The churn report from one table of monthly counts (see
+    ``monthly_cells.monthly_counts``): the rows of the opening count, the
+    loss of the same cell when its segment and plan are not NULL (NULL keys
+    never match), and one (month, NULL, NULL, 0) row per month without
+    opening memberships, with NULL loss and churn. One branch of work: the
+    loss needs no second pass or join."""
+    keyed = F.col(segment).isNotNull() & F.col("plan").isNotNull() & (F.col("lost_all") > 0)
+    rows = counts.filter(F.col("open_all") > 0).select(
+        "month", segment, "plan", F.col("opening").alias("active_memberships"), F.when(keyed, F.col("lost")).alias("lost_memberships")
     )
     full = calendar.select("month").join(rows, "month", "left")
     active = F.coalesce(F.col("active_memberships"), F.lit(0)).cast("bigint")

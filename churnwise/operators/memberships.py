@@ -2,9 +2,11 @@
 
 A membership is one (user_id, plan) pair over all billing rows: leaving and
 rejoining the same plan stays one membership, and changing plan ends one.
-Monthly counts expand every membership into the calendar months it covers and
-aggregate; this replaces a range join between calendar and memberships, which
-Spark could only run as a nested loop.
+The monthly counts (open at the start of a month, active during it, lost in
+it) are built from per-month differences in ``monthly_cells``, which replaces
+a range join between calendar and memberships (a nested loop in Spark).
+``expand_months`` turns a membership into the calendar months it covers for
+the models that need one row per member-month.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import AS_OF
-from churnwise.functions.dates import month_sequence, month_start, next_month
+from churnwise.functions.dates import month_sequence, month_start
 from churnwise.operators.calendar import MonthRange
 
 
@@ -74,44 +76,6 @@ def with_empty_months(cells: DataFrame, calendar: DataFrame, keys: list[str], me
     )
 
 
-def count_by_month(cells: DataFrame, calendar: DataFrame, segment: str, measure: str) -> DataFrame:
-    """count(user_id) per (month, segment, plan), plus one (month, NULL, NULL, 0)
-    row for each calendar month without any row."""
-    counted = cells.groupBy("month", segment, "plan").agg(F.count("user_id").alias(measure))
-    return with_empty_months(counted, calendar, [segment, "plan"], measure)
-
-
-def active_memberships_opening(
-    memberships_seg: DataFrame, months: MonthRange, calendar: DataFrame, segment: str = "branch_id"
-) -> DataFrame:
-    """Memberships open at the start of month m: start_date < m and (end_date is
-    NULL or end_date >= m). A membership never counts in its start month and
-    counts in its end month. Counts are of non-NULL user_id; the membership
-    grain is (user, plan), so no user repeats within a (month, segment, plan)
-    cell and a plain count is the distinct count."""
-    cells = expand_months(memberships_seg, next_month("start_date"), month_start("end_date"), months)
-    return count_by_month(cells, calendar, segment, "active_memberships")
-
-
-def active_memberships_during(
-    memberships_seg: DataFrame, months: MonthRange, calendar: DataFrame, segment: str = "branch_id"
-) -> DataFrame:
-    """Memberships active at any time in month m: month(start_date) <= m and
-    (end_date is NULL or end_date >= m). Counts in its start and end month."""
-    cells = expand_months(memberships_seg, month_start("start_date"), month_start("end_date"), months)
-    return count_by_month(cells, calendar, segment, "active_memberships")
-
-
-def lost_memberships(
-    memberships_seg: DataFrame, months: MonthRange, calendar: DataFrame, segment: str = "branch_id"
-) -> DataFrame:
-    """Memberships whose end_date (NULL when open or after the cut-off) lies in
-    month m; end months outside the calendar give nothing."""
-    ended = memberships_seg.filter(F.col("end_date").isNotNull())
-    cells = expand_months(ended, month_start("end_date"), month_start("end_date"), months)
-    return count_by_month(cells, calendar, segment, "lost_memberships")
-
-
 def churn_events(memberships: DataFrame, members: DataFrame) -> DataFrame:
     """Ended memberships of known members: (user_id, end_month), plan dropped,
     so two plans ended in one month give two identical rows."""

@@ -26,7 +26,7 @@ from churnwise.config import AS_OF
 from churnwise.functions.dates import month_start, utc_date
 from churnwise.operators.billing import latest_by_id
 from churnwise.operators.calendar import MonthRange
-from churnwise.operators.monthly_cells import CELLS, DURING, LOST, OPENING, contributions, merge_cells, point_counts, running_counts
+from churnwise.operators.monthly_cells import CELLS, contributions, merge_cells, monthly_counts, wide_from_cells
 from churnwise.operators.staging import BROADCAST_KEYS_LIMIT
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
@@ -353,7 +353,5 @@ def models_from_store(spark, paths: dict, as_of: dt.date = AS_OF) -> Models:
     )
     cell_paths = paths.get("churn_cells") or []
     cells = merge_cells(spark.read.parquet(*cell_paths) if cell_paths else spark.createDataFrame([], CELLS))
-    models.core_active_memberships_monthly = running_counts(cells, OPENING, models.months, models.calendar_months, "active_memberships")
-    models.core_active_memberships_during_month = running_counts(cells, DURING, models.months, models.calendar_months, "active_memberships")
-    models.core_lost_memberships_monthly = point_counts(cells, LOST, models.months, models.calendar_months, "lost_memberships")
+    models.__dict__["_month_counts"] = {"branch_id": monthly_counts(wide_from_cells(cells), months)}
     return models

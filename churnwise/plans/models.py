@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from churnwise.config import AS_OF, PAYBACK_AMOUNT
 from churnwise.operators import calendar as cal
-from churnwise.operators import billing, churn, cohorts, engagement, memberships
+from churnwise.operators import billing, churn, cohorts, engagement, memberships, monthly_cells
 from churnwise.sources.landing import Landing
 
 
@@ -58,11 +58,21 @@ class Models:
         return memberships.with_segment(self.core_memberships, self.members, segment)
 
     # -- churn --------------------------------------------------------------------------
+    def month_counts(self, segment: str = "branch_id") -> DataFrame:
+        """Opening, during and lost counts per (month, segment, plan) from
+        per-month differences: a few cells per membership, one aggregate,
+        one window (see ``monthly_cells``)."""
+        cache = self.__dict__.setdefault("_month_counts", {})
+        if segment not in cache:
+            wide = monthly_cells.wide_deltas(self.memberships_by(segment), segment)
+            cache[segment] = monthly_cells.monthly_counts(wide, self.months, segment)
+        return cache[segment]
+
     def opening(self, segment: str = "branch_id") -> DataFrame:
-        return memberships.active_memberships_opening(self.memberships_by(segment), self.months, self.calendar_months, segment)
+        return monthly_cells.counts_of(self.month_counts(segment), self.calendar_months, monthly_cells.OPENING, "active_memberships", segment)
 
     def lost(self, segment: str = "branch_id") -> DataFrame:
-        return memberships.lost_memberships(self.memberships_by(segment), self.months, self.calendar_months, segment)
+        return monthly_cells.counts_of(self.month_counts(segment), self.calendar_months, monthly_cells.LOST, "lost_memberships", segment)
 
     @cached_property
     def core_active_memberships_monthly(self) -> DataFrame:
@@ -74,8 +84,8 @@ class Models:
 
     @cached_property
     def core_active_memberships_during_month(self) -> DataFrame:
-        return memberships.active_memberships_during(
-            self.memberships_by("branch_id"), self.months, self.calendar_months, "branch_id"
+        return monthly_cells.counts_of(
+            self.month_counts("branch_id"), self.calendar_months, monthly_cells.DURING, "active_memberships"
         )
 
     def _is_set(self, *names: str) -> bool:
@@ -84,7 +94,7 @@ class Models:
         return all(n in self.__dict__ for n in names)
 
     def churn_by(self, segment: str) -> DataFrame:
-        return churn.churn_monthly_one_pass(self.memberships_by(segment), self.months, self.calendar_months, segment)
+        return churn.churn_from_counts(self.month_counts(segment), self.calendar_months, segment)
 
     @cached_property
     def rep_churn_monthly(self) -> DataFrame:
