@@ -64,27 +64,34 @@ def covered_visits(visits: DataFrame, memberships: DataFrame, how: str = "inner"
 
 def mau_monthly(
     workouts: DataFrame,
-    memberships: DataFrame,
-    members: DataFrame,
+    memberships_seg: DataFrame,
     during: DataFrame,
     months: MonthRange,
 ) -> DataFrame:
     """Monthly active users: distinct members with a check-in inside one of
     their memberships, per (month, branch_id, plan); a check-in covered under
-    two plans counts under both. ``active_memberships`` is the during-month
-    count for equal keys by plain equality (NULL when absent or a key is NULL).
+    two plans counts under both. ``memberships_seg`` carries the member's
+    branch (NULL for users missing from the register); a covered check-in's
+    member is the membership's member, so no second register lookup is
+    needed. ``active_memberships`` is the during-month count for equal keys
+    by plain equality (NULL when absent or a key is NULL).
     """
     visits = (
         workouts.filter(F.col("user_id").isNotNull() & months.contains_day(F.col("workout_date")))
         .select("user_id", "workout_date")
         .distinct()
     )
-    covered = covered_visits(visits, memberships)
-    branch = members.select("user_id", "branch_id")
+    v = visits.alias("v")
+    m = memberships_seg.select("user_id", "branch_id", "plan", "start_date", "end_date").alias("m")
+    cond = (
+        (F.col("v.user_id") == F.col("m.user_id"))
+        & (F.col("m.start_date") <= F.col("v.workout_date"))
+        & (F.col("m.end_date").isNull() | (F.col("v.workout_date") <= F.col("m.end_date")))
+    )
     mau = (
-        covered.join(branch, "user_id", "left")
-        .groupBy(month_start("workout_date").alias("month"), "branch_id", "plan")
-        .agg(F.countDistinct("user_id").alias("active_users"))
+        v.join(m, cond, "inner")
+        .groupBy(month_start("v.workout_date").alias("month"), F.col("m.branch_id").alias("branch_id"), F.col("m.plan").alias("plan"))
+        .agg(F.countDistinct("v.user_id").alias("active_users"))
     )
     a = mau.alias("a")
     d = during.alias("d")

@@ -55,7 +55,12 @@ class Models:
         return memberships.core_memberships(self.subscriptions, self.as_of)
 
     def memberships_by(self, segment: str) -> DataFrame:
-        return memberships.with_segment(self.core_memberships, self.members, segment)
+        """Memberships with the member's ``segment`` (one DataFrame per segment,
+        shared by every model that needs it)."""
+        cache = self.__dict__.setdefault("_memberships_by", {})
+        if segment not in cache:
+            cache[segment] = memberships.with_segment(self.core_memberships, self.members, segment)
+        return cache[segment]
 
     # -- churn --------------------------------------------------------------------------
     def month_counts(self, segment: str = "branch_id") -> DataFrame:
@@ -130,7 +135,7 @@ class Models:
     @cached_property
     def core_mau_monthly(self) -> DataFrame:
         return engagement.mau_monthly(
-            self.workouts, self.core_memberships, self.members, self.core_active_memberships_during_month, self.months
+            self.workouts, self.memberships_by("branch_id"), self.core_active_memberships_during_month, self.months
         )
 
     @cached_property
