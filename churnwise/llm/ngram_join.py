@@ -102,21 +102,31 @@ def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_hash long")
 
 
-def _pairs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each document with the least one of the same key, once per pair."""
+def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document that common keys connect with a smaller one, and the smallest it reaches."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     least = np.repeat(docs[heads], np.diff(np.r_[heads, len(keys)]))
     apart = docs != least
-    pairs = np.unique(np.stack([docs[apart], least[apart]], axis=1), axis=0)
-    return pairs[:, 0], pairs[:, 1]
+    names, ends = np.unique(np.r_[docs[apart], least[apart]], return_inverse=True)
+    a, b = np.unique(ends.reshape(2, -1), axis=1)
+    root, before = np.arange(len(names)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        lower = np.minimum(before[a], before[b])
+        for side in (a, b):
+            np.minimum.at(root, side, lower)
+            np.minimum.at(root, before[side], lower)
+        root = root[root]
+    moved = root != np.arange(len(names))
+    return names[moved], names[root[moved]]
 
 
 def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs a, b that connect all documents with a signature in common.
 
-    Each partition first matches its own documents and passes on one document per signature, so a
+    Each partition first connects its own documents and then speaks for each connected group as one, so a
     signature that very many documents share reaches its partition once per input partition.
     """
 
@@ -130,11 +140,13 @@ def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if not keys:
             return
         key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.lexsort((owner, key))
-        key, owner = key[order], owner[order]
-        first = np.r_[True, key[1:] != key[:-1]]
-        a, b = _pairs(key, owner)
-        # A key of its own brings the two documents of a local pair together again.
+        a, b = _stars(key, owner)
+        if len(a):
+            at = np.minimum(np.searchsorted(a, owner), len(a) - 1)
+            owner = np.where(a[at] == owner, b[at], owner)
+        order = np.argsort(key)
+        first = order[np.r_[True, np.diff(key[order]) != 0]]
+        # A key of its own brings a document and its group's least together again.
         own = mix(a.view(np.uint64) * _STEP + mix(b.view(np.uint64)))
         key, owner = np.r_[key[first], own, own], np.r_[owner[first], a, b]
         for at in range(0, len(key), 200_000):
@@ -143,7 +155,7 @@ def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
         if parts:
-            a, b = _pairs(*map(np.concatenate, zip(*parts, strict=True)))
+            a, b = _stars(*map(np.concatenate, zip(*parts, strict=True)))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return docs.select("doc_id", "text").mapInArrow(local, "key long, doc long").repartition("key").mapInArrow(meet, "a long, b long")
