@@ -249,8 +249,20 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, tr
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training_rows)
     # The sample is bounded by training_rows.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    taught = texts.select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return learn(taught.column("text").to_pylist(), taught.column("toxic").to_numpy() > 0)
+
+    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "toxic")), strict=True)]
+        rows.sort()
+        model = learn([text for _, text, _ in rows], np.array([toxic > 0 for _, _, toxic in rows], bool))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model.weights.tobytes()]), pa.array([model.bias]), pa.array([model.final.tolist()])], ["weights", "bias", "final"]
+        )
+
+    # One task fits the model, away from the driver; an empty sample leaves nothing to learn from.
+    fitted = texts.select("doc_id", "text", "toxic").repartition(1).mapInArrow(teach, "weights binary, bias double, final array<double>").first()
+    if fitted is None:
+        return learn([], np.zeros(0, bool))
+    return ToxicWords(np.frombuffer(fitted.weights, np.float32), fitted.bias, np.array(fitted.final))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], key: str, shared) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
