@@ -27,7 +27,7 @@ TOTAL_SHARE = 1.5
 #: A document is used at most this many times.
 MAX_REPEATS = 2.0
 #: Documents that one group moves through the cube.
-GROUP_ROWS = 4096
+GROUP_ROWS = 1024
 
 _EPSILON = 1e-9
 

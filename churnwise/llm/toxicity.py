@@ -30,7 +30,7 @@ LANDMARKS = 384
 TRAINING_WORDS = 12_000
 THRESHOLD = 0.3
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 #: Distances between the characters of a subsequence; each skipped character
 #: costs a factor of DECAY.
@@ -114,8 +114,8 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     table = np.zeros((BUCKETS, len(landmarks)), np.float32)
     np.add.at(table, (bucket, owner), weight)
     result = np.zeros((len(words), len(landmarks)), np.float32)
-    for a in range(0, len(words), 500):
-        bucket, weight, owner = Subsequences(words[a : a + 500]).listed()
+    for a in range(0, len(words), 100):
+        bucket, weight, owner = Subsequences(words[a : a + 100]).listed()
         order = np.argsort(owner, kind="stable")
         heads = np.flatnonzero(np.diff(owner[order], prepend=-1))
         result[a + owner[order][heads]] = np.add.reduceat(table[bucket[order]] * weight[order, None].astype(np.float32), heads)
@@ -173,7 +173,9 @@ def learn(texts: list[str], toxic: np.ndarray) -> ToxicWords:
     third = np.empty(len(texts), int)
     for kind in (toxic, ~toxic):
         third[kind] = np.arange(kind.sum()) % FOLDS
-    words = [text_words(text) for text in texts]
+    # Equal words of different texts share one string.
+    pool: dict[str, str] = {}
+    words = [{pool.setdefault(word, word) for word in text_words(text)} for text in texts]
     counts = {kind: [Counter() for _ in range(FOLDS)] for kind in (True, False)}
     for own, is_toxic, fold in zip(words, toxic.tolist(), third, strict=True):
         counts[is_toxic][fold].update(own)
