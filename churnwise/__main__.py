@@ -28,6 +28,8 @@ JOBS = {
     "refresh": queries.incremental_refresh,
 }
 
+SHOWN_ROWS = 200
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="churnwise", description=__doc__.splitlines()[0])
@@ -48,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown query {args.name!r}")
         fn(spark, args.landing).write.mode("errorifexists").parquet(args.out)
         return 0
-    for row in JOBS[args.command](spark, args.landing).collect():
+    # Some jobs return a whole table; the shell gets a look at it.
+    for row in JOBS[args.command](spark, args.landing).limit(SHOWN_ROWS).collect():
         print("\t".join("" if v is None else str(v) for v in row))
     return 0
 

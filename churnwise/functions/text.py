@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day: hour 0-23 in one or two digits, two-digit minute, optional
-# two-digit second with an optional fraction of digits.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9])(\.[0-9]+)?)?$"
+# two-digit second with an optional fraction of digits. Unlike $, \z admits no final line break.
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9])(\.[0-9]+)?)?\z"
 
 
 def _col(c) -> Column:

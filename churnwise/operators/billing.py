@@ -72,13 +72,15 @@ def reactivations(subscriptions: DataFrame) -> DataFrame:
     a member's first, with its first start, its number (2 for the first
     return) and the days between the previous run's latest end and this start
     (at least 1)."""
-    runs = _runs(subscriptions.filter(F.col("user_id").isNotNull()), ["user_id"])
-    returns = runs.filter((F.col("new_run") == 1) & (F.col("run_no") > 1))
-    return returns.select(
+    starts = _runs(subscriptions.filter(F.col("user_id").isNotNull()), ["user_id"])
+    runs = starts.groupBy("user_id", "run_no").agg(F.min("start_date").alias("run_start"), F.max("reach").alias("run_end"))
+    # The previous run's own end: an earlier run may reach further when a row ends before it starts.
+    previous = F.lag("run_end").over(Window.partitionBy("user_id").orderBy("run_no"))
+    return runs.withColumn("previous_end", previous).filter("run_no > 1").select(
         F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("start_date").alias("run_start"),
+        "run_start",
         F.col("run_no").alias("run_number"),
-        (F.datediff("start_date", "prev_reach") - 1).cast("int").alias("gap_days"),
+        (F.datediff("run_start", "previous_end") - 1).cast("int").alias("gap_days"),
     )
 
 
@@ -148,16 +150,17 @@ def late_rows_report(subscriptions: DataFrame, workouts: DataFrame) -> DataFrame
     return late(subscriptions, "subscriptions", "start_date").unionByName(late(workouts, "workouts", "workout_date"))
 
 
-def latest_by_id(df: DataFrame, id_column: str, order_column: str, earliest: bool = False) -> DataFrame:
-    """One row per id: the row with the greatest (or smallest) ``order_column``.
+def latest_by_id(df: DataFrame, id_column: str | tuple[str, ...], order_column: str, earliest: bool = False) -> DataFrame:
+    """One row per id (of one column or several): the row with the greatest (or smallest) ``order_column``.
     ``max``/``min`` over a struct led by that column is a partial aggregate, so
     repeated ids collapse on the map side; rows tying on (id, order column)
     are identical copies in the landing feeds, so any tie-break is fine."""
-    rest = [c for c in df.columns if c not in (id_column, order_column)]
+    ids = (id_column,) if isinstance(id_column, str) else id_column
+    rest = [c for c in df.columns if c not in (*ids, order_column)]
     packed = F.struct(F.col(order_column), *[F.col(c) for c in rest])
     pick = F.min(packed) if earliest else F.max(packed)
-    return df.groupBy(id_column).agg(pick.alias("_r")).select(
-        id_column, *[F.col(f"_r.{c}").alias(c) for c in df.columns if c != id_column]
+    return df.groupBy(*ids).agg(pick.alias("_r")).select(
+        *ids, *[F.col(f"_r.{c}").alias(c) for c in df.columns if c not in ids]
     ).select(*df.columns)
 
 

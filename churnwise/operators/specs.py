@@ -52,73 +52,3 @@ def statement(name: str) -> str:
     ctes = [f"{n} AS (\n{_source(n)[1]}\n)" for n in order[:-1]]
     body = _source(name)[1]
     return (f"WITH {', '.join(ctes)}\n{body}") if ctes else body
-
-
-# Landing tables and the staged statements that replace them when the models
-# are built from staged rows.
-STAGED_INPUTS = {"members": "stg_users", "subscriptions": "stg_subscriptions", "workouts": "stg_workouts"}
-STAGED_PREFIX = "staged_"
-
-
-def _dependencies(name: str) -> list[str]:
-    order: list[str] = []
-
-    def visit(n: str) -> None:
-        if n in order:
-            return
-        for dep in _source(n)[0]:
-            visit(dep)
-        order.append(n)
-
-    visit(name)
-    return order
-
-
-def staged_statement(names: list[str], body: str) -> str:
-    """A statement whose ``body`` reads the models ``names`` built over the
-    staged rows: the staging statements come first, then every model
-    statement again under the ``staged_`` prefix with the landing tables
-    replaced by the staged ones."""
-    import re
-
-    staging = []
-    for n in STAGED_INPUTS.values():
-        for dep in _dependencies(n):
-            if dep not in staging:
-                staging.append(dep)
-    models: list[str] = []
-    for n in names:
-        for dep in _dependencies(n):
-            if dep not in models and dep not in staging:
-                models.append(dep)
-    ctes = [f"{n} AS (\n{_source(n)[1]}\n)" for n in staging]
-    for n in models:
-        text = _source(n)[1]
-        for dep in sorted(models, key=len, reverse=True):
-            text = re.sub(rf"\b{dep}\b", STAGED_PREFIX + dep, text)
-        for table, staged in STAGED_INPUTS.items():
-            text = re.sub(rf"\b{table}\b", staged, text)
-        ctes.append(f"{STAGED_PREFIX}{n} AS (\n{text}\n)")
-    return f"WITH {', '.join(ctes)}\n{body}"
-
-
-def rebuild_counts_statement() -> str:
-    """Row counts of the full rebuild: staged tables, quarantined rows, and
-    every core model and report built from the staged rows."""
-    core = [
-        "calendar_months", "core_memberships", "core_active_memberships_monthly", "core_lost_memberships_monthly",
-        "core_active_memberships_during_month", "core_mau_monthly", "core_cohorts", "core_activity_by_month",
-        "core_cohort_workouts_users", "core_active_cohorts_monthly",
-    ]
-    reports = [
-        "rep_churn_monthly", "rep_average_workouts_active_user", "rep_cohort_retention", "rep_cohort_ltv_user",
-        "rep_cohort_churned_users", "rep_cohort_engagement",
-    ]
-    parts = [f"SELECT '{n}' AS model_name, CAST(count(*) AS BIGINT) AS row_count FROM {n}" for n in STAGED_INPUTS.values()]
-    parts.append(
-        "SELECT 'quarantine', CAST((SELECT count(*) FROM members) + (SELECT count(*) FROM subscriptions)"
-        " + (SELECT count(*) FROM workouts) - (SELECT count(*) FROM stg_users)"
-        " - (SELECT count(*) FROM stg_subscriptions) - (SELECT count(*) FROM stg_workouts) AS BIGINT)"
-    )
-    parts += [f"SELECT '{n}', CAST(count(*) AS BIGINT) FROM {STAGED_PREFIX}{n}" for n in core + reports]
-    return staged_statement(core + reports, "\nUNION ALL ".join(parts))

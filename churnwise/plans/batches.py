@@ -2,8 +2,9 @@
 
 A landing row belongs to the batch of its landing day (``loaded_at`` as a
 UTC date; members by ``updated_at``). Jobs apply batches in landing order and
-record, in the store's manifest, the last landing day applied; a job started
-again resumes with the first day after it. Several consecutive daily batches
+record, in the store's manifest, the landing time of the last row applied; a job
+started again resumes with the rows that landed after it, also when they landed
+on the same day. Several consecutive daily batches
 may be applied in one commit (``days_per_commit``): every merge below keeps,
 per key, an aggregate that is associative and commutative over rows (latest
 row, min, max, sums of disjoint batches), so applying days together gives
@@ -18,6 +19,7 @@ not the table; readers apply the same merge over base and deltas. After
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +40,25 @@ DAY = dt.timedelta(days=1)
 STATE_LAYOUT = "states-v2"
 
 
-def _instant(day: dt.date) -> F.Column:
-    """Midnight UTC of ``day`` as a timestamp literal (independent of the
-    session time zone), for range filters that reach the Parquet scan."""
-    micros = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
+def _instant(at: dt.datetime | dt.date) -> F.Column:
+    """A UTC time, or midnight UTC of a day, as a timestamp literal (independent of
+    the session time zone), for range filters that reach the Parquet scan."""
+    if not isinstance(at, dt.datetime):
+        at = dt.datetime(at.year, at.month, at.day, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
 
 
-def landing_days(df: DataFrame, column: str, after: dt.date | None) -> tuple[dt.date | None, dt.date | None]:
-    """First and last landing day of rows landed after ``after``."""
-    rows = df if after is None else df.filter(F.col(column) >= _instant(after + DAY))
-    r = rows.agg(F.min(utc_date(column)).alias("lo"), F.max(utc_date(column)).alias("hi")).first()
-    return r["lo"], r["hi"]
+def landed_after(df: DataFrame, column: str, mark: dt.datetime | None) -> DataFrame:
+    """Rows that landed after ``mark``."""
+    return df if mark is None else df.filter(F.col(column) > _instant(mark))
+
+
+def landing_span(df: DataFrame, column: str) -> tuple[dt.datetime, dt.datetime] | None:
+    """First and last landing time (UTC), None without rows."""
+    micros = df.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    if micros[0] is None:
+        return None
+    return tuple(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=m) for m in micros)
 
 
 def in_days(df: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -65,9 +74,14 @@ def windows(first: dt.date, last: dt.date, days_per_commit: int):
         start = end + DAY
 
 
-def _applied(store: TableStore, key: str) -> dt.date | None:
+def _applied(store: TableStore, key: str) -> dt.datetime | None:
     v = store.manifest().get("meta", {}).get(key)
-    return dt.date.fromisoformat(v) if v else None
+    return dt.datetime.fromisoformat(v) if v else None
+
+
+def _run(*parts) -> str:
+    """A run id that is the same only for the same rows in the same steps."""
+    return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:24]
 
 
 # -- merge-on-read states ----------------------------------------------------------------
@@ -107,12 +121,24 @@ def upsert_billing_batches(
     id. Returns the current table."""
     key = f"{table}_applied_through"
     applied = _applied(store, key)
-    first, last = landing_days(subscriptions, "loaded_at", applied)
-    if first is not None:
-        for lo, hi in windows(first, last, days_per_commit):
-            delta = _latest_billing(in_days(subscriptions, "loaded_at", lo, hi))
-            paths = append_delta(store, table, delta, f"through-{hi.isoformat()}", _latest_billing, compact_every)
-            store.publish({table: paths}, {key: hi.isoformat()})
+    new = landed_after(subscriptions, "loaded_at", applied)
+    day = utc_date("loaded_at")
+    # One row per landing day.
+    days = new.groupBy(day.alias("day")).agg(F.max(F.unix_micros("loaded_at")).alias("last")).orderBy("day").collect()
+    if days:
+        run = _run(applied, days[-1]["last"], days_per_commit)
+        # All days' deltas are written by one job, each to a folder of its own.
+        by_day = latest_by_id(new.withColumn("landing_day", day), ("landing_day", "subscription_id"), "loaded_at")
+        deltas = store.write(f"{table}/deltas", by_day.repartition("landing_day"), run, ("landing_day",))
+        paths = store.paths(table)
+        for first in range(0, len(days), days_per_commit):
+            commit = days[first : first + days_per_commit]
+            paths = paths + [f"{deltas}/landing_day={d['day'].isoformat()}" for d in commit]
+            if len(paths) > compact_every:
+                merged = _latest_billing(subscriptions.sparkSession.read.parquet(*paths))
+                paths = [store.write(table, merged, f"{run}-{commit[-1]['day'].isoformat()}")]
+            mark = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=commit[-1]["last"])
+            store.publish({table: paths}, {key: mark.isoformat()})
     if not store.exists(table):
         return subscriptions.limit(0)
     return _latest_billing(store.read(table))
@@ -268,18 +294,15 @@ def incremental_refresh(
     model equals a full rebuild over the rows landed so far. Returns the
     model graph over the final states."""
     spark = members.sparkSession
-    key = "refresh_applied_through"
-    applied = _applied(store, key)
-    days = [
-        landing_days(members, "updated_at", applied),
-        landing_days(subscriptions, "loaded_at", applied),
-        landing_days(workouts, "loaded_at", applied),
-    ]
-    firsts = [d[0] for d in days if d[0] is not None]
-    lasts = [d[1] for d in days if d[1] is not None]
-    if firsts:
-        for lo, hi in windows(min(firsts), max(lasts), days_per_commit):
-            run = f"through-{hi.isoformat()}"
+    feeds = {"members": (members, "updated_at"), "subscriptions": (subscriptions, "loaded_at"), "workouts": (workouts, "loaded_at")}
+    marks = {name: _applied(store, f"refresh_applied_{name}") for name in feeds}
+    new = {name: landed_after(df, column, marks[name]) for name, (df, column) in feeds.items()}
+    members, subscriptions, workouts = new["members"], new["subscriptions"], new["workouts"]
+    spans = {name: span for name, (_, column) in feeds.items() if (span := landing_span(new[name], column))}
+    if spans:
+        first, last = min(s[0] for s in spans.values()).date(), max(s[1] for s in spans.values()).date()
+        for lo, hi in windows(first, last, days_per_commit):
+            run = _run(lo, hi, sorted(marks.items()), sorted((n, min(s[1].date(), hi), s[1] if s[1].date() <= hi else "") for n, s in spans.items()))
             new_subs = in_days(subscriptions, "loaded_at", lo, hi)
             new_members = in_days(members, "updated_at", lo, hi)
             before = {n: store.paths(n) for n in STATE_MERGES}
@@ -301,7 +324,9 @@ def incremental_refresh(
                 path = store.write(name, getattr(models, name), run)
                 versions[name] = path
                 setattr(models, name, spark.read.parquet(path))
-            store.publish(versions, {key: hi.isoformat()})
+            day_end = dt.datetime(hi.year, hi.month, hi.day, 23, 59, 59, 999_999, dt.timezone.utc)
+            reached = {name: min(span[1], day_end) for name, span in spans.items() if span[0] <= day_end}
+            store.publish(versions, {f"refresh_applied_{name}": mark.isoformat() for name, mark in reached.items()})
     if not store.exists("membership_parts"):
         return Models(members.limit(0), subscriptions.limit(0), workouts.limit(0), as_of)
     return models_from_store(spark, {n: store.paths(n) for n in (*STATE_MERGES, "churn_cells")}, as_of)

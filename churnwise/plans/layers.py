@@ -46,7 +46,7 @@ MODELS_LAYOUT = "models-v2"
 
 
 def run_id_for(models: Models, store: TableStore, layer: str) -> str:
-    return store.fingerprint(
+    return store.run_for(
         [models.members, models.subscriptions, models.workouts], layer, models.as_of.isoformat(), MODELS_LAYOUT
     )
 
@@ -58,22 +58,26 @@ def build_core_models(models: Models, store: TableStore, run_id: str | None = No
     versions: dict[str, str] = {}
     for name in CORE_MODELS:
         _snapshot(models, store, name, run_id, versions)
-    store.publish(versions, {"core_run": run_id})
+    store.publish(versions, {"core_run": run_id, **store.finished(run_id)})
     return versions
 
 
-def build_reporting_models(models: Models, store: TableStore, run_id: str | None = None) -> dict[str, DataFrame]:
+def build_reporting_models(
+    models: Models, store: TableStore, run_id: str | None = None, core_stored: bool = False
+) -> dict[str, DataFrame]:
     """Build the six reports over stored core models: the retention rows and
     cohort revenue are stored as snapshots, the other four are registered as
     temporary views re-evaluated on each read and presented sorted by their
-    key columns, NULLs last. Returns the report DataFrames by name."""
-    build_core_models(models, store, run_id)
+    key columns, NULLs last. core_stored: ``models`` already reads stored core
+    models. Returns the report DataFrames by name."""
     run_id = run_id or run_id_for(models, store, "reports")
+    if not core_stored:
+        build_core_models(models, store)
     versions: dict[str, str] = {}
     reports: dict[str, DataFrame] = {}
     for name in STORED_REPORTS:
         reports[name] = _snapshot(models, store, name, run_id, versions)
-    store.publish(versions, {"report_run": run_id})
+    store.publish(versions, {"report_run": run_id, **store.finished(run_id)})
     for name in VIEW_REPORTS:
         reports[name] = getattr(models, name)
         present(reports[name], name).createOrReplaceTempView(name)
@@ -102,7 +106,7 @@ def rebuild_all_layers(landing: Landing, store: TableStore, as_of: dt.date = AS_
     """Stage with quarantine, then build every core model and report from the
     staged rows. Output: one row per stored table or view with its row count."""
     spark = landing.members.sparkSession
-    run_id = store.fingerprint(
+    run_id = store.run_for(
         [landing.members, landing.subscriptions, landing.workouts], "rebuild", as_of.isoformat(), MODELS_LAYOUT
     )
     staged = loading.load_staging_quarantine(landing, store, run_id)
@@ -111,6 +115,7 @@ def rebuild_all_layers(landing: Landing, store: TableStore, as_of: dt.date = AS_
     models = Models(read["stg_users"], read["stg_subscriptions"], read["stg_workouts"], as_of)
     core = build_core_models(models, store, run_id + "-core")
     counts.update({n: spark.read.parquet(p).count() for n, p in core.items()})
-    reports = build_reporting_models(models, store, run_id + "-reports")
+    reports = build_reporting_models(models, store, run_id + "-reports", core_stored=True)
+    store.publish({}, store.finished(run_id))
     counts.update({n: df.count() for n, df in reports.items()})
     return _counts(spark, counts)

@@ -17,6 +17,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnwise.config import AS_OF, PAYBACK_AMOUNT
 from churnwise.operators import calendar as cal
@@ -215,7 +216,8 @@ class Models:
 
     @cached_property
     def cohort_retention_matrix(self) -> DataFrame:
-        return cohorts.cohort_retention_matrix(self.cohort_retention_rate, max(self.months.n_months - 1, 0))
+        last = self.cohort_retention_rate.agg(F.max("cohort_period")).first()[0]
+        return cohorts.cohort_retention_matrix(self.cohort_retention_rate, last or 0)
 
     # -- billing history and summaries -------------------------------------------------
     @cached_property

@@ -7,6 +7,8 @@ returns the model's lazy DataFrame over the whole tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import checks, staging
@@ -340,43 +342,21 @@ def rebuild_all_layers(spark: SparkSession, folder: str) -> DataFrame:
 # -- landing batches -------------------------------------------------------------------
 
 
-def _input_store(spark: SparkSession, folder: str, job: str) -> TableStore:
-    """A store of its own for each distinct input, so reruns on the same
-    files resume and other inputs never mix in."""
-    landing = read_landing(spark, folder)
-    probe = TableStore.for_session(spark, job)
-    fp = probe.fingerprint([landing.members, landing.subscriptions, landing.workouts], job, batches.STATE_LAYOUT)
-    return TableStore.for_session(spark, f"{job}/{fp}")
+def _landing_store(spark: SparkSession, folder: str, job: str) -> TableStore:
+    """The store that belongs to a landing folder: new files in it are new batches."""
+    name = hashlib.sha256(f"{folder.rstrip('/')}|{batches.STATE_LAYOUT}".encode()).hexdigest()[:20]
+    return TableStore.for_session(spark, f"{job}/{name}")
 
 
 def upsert_billing_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge billing rows into the billing table in landing batches of about
-    three months of landing days per commit; returns the final table."""
-    store = _input_store(spark, folder, "billing")
-    return batches.upsert_billing_batches(read_landing(spark, folder).subscriptions, store, days_per_commit=92)
+    """Merge billing rows into the billing table, one landing day after the
+    other, from the first row not applied yet; returns the current table."""
+    return batches.upsert_billing_batches(read_landing(spark, folder).subscriptions, _landing_store(spark, folder, "billing"))
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the churn chain from landing batches (half a year of landing
-    days per commit); returns monthly churn after the last batch."""
-    store = _input_store(spark, folder, "refresh")
+    """Bring all stored models up to date after each landing day not applied
+    yet; returns monthly churn after the last one."""
     landing = read_landing(spark, folder)
-    refreshed = batches.incremental_refresh(
-        landing.members,
-        landing.subscriptions,
-        landing.workouts,
-        store,
-        days_per_commit=183,
-        refresh=CHURN_CHAIN,
-    )
-    return refreshed.rep_churn_monthly
-
-
-# Models kept current by the registered incremental run: the churn report and
-# the monthly counts it is built from, all derived from the difference cells.
-CHURN_CHAIN = (
-    "calendar_months",
-    "core_active_memberships_monthly",
-    "core_lost_memberships_monthly",
-    "rep_churn_monthly",
-)
+    store = _landing_store(spark, folder, "refresh")
+    return batches.incremental_refresh(landing.members, landing.subscriptions, landing.workouts, store).rep_churn_monthly

@@ -13,6 +13,7 @@ this code deletes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 
@@ -110,7 +111,7 @@ class TableStore:
                 return path
         return None
 
-    def write(self, table: str, df: DataFrame, run_id: str) -> str:
+    def write(self, table: str, df: DataFrame, run_id: str, partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as an unpublished version of ``table`` for ``run_id``.
         A run restarted after a stop reuses a write that completed and never
         touches a partial one: each attempt has its own directory."""
@@ -118,23 +119,41 @@ class TableStore:
         if done:
             return done
         path = f"{self._run_dir(table, run_id)}/attempt={uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return self._fs.makeQualified(self._Path(path)).toString()
 
-    def fingerprint(self, frames: list[DataFrame], *extra: str) -> str:
-        """Run id derived from the input files (path, size, modification time)
-        and ``extra`` settings, so a rerun on unchanged input resumes the same
-        run. Files are listed from the scans' file index, no data is read."""
-        import hashlib
+    def run_for(self, frames: list[DataFrame], *extra: str) -> str:
+        """Id of the run that builds tables from ``frames`` and ``extra`` settings.
 
-        h = hashlib.sha256()
+        A run that stopped before it was published is continued when its input
+        files (path, size, modification time) are unchanged; once published, the
+        next call starts a new run. Inputs without files are never recognised
+        again, so each call gets a run of its own. Each folder of input files is
+        listed once; no data is read."""
+        digest = hashlib.sha256()
+        folders: dict[str, dict[str, str]] = {}
         for df in frames:
-            for f in sorted(df.inputFiles()):
-                st = self._Path(f).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(self._Path(f))
-                h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
-        for e in extra:
-            h.update(e.encode())
-        return "fp-" + h.hexdigest()[:20]
+            files = sorted(df.inputFiles())
+            if not files:
+                return new_run_id()
+            for name in files:
+                path = self._Path(name)
+                folder = path.getParent().toString()
+                if folder not in folders:
+                    fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+                    folders[folder] = {
+                        st.getPath().getName(): f"{st.getLen()}|{st.getModificationTime()}" for st in fs.listStatus(path.getParent())
+                    }
+                digest.update(f"{name}|{folders[folder].get(path.getName())}\n".encode())
+        for setting in extra:
+            digest.update(setting.encode())
+        run = "fp-" + digest.hexdigest()[:20]
+        return f"{run}-{self.manifest().get('meta', {}).get('published ' + run, 0)}"
+
+    def finished(self, run_id: str) -> dict[str, int]:
+        """What to publish along with a run's tables so that it is not continued."""
+        run, _, number = run_id.rpartition("-")
+        return {f"published {run}": int(number) + 1} if run.startswith("fp-") and number.isdigit() else {}
 
     def publish(self, versions: dict[str, str | list[str]], meta: dict | None = None) -> None:
         """Make the given versions current, all at once. A version is one

@@ -18,6 +18,8 @@ arrival is in the current batch.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,14 +118,20 @@ def current_monthly_payments(log: BatchLog) -> DataFrame:
 def _static_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write the static side of a stream once and read it back; a restarted
     job finds the snapshot and reuses it, so replayed batches join the same
-    rows."""
+    rows. An attempt that stopped half-way is left alone: each has its own
+    folder, and the first complete one counts."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def complete() -> list[str]:
+        attempts = [st.getPath().toString() for st in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a + "/_SUCCESS")))
+
+    if not complete():
+        df.write.mode("errorifexists").parquet(f"{path}/attempt={uuid4().hex[:12]}")
+    return spark.read.parquet(complete()[0])
 
 
 def stream_monthly_workout_totals(

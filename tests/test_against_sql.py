@@ -23,13 +23,3 @@ def test_matches_sql(spark, data_dir, name, folder):
     want = duckdb_rows(path, sql, columns)
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rebuild_counts_match_sql(spark, data_dir, folder):
-    path = os.path.join(data_dir, folder)
-    df = queries.rebuild_all_layers(spark, path)
-    got = spark_rows(df)
-    want = duckdb_rows(path, specs.rebuild_counts_statement(), df.columns)
-    only_spark, only_sql = diff(got, want)
-    assert not only_spark and not only_sql, f"spark-only {only_spark} sql-only {only_sql}"

@@ -5,6 +5,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnwise.plans import batches
@@ -59,8 +60,8 @@ def test_upsert_resumes_and_replays_change_nothing(spark):
     store = _store(spark)
     first = [r for r in BILLING if r[6] < T("2024-01-04 00:00:00")]
     batches.upsert_billing_batches(spark.createDataFrame(first, SUBSCRIPTIONS), store)
-    assert store.manifest()["meta"]["billing_applied_through"] == "2024-01-03"
-    # The full feed arrives; only days after the applied one are merged.
+    assert store.manifest()["meta"]["billing_applied_through"] == "2024-01-03T00:00:00+00:00"
+    # The full feed arrives; only rows that landed after the applied ones are merged.
     subs = spark.createDataFrame(BILLING, SUBSCRIPTIONS)
     got = batches.upsert_billing_batches(subs, store, days_per_commit=2)
     assert spark_rows(got) == _expected_billing(spark, BILLING)
@@ -112,3 +113,27 @@ def test_upsert_compacts_deltas_without_changing_rows(spark):
     # Four daily commits with compaction after every second delta: a base
     # plus at most two deltas remain.
     assert 1 <= len(store.paths("billing")) <= 3
+
+
+def test_upsert_takes_rows_that_land_later_on_an_applied_day(spark):
+    store = _store(spark)
+    morning = [r for r in BILLING if r[6] < T("2024-01-04 10:30:00")]
+    evening = [r for r in BILLING if r[6] < T("2024-01-05 00:00:00")]
+    for seen in (morning, evening, BILLING):
+        got = batches.upsert_billing_batches(spark.createDataFrame(seen, SUBSCRIPTIONS), store)
+        assert spark_rows(got) == _expected_billing(spark, seen)
+
+
+def test_refresh_after_a_stop_before_publishing_with_other_commit_lengths(spark, monkeypatch):
+    members, subs, work = _late_landing(spark)
+    store = _store(spark)
+    publish = TableStore.publish
+    monkeypatch.setattr(TableStore, "publish", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+    early = [df.filter(F.col(c) < F.lit(T("2025-01-10 12:00:00"))) for df, c in ((members, "updated_at"), (subs, "loaded_at"), (work, "loaded_at"))]
+    with pytest.raises(RuntimeError, match="stopped"):
+        batches.incremental_refresh(*early, store, days_per_commit=400, refresh=())
+    monkeypatch.setattr(TableStore, "publish", publish)
+    models = batches.incremental_refresh(members, subs, work, store, days_per_commit=200, refresh=())
+    full = Models(members, subs, work)
+    for name in ("rep_churn_monthly", "core_activity_by_month", "core_memberships"):
+        assert spark_rows(getattr(models, name)) == spark_rows(getattr(full, name))

@@ -32,7 +32,7 @@ def test_core_models_are_stored_snapshots(spark, tmp_path):
     assert spark_rows(store.read("core_memberships")) == before
 
 
-def test_rerun_gives_same_rows_and_reuses_tables(spark):
+def test_rerun_gives_same_rows(spark):
     store = _store(spark)
     first = layers.build_core_models(Models.from_landing(golden.landing(spark)), store)
     again = layers.build_core_models(Models.from_landing(golden.landing(spark)), store, run_id=None)
@@ -102,3 +102,22 @@ def test_stopped_build_publishes_nothing_and_resumes(spark, monkeypatch):
         assert versions[table] == path
     for name in CORE_MODELS:
         assert golden.as_text_rows(store.read(name)) == golden.expected(name)
+
+
+def test_other_input_in_the_same_store_gives_its_own_tables(spark):
+    store = _store(spark)
+    landing = golden.landing(spark)
+    layers.build_core_models(Models.from_landing(landing), store)
+    one = Models(landing.members, landing.subscriptions.limit(1), landing.workouts)
+    layers.build_core_models(one, store)
+    assert store.read("core_memberships").count() == 1
+
+
+def test_a_finished_run_is_not_continued(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(3).write.parquet(path)
+    store = _store(spark)
+    first = store.run_for([spark.read.parquet(path)], "job")
+    assert store.run_for([spark.read.parquet(path)], "job") == first
+    store.publish({}, store.finished(first))
+    assert store.run_for([spark.read.parquet(path)], "job") != first
