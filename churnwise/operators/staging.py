@@ -141,14 +141,15 @@ def stg_subscriptions(flagged: DataFrame) -> DataFrame:
 
 
 def stg_workouts(flagged: DataFrame) -> DataFrame:
-    """Check-ins breaking no rule with new dense ids and canonical HH:mm:ss
-    times; duplicates stay."""
+    """Check-ins breaking no rule with new unique ids and canonical HH:mm:ss
+    times; duplicates stay. The ids are given as the rows are read, without the
+    sort that dense ids need."""
     limit = TEXT_LIMITS["workouts"]["workout_type"]
     ok = flagged.filter(F.size(RULES) == 0).select(
-        "workout_id",
+        (F.monotonically_increasing_id() + 1).alias("workout_id"),
         F.col("user_id").cast("bigint").alias("user_id"),
         "workout_date",
         canonical_time("workout_time").alias("workout_time"),
         fit_to_limit("workout_type", limit).alias("workout_type"),
     )
-    return surrogate_keys(ok, "workout_id")
+    return ok

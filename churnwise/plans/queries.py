@@ -287,17 +287,17 @@ def check_plan_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_users(spark: SparkSession, folder: str) -> DataFrame:
     """Typed member rows passing every member rule."""
-    return loading.staged(read_landing(spark, folder))["stg_users"]
+    return staging.stg_users(staging.flag_members(read_landing(spark, folder).members))
 
 
 def stg_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Billing rows passing every billing rule, with new dense ids."""
-    return loading.staged(read_landing(spark, folder))["stg_subscriptions"]
+    return staging.stg_subscriptions(staging.flag_subscriptions(read_landing(spark, folder).subscriptions, stg_users(spark, folder)))
 
 
 def stg_workouts(spark: SparkSession, folder: str) -> DataFrame:
     """Check-ins passing every check-in rule, with new dense ids and canonical times."""
-    return loading.staged(read_landing(spark, folder))["stg_workouts"]
+    return staging.stg_workouts(staging.flag_workouts(read_landing(spark, folder).workouts, stg_users(spark, folder)))
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
