@@ -63,41 +63,80 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def random_chance(token: Column) -> Column:
-    """p-value of a token being drawn at random from the alphabet of its encoding: the least of the
-    three tests' p-values, corrected for taking the least. Linear in the token's length."""
-    letters = F.coalesce(*[F.when(token.rlike(pattern), F.lit(alphabet)) for alphabet, pattern in ENCODINGS])
-    halves = F.coalesce(
-        *[F.when(token.rlike(p), F.lit("0" * (len(a) // 2) + "1" * (len(a) - len(a) // 2))) for a, p in ENCODINGS]
+def _add_place(done: Column, place: Column) -> Column:
+    return F.struct(
+        (done["all"] + place).alias("all"),
+        (done["squares"] + place * place).alias("squares"),
+        (done["products"] + done["last"] * place).alias("products"),
+        place.alias("last"),
     )
-    n = F.char_length(token).cast("double")
-    size = F.char_length(letters).cast("double")
+
+
+def with_random_chance(tokens: DataFrame, token: Column) -> DataFrame:
+    """Add chance: the p-value of a token being drawn at random from the alphabet of its encoding, the
+    least of the three tests' p-values, corrected for taking the least. Null for a null token.
+    Linear in the token's length. Each step reads the columns of the one before, so that nothing is worked out twice.
+    """
+    t, n, size = F.col("_token"), F.col("_n"), F.col("_size")
+    zero = F.lit(0.0)
 
     def occurrences(text: Column, part: Column, width: int = 1) -> Column:
         return (F.char_length(text) - F.char_length(F.replace(text, part, F.lit("")))) / width
 
-    squares = F.aggregate(F.split(letters, ""), F.lit(0.0), lambda total, c: total + F.pow(occurrences(token, c), F.lit(2.0)))
-    chi = (squares * size / n - n) / (size - 1)
-    spread = 2 / (9 * (size - 1))
-    uneven = upper_tail((F.cbrt(chi) - (1 - spread)) / F.sqrt(spread))
-
-    # Characters of the alphabet's lower and upper half, as 0 and 1.
-    high_low = F.call_function("translate", token, letters, halves)
-    high = occurrences(high_low, F.lit("1"))
-    runs = 1 + occurrences(high_low, F.lit("01"), 2) + occurrences(high_low, F.lit("10"), 2)
-    # The halves of an odd or unlike alphabet differ in size, so the expectation follows the counts.
-    pairs = 2 * high * (n - high)
-    deviation = F.sqrt(pairs * (pairs - n) / (n * n * (n - 1)))
-    runs_chance = F.when((pairs > n), 2 * upper_tail(F.abs((runs - pairs / n - 1) / deviation))).otherwise(F.lit(0.0))
-
-    places = F.transform(F.split(token, ""), lambda c: F.call_function("instr", letters, c).cast("double"))
-    mean = F.aggregate(places, F.lit(0.0), lambda total, x: total + x) / n
-    centred = F.transform(places, lambda x: x - mean)
-    variance = F.aggregate(centred, F.lit(0.0), lambda total, x: total + x * x)
-    neighbours = F.zip_with(centred, F.slice(centred, 2, F.size(centred)), lambda x, y: x * F.coalesce(y, F.lit(0.0)))
-    correlation = F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + x) / variance
-    serial = F.when(variance > 0, 2 * upper_tail(F.abs((correlation + 1 / n) * F.sqrt(n)))).otherwise(F.lit(0.0))
-    return 1 - F.pow(1 - F.least(F.lit(1.0), uneven, runs_chance, serial), F.lit(3.0))
+    kept = tokens.columns
+    encoding = F.coalesce(*[F.when(t.rlike(pattern), F.lit(i)) for i, (_, pattern) in enumerate(ENCODINGS)])
+    alphabets = F.array(*[F.lit(letters) for letters, _ in ENCODINGS])
+    # Characters of an alphabet's lower and upper half, as 0 and 1.
+    halves = F.array(*[F.lit("0" * (len(a) // 2) + "1" * (len(a) - len(a) // 2)) for a, _ in ENCODINGS])
+    tokens = tokens.withColumn("_token", token).withColumn("_encoding", encoding + 1)
+    tokens = tokens.withColumns({"_letters": F.element_at(alphabets, F.col("_encoding")), "_halves": F.element_at(halves, F.col("_encoding"))})
+    tokens = tokens.withColumns(
+        {
+            "_n": F.char_length(t).cast("double"),
+            "_size": F.char_length("_letters").cast("double"),
+            "_bits": F.call_function("translate", t, F.col("_letters"), F.col("_halves")),
+            "_squares": F.aggregate(F.split("_letters", ""), zero, lambda total, c: total + F.pow(occurrences(t, c), F.lit(2.0))),
+            # Sums over the characters' places in the alphabet, gathered in one pass.
+            "_sums": F.aggregate(
+                F.split(t, ""),
+                F.struct(zero.alias("all"), zero.alias("squares"), zero.alias("products"), zero.alias("last")),
+                lambda done, c: _add_place(done, F.call_function("instr", F.col("_letters"), c).cast("double")),
+            ),
+            "_first": F.call_function("instr", F.col("_letters"), F.left(t, F.lit(1))).cast("double"),
+        }
+    )
+    bits, sums, mean = F.col("_bits"), F.col("_sums"), F.col("_mean")
+    tokens = tokens.withColumns(
+        {
+            "_chi": (F.col("_squares") * size / n - n) / (size - 1),
+            "_spread": 2 / (9 * (size - 1)),
+            "_high": occurrences(bits, F.lit("1")),
+            "_runs": 1 + occurrences(bits, F.lit("01"), 2) + occurrences(bits, F.lit("10"), 2),
+            "_mean": sums["all"] / n,
+        }
+    )
+    tokens = tokens.withColumns(
+        {
+            "_pairs": 2 * F.col("_high") * (n - F.col("_high")),
+            "_variance": sums["squares"] - n * mean * mean,
+            "_neighbours": sums["products"] - mean * (2 * sums["all"] - F.col("_first") - sums["last"]) + (n - 1) * mean * mean,
+            "_uneven": (F.cbrt("_chi") - (1 - F.col("_spread"))) / F.sqrt("_spread"),
+        }
+    )
+    pairs = F.col("_pairs")
+    tokens = tokens.withColumns(
+        {
+            "_alternation": F.when(pairs > n, F.abs(F.col("_runs") - pairs / n - 1) / F.sqrt(pairs * (pairs - n) / (n * n * (n - 1)))),
+            "_correlation": F.when(F.col("_variance") > 1e-9, F.abs(F.col("_neighbours") / F.col("_variance") + 1 / n) * F.sqrt(n)),
+        }
+    )
+    least = F.least(
+        F.lit(1.0),
+        upper_tail(F.col("_uneven")),
+        F.coalesce(2 * upper_tail(F.col("_alternation")), zero),
+        F.coalesce(2 * upper_tail(F.col("_correlation")), zero),
+    )
+    return tokens.withColumn("_least", least).select(*kept, F.when(t.isNotNull(), 1 - F.pow(1 - F.col("_least"), F.lit(3.0))).alias("chance"))
 
 
 def length_band(token: Column) -> Column:
@@ -109,7 +148,7 @@ def report_limits(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFr
 
     p-values of random tokens spread evenly over 0 to 1, those of others pile up near 0. So twice the
     tokens above one half estimates the random ones, and what exceeds their even spread
-    above a limit is false. The limit is the least that keeps the false ones under false_share.
+    above a limit is false. The limit is the least that keeps the false ones under false_share, and at least one step.
     """
     step = F.least(F.floor(F.col("chance") * STEPS), F.lit(STEPS - 1))
     counts = tested.groupBy("band", step.alias("step")).agg(F.count("*").alias("tokens"))
@@ -121,7 +160,7 @@ def report_limits(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFr
         (2 * F.sum(F.when(F.col("step") >= STEPS // 2, F.col("tokens")).otherwise(0)).over(band)).alias("random"),
     )
     false = F.col("reported") - F.col("random") * (1 - F.col("step") / STEPS)
-    return above.where(false <= false_share * F.col("reported")).groupBy("band").agg((F.min("step") / STEPS).alias("limit"))
+    return above.where(false <= false_share * F.col("reported")).groupBy("band").agg((F.greatest(F.min("step"), F.lit(1)) / STEPS).alias("limit"))
 
 
 def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -150,17 +189,9 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     good_value = F.char_length(F.regexp_extract(value, ASSIGN, 2)) >= ASSIGN_VALUE
     testable = ~value.rlike(ASSIGN) & value.rlike(MIXED) & ~value.rlike(ACCESS) & ~value.rlike(HEX)
     wanted = F.when(F.col("kind") == 0, good_value).when(F.col("kind") == 3, testable).otherwise(F.lit(True))
-    spans = stored(
-        placed.where(wanted).select(
-            "doc_id",
-            "text_key",
-            "kind",
-            (F.col("end") - F.char_length("value")).alias("start"),
-            "end",
-            length_band(value).alias("band"),
-            F.when(F.col("kind") == 3, random_chance(value)).alias("chance"),
-        )
-    )
+    tested = with_random_chance(placed.where(wanted), F.when(F.col("kind") == 3, value))
+    start = F.col("end") - F.char_length("value")
+    spans = stored(tested.select("doc_id", "text_key", "kind", start.alias("start"), "end", length_band(value).alias("band"), "chance"))
     # One row for each doubling of the length.
     limits = F.broadcast(report_limits(spans.where("kind = 3"), false_share))
     reported = spans.join(limits, "band", "left").where((F.col("kind") < 3) | (F.col("chance") >= F.col("limit")))
