@@ -23,7 +23,7 @@ from churnwise.llm.shared_storage import stored
 
 COSINE = 0.93
 #: Vectors per centre, until there are MOST_CENTRES.
-SHARD_VECTORS = 1000
+SHARD_VECTORS = 500
 MOST_CENTRES = 20_000
 #: Larger shards are worked through in pairs of blocks of this size.
 BLOCK_VECTORS = 2000
