@@ -12,6 +12,8 @@ print the row counts they report.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,7 @@ JOBS = {
     "build-reports": queries.build_reporting_models,
     "rebuild": queries.rebuild_all_layers,
     "load-staging": queries.load_staging,
+    "load-csv": queries.load_raw_csv,
     "load-staging-quarantine": queries.load_staging_quarantine,
     "upsert-billing": queries.upsert_billing_batches,
     "refresh": queries.incremental_refresh,
@@ -41,17 +44,26 @@ def main(argv: list[str] | None = None) -> int:
     for job in JOBS:
         j = sub.add_parser(job, help=f"run the {job} job")
         j.add_argument("--landing", required=True)
+    for command in sub.choices.values():
+        command.add_argument("--as-of", type=dt.date.fromisoformat, help="reporting cut-off, as 2025-02-28")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"churnwise-{args.command}").getOrCreate()
     if args.command == "query":
         fn = getattr(queries, args.name, None)
         if fn is None or args.name.startswith("_") or args.name in ("models",):
             parser.error(f"unknown query {args.name!r}")
-        fn(spark, args.landing).write.mode("errorifexists").parquet(args.out)
+    else:
+        fn = JOBS[args.command]
+    cut_off = {"as_of": args.as_of} if args.as_of else {}
+    if cut_off and "as_of" not in inspect.signature(fn).parameters:
+        parser.error("this one has no reporting cut-off")
+
+    spark = SparkSession.builder.appName(f"churnwise-{args.command}").getOrCreate()
+    if args.command == "query":
+        fn(spark, args.landing, **cut_off).write.mode("errorifexists").parquet(args.out)
         return 0
     # Some jobs return a whole table; the shell gets a look at it.
-    for row in JOBS[args.command](spark, args.landing).limit(SHOWN_ROWS).collect():
+    for row in fn(spark, args.landing, **cut_off).limit(SHOWN_ROWS).collect():
         print("\t".join("" if v is None else str(v) for v in row))
     return 0
 

@@ -15,7 +15,7 @@ from churnwise.config import ID_COLUMNS, NOT_NULL_COLUMNS, PLANS, TEXT_LIMITS
 from churnwise.functions.dates import month_sequence, month_start
 from churnwise.functions.text import is_valid_time
 
-VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "value", "n_rows"]
+VIOLATIONS = "table_name string, rule string, column_name string, value string, n_rows bigint"
 
 
 def _shape(df: DataFrame, table: str, rule: str, column) -> DataFrame:
@@ -140,18 +140,15 @@ def check_plan_overlap(subscriptions: DataFrame) -> DataFrame:
     rows are paired wholesale. Output: one row per distinct conflicting pair,
     the row with the code-point-first plan as ``a``.
     """
-    rows = (
-        subscriptions.filter(
-            F.col("user_id").isNotNull()
-            & F.col("plan").isNotNull()
-            & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
-        )
-        .select("user_id", "plan", "start_date", "end_date")
-        .distinct()
-    )
-    horizon = rows.agg(F.max(month_start("start_date")).alias("h")).first()["h"]
+    billed = subscriptions.filter(
+        F.col("user_id").isNotNull()
+        & F.col("plan").isNotNull()
+        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    ).select("user_id", "plan", "start_date", "end_date")
+    horizon = billed.agg(F.max(month_start("start_date")).alias("h")).first()["h"]
     if horizon is None:
         return _empty_overlap(subscriptions)
+    rows = billed.distinct()
     hi = F.least(F.coalesce(month_start("end_date"), F.lit(horizon)), F.lit(horizon))
     spans = rows.select(
         "user_id",

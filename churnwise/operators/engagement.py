@@ -62,20 +62,12 @@ def covered_visits(visits: DataFrame, memberships: DataFrame, how: str = "inner"
     return v.join(m, cond, how).select("v.*", F.col("m.plan").alias("plan"))
 
 
-def mau_monthly(
-    workouts: DataFrame,
-    memberships_seg: DataFrame,
-    during: DataFrame,
-    months: MonthRange,
-) -> DataFrame:
-    """Monthly active users: distinct members with a check-in inside one of
-    their memberships, per (month, branch_id, plan); a check-in covered under
-    two plans counts under both. ``memberships_seg`` carries the member's
-    branch (NULL for users missing from the register); a covered check-in's
-    member is the membership's member, so no second register lookup is
-    needed. ``active_memberships`` is the during-month count for equal keys
-    by plain equality (NULL when absent or a key is NULL).
-    """
+def active_users_monthly(workouts: DataFrame, memberships_seg: DataFrame, months: MonthRange) -> DataFrame:
+    """Distinct members with a check-in inside one of their memberships, per
+    (month, branch_id, plan); a check-in covered under two plans counts under
+    both. ``memberships_seg`` carries the member's branch (NULL for users
+    missing from the register); a covered check-in's member is the
+    membership's member, so no second register lookup is needed."""
     visits = (
         workouts.filter(F.col("user_id").isNotNull() & months.contains_day(F.col("workout_date")))
         .select("user_id", "workout_date")
@@ -88,12 +80,17 @@ def mau_monthly(
         & (F.col("m.start_date") <= F.col("v.workout_date"))
         & (F.col("m.end_date").isNull() | (F.col("v.workout_date") <= F.col("m.end_date")))
     )
-    mau = (
+    return (
         v.join(m, cond, "inner")
         .groupBy(month_start("v.workout_date").alias("month"), F.col("m.branch_id").alias("branch_id"), F.col("m.plan").alias("plan"))
         .agg(F.countDistinct("v.user_id").alias("active_users"))
     )
-    a = mau.alias("a")
+
+
+def mau_monthly(active_users: DataFrame, during: DataFrame) -> DataFrame:
+    """Monthly active users beside ``active_memberships``, the during-month count
+    for equal keys by plain equality (NULL when absent or a key is NULL)."""
+    a = active_users.alias("a")
     d = during.alias("d")
     cond = (
         (F.col("a.month") == F.col("d.month"))

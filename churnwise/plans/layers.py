@@ -52,13 +52,14 @@ def run_id_for(models: Models, store: TableStore, layer: str) -> str:
 
 
 def build_core_models(models: Models, store: TableStore, run_id: str | None = None) -> dict[str, str]:
-    """Store the ten core models of ``models`` and publish them together.
-    Returns ``{model: path}``."""
+    """Store the ten core models of ``models``, publish them together and register
+    each under its name as a temporary view. Returns ``{model: path}``."""
     run_id = run_id or run_id_for(models, store, "core")
     versions: dict[str, str] = {}
-    for name in CORE_MODELS:
-        _snapshot(models, store, name, run_id, versions)
+    stored = {name: _snapshot(models, store, name, run_id, versions) for name in CORE_MODELS}
     store.publish(versions, {"core_run": run_id, **store.finished(run_id)})
+    for name, df in stored.items():
+        df.createOrReplaceTempView(name)
     return versions
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import checks, staging
 from churnwise.plans.warehouse import TableStore, new_run_id
 from churnwise.sources.landing import Landing
+from churnwise.sources.raw import NULL_TOKEN, read_raw_csv, type_raw, unparseable
+from churnwise.sources.schemas import LANDING
 
 STAGING_TABLES = ("stg_users", "stg_subscriptions", "stg_workouts")
 
@@ -44,15 +46,31 @@ def staged(landing: Landing) -> dict[str, DataFrame]:
     }
 
 
+def _refuse_if_any(violations: DataFrame) -> None:
+    found = violations.cache()
+    n = found.count()
+    if n:
+        raise LoadRejected(found, n)
+    found.unpersist()
+
+
+def load_raw_csv(
+    spark: SparkSession, paths: dict[str, str], store: TableStore, null_token: str = NULL_TOKEN, run_id: str | None = None
+) -> dict[str, str]:
+    """Strict staging load from raw CSV feeds (``paths`` by landing table). A value
+    that is present but does not parse as its column's type refuses the whole
+    load, as does any broken staging rule; see ``load_staging``."""
+    raw = {table: read_raw_csv(spark, paths[table], table, null_token) for table in LANDING}
+    _refuse_if_any(checks.union_all([unparseable(df, table) for table, df in raw.items()]))
+    return load_staging(Landing(**{table: type_raw(df, table) for table, df in raw.items()}), store, run_id)
+
+
 def load_staging(landing: Landing, store: TableStore, run_id: str | None = None) -> dict[str, str]:
     """Check every staging rule first; on any violation raise ``LoadRejected``
     (carrying the violations) and write nothing. Otherwise write the three
     staging tables and publish them together; a rerun publishes new versions
     in their place, never appending."""
-    violations = checks.staging_violations(_tables(landing)).cache()
-    n = violations.count()
-    if n:
-        raise LoadRejected(violations, n)
+    _refuse_if_any(checks.staging_violations(_tables(landing)))
     run_id = run_id or new_run_id()
     t = staged(landing)
     versions = {name: store.write(name, t[name], run_id) for name in STAGING_TABLES}

@@ -122,7 +122,8 @@ class Models:
 
     @cached_property
     def revenue_per_active_member(self) -> DataFrame:
-        return churn.revenue_per_active_member(self.monthly_revenue, self.core_mau_monthly)
+        active = self.core_mau_monthly if self._is_set("core_mau_monthly") else self.active_users_monthly
+        return churn.revenue_per_active_member(self.monthly_revenue, active)
 
     @cached_property
     def churn_events(self) -> DataFrame:
@@ -135,9 +136,12 @@ class Models:
 
     @cached_property
     def core_mau_monthly(self) -> DataFrame:
-        return engagement.mau_monthly(
-            self.workouts, self.memberships_by("branch_id"), self.core_active_memberships_during_month, self.months
-        )
+        return engagement.mau_monthly(self.active_users_monthly, self.core_active_memberships_during_month)
+
+    @cached_property
+    def active_users_monthly(self) -> DataFrame:
+        """The active users of core_mau_monthly, without the membership counts."""
+        return engagement.active_users_monthly(self.workouts, self.memberships_by("branch_id"), self.months)
 
     @cached_property
     def monthly_workout_totals(self) -> DataFrame:

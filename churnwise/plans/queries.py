@@ -2,244 +2,248 @@
 
 ``folder`` holds the landing tables ``members``, ``subscriptions`` and
 ``workouts`` as Parquet. Each function reads them with declared schemas and
-returns the model's lazy DataFrame over the whole tables.
+returns the model's lazy DataFrame over the whole tables. ``as_of`` is the
+reporting cut-off: a membership that ends after it counts as open.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.config import AS_OF
 from churnwise.operators import checks, staging
 from churnwise.plans import batches, layers, loading
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
 from churnwise.sources.landing import read_landing
+from churnwise.sources.schemas import LANDING
 
 
-def models(spark: SparkSession, folder: str) -> Models:
-    return Models.from_landing(read_landing(spark, folder))
+def models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> Models:
+    return Models.from_landing(read_landing(spark, folder), as_of)
 
 
-def calendar_months(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_months(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Month calendar spanning the billing data: month, year, padded month name."""
-    return models(spark, folder).calendar_months
+    return models(spark, folder, as_of).calendar_months
 
 
-def core_memberships(spark: SparkSession, folder: str) -> DataFrame:
+def core_memberships(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One membership per (member, plan): first start, last end (open after the cut-off), lifetime value."""
-    return models(spark, folder).core_memberships
+    return models(spark, folder, as_of).core_memberships
 
 
-def core_active_memberships_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def core_active_memberships_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Memberships open at the start of each month by branch and plan (churn denominator)."""
-    return models(spark, folder).core_active_memberships_monthly
+    return models(spark, folder, as_of).core_active_memberships_monthly
 
 
-def core_lost_memberships_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def core_lost_memberships_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Memberships ending in each month by branch and plan (churn numerator)."""
-    return models(spark, folder).core_lost_memberships_monthly
+    return models(spark, folder, as_of).core_lost_memberships_monthly
 
 
-def core_active_memberships_during_month(spark: SparkSession, folder: str) -> DataFrame:
+def core_active_memberships_during_month(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Memberships active at any time in each month by branch and plan."""
-    return models(spark, folder).core_active_memberships_during_month
+    return models(spark, folder, as_of).core_active_memberships_during_month
 
 
-def core_mau_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def core_mau_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly active users: members with a check-in inside a membership, beside active memberships."""
-    return models(spark, folder).core_mau_monthly
+    return models(spark, folder, as_of).core_mau_monthly
 
 
-def core_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def core_cohorts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Cohort month of each membership of a known member, with the member's branch."""
-    return models(spark, folder).core_cohorts
+    return models(spark, folder, as_of).core_cohorts
 
 
-def core_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def core_activity_by_month(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Check-ins per member and month, over every check-in row."""
-    return models(spark, folder).core_activity_by_month
+    return models(spark, folder, as_of).core_activity_by_month
 
 
-def core_cohort_workouts_users(spark: SparkSession, folder: str) -> DataFrame:
+def core_cohort_workouts_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Check-ins and active members per cohort, plan, branch and months since cohort."""
-    return models(spark, folder).core_cohort_workouts_users
+    return models(spark, folder, as_of).core_cohort_workouts_users
 
 
-def core_active_cohorts_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def core_active_cohorts_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Covering memberships per cohort and months since cohort (cohort churn denominator)."""
-    return models(spark, folder).core_active_cohorts_monthly
+    return models(spark, folder, as_of).core_active_cohorts_monthly
 
 
-def rep_churn_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def rep_churn_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly churn percentage by branch and plan: lost over opening memberships."""
-    return models(spark, folder).rep_churn_monthly
+    return models(spark, folder, as_of).rep_churn_monthly
 
 
-def rep_average_workouts_active_user(spark: SparkSession, folder: str) -> DataFrame:
+def rep_average_workouts_active_user(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Check-ins per monthly active user by month, branch and plan."""
-    return models(spark, folder).rep_average_workouts_active_user
+    return models(spark, folder, as_of).rep_average_workouts_active_user
 
 
-def rep_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def rep_cohort_retention(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One row per active member-month and cohort row, with months since cohort."""
-    return models(spark, folder).rep_cohort_retention
+    return models(spark, folder, as_of).rep_cohort_retention
 
 
-def rep_cohort_ltv_user(spark: SparkSession, folder: str) -> DataFrame:
+def rep_cohort_ltv_user(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Cohort revenue by months since cohort: payers, running revenue, revenue per payer."""
-    return models(spark, folder).rep_cohort_ltv_user
+    return models(spark, folder, as_of).rep_cohort_ltv_user
 
 
-def rep_cohort_churned_users(spark: SparkSession, folder: str) -> DataFrame:
+def rep_cohort_churned_users(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Churned members per cohort and months since cohort, beside covering memberships."""
-    return models(spark, folder).rep_cohort_churned_users
+    return models(spark, folder, as_of).rep_cohort_churned_users
 
 
-def rep_cohort_engagement(spark: SparkSession, folder: str) -> DataFrame:
+def rep_cohort_engagement(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Check-ins per active and per initial member for each cohort and period."""
-    return models(spark, folder).rep_cohort_engagement
+    return models(spark, folder, as_of).rep_cohort_engagement
 
 
-def user_monthly_status(spark: SparkSession, folder: str) -> DataFrame:
+def user_monthly_status(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Dense member-month grid from each cohort on, flagging covered months."""
-    return models(spark, folder).user_monthly_status
+    return models(spark, folder, as_of).user_monthly_status
 
 
-def monthly_workout_totals(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_workout_totals(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Check-ins per calendar month, branch and covering plan; uncovered under a NULL plan."""
-    return models(spark, folder).monthly_workout_totals
+    return models(spark, folder, as_of).monthly_workout_totals
 
 
-def monthly_payments(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_payments(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Billed amount per member and billing start month, across plans."""
-    return models(spark, folder).monthly_payments
+    return models(spark, folder, as_of).monthly_payments
 
 
-def churn_events(spark: SparkSession, folder: str) -> DataFrame:
+def churn_events(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Ended memberships of known members with their end month."""
-    return models(spark, folder).churn_events
+    return models(spark, folder, as_of).churn_events
 
 
-def initial_cohort_size(spark: SparkSession, folder: str) -> DataFrame:
+def initial_cohort_size(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Distinct members per cohort, branch and plan."""
-    return models(spark, folder).initial_cohort_size
+    return models(spark, folder, as_of).initial_cohort_size
 
 
-def first_membership_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+def first_membership_cohorts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One cohort per member: the month of the earliest membership."""
-    return models(spark, folder).first_membership_cohorts
+    return models(spark, folder, as_of).first_membership_cohorts
 
 
-def cohort_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_churn_rate(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Cohort churn counts with the churn rate as a percentage."""
-    return models(spark, folder).cohort_churn_rate
+    return models(spark, folder, as_of).cohort_churn_rate
 
 
-def cohort_retention_rate(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention_rate(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Share of each cohort with check-ins in each month since the cohort."""
-    return models(spark, folder).cohort_retention_rate
+    return models(spark, folder, as_of).cohort_retention_rate
 
 
-def cohort_ltv_by_first_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_ltv_by_first_cohort(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Cohort revenue with one cohort per member, so each payment counts once."""
-    return models(spark, folder).cohort_ltv_by_first_cohort
+    return models(spark, folder, as_of).cohort_ltv_by_first_cohort
 
 
-def cohort_payback_months(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_payback_months(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Months since cohort until running revenue per initial member reaches 100.00."""
-    return models(spark, folder).cohort_payback_months
+    return models(spark, folder, as_of).cohort_payback_months
 
 
-def cohort_retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention_matrix(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Wide cohort triangle: one row per cohort cell, one retention column per month since cohort."""
-    return models(spark, folder).cohort_retention_matrix
+    return models(spark, folder, as_of).cohort_retention_matrix
 
 
-def churn_monthly_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+def churn_monthly_by_age_group(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly churn by age group and plan."""
-    return models(spark, folder).churn_monthly_by_age_group
+    return models(spark, folder, as_of).churn_monthly_by_age_group
 
 
-def churn_monthly_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+def churn_monthly_by_gender(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly churn by the member's gender (as registered) and plan."""
-    return models(spark, folder).churn_monthly_by_gender
+    return models(spark, folder, as_of).churn_monthly_by_gender
 
 
-def plan_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def plan_mix_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Share of each plan among memberships open at the start of the month, per branch."""
-    return models(spark, folder).plan_mix_monthly
+    return models(spark, folder, as_of).plan_mix_monthly
 
 
-def revenue_per_active_member(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_per_active_member(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Billed revenue of a month over its monthly active members, per branch and plan."""
-    return models(spark, folder).revenue_per_active_member
+    return models(spark, folder, as_of).revenue_per_active_member
 
 
-def continuous_memberships(spark: SparkSession, folder: str) -> DataFrame:
+def continuous_memberships(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Memberships split into unbroken runs per member and plan."""
-    return models(spark, folder).continuous_memberships
+    return models(spark, folder, as_of).continuous_memberships
 
 
-def reactivations(spark: SparkSession, folder: str) -> DataFrame:
+def reactivations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Returns of members after a break in coverage, with the break length."""
-    return models(spark, folder).reactivations
+    return models(spark, folder, as_of).reactivations
 
 
-def plan_switches(spark: SparkSession, folder: str) -> DataFrame:
+def plan_switches(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Plan changes per member with upgrade or downgrade direction."""
-    return models(spark, folder).plan_switches
+    return models(spark, folder, as_of).plan_switches
 
 
-def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Billed revenue, billing rows and paying members per month, branch and plan."""
-    return models(spark, folder).monthly_revenue
+    return models(spark, folder, as_of).monthly_revenue
 
 
-def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+def late_rows_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Rows that landed after their month closed, per table and month."""
-    return models(spark, folder).late_rows_report
+    return models(spark, folder, as_of).late_rows_report
 
 
-def dedupe_checkins(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_checkins(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One row per check-in id: its first arrival."""
-    return models(spark, folder).dedupe_checkins
+    return models(spark, folder, as_of).dedupe_checkins
 
 
-def member_profile(spark: SparkSession, folder: str) -> DataFrame:
+def member_profile(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One summary row per member: cohort, plans, billing, check-ins, current coverage."""
-    return models(spark, folder).member_profile
+    return models(spark, folder, as_of).member_profile
 
 
-def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_kpi_summary(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Dashboard row per month, branch and plan joining churn and check-in reports."""
-    return models(spark, folder).monthly_kpi_summary
+    return models(spark, folder, as_of).monthly_kpi_summary
 
 
-def active_members_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def active_members_as_of(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Members with a billing row covering the cut-off day, by branch and plan."""
-    return models(spark, folder).active_members_as_of
+    return models(spark, folder, as_of).active_members_as_of
 
 
-def mau_monthly_total(spark: SparkSession, folder: str) -> DataFrame:
+def mau_monthly_total(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Monthly active users per branch, each member counted once."""
-    return models(spark, folder).mau_monthly_total
+    return models(spark, folder, as_of).mau_monthly_total
 
 
-def approx_mau_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def approx_mau_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Approximate monthly active users from mergeable HLL sketches."""
-    return models(spark, folder).approx_mau_monthly
+    return models(spark, folder, as_of).approx_mau_monthly
 
 
-def uncovered_workouts(spark: SparkSession, folder: str) -> DataFrame:
+def uncovered_workouts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Check-ins outside every membership, per month and branch."""
-    return models(spark, folder).uncovered_workouts
+    return models(spark, folder, as_of).uncovered_workouts
 
 
-def dormant_members_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def dormant_members_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Members with an active membership but no check-in in a month."""
-    return models(spark, folder).dormant_members_monthly
+    return models(spark, folder, as_of).dormant_members_monthly
 
 
 # -- rules and staging ----------------------------------------------------------------
@@ -308,12 +312,22 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def load_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Run the strict staging load into the session's warehouse and return its
     rule violations (empty when the load was written)."""
-    landing = read_landing(spark, folder)
     try:
-        loading.load_staging(landing, TableStore.for_session(spark))
+        loading.load_staging(read_landing(spark, folder), TableStore.for_session(spark))
+    except loading.LoadRejected as rejected:
+        return rejected.violations
+    return spark.createDataFrame([], checks.VIOLATIONS)
+
+
+def load_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict staging load from raw feeds members.csv, subscriptions.csv and
+    workouts.csv; values that do not parse are violations too."""
+    paths = {table: f"{folder}/{table}.csv" for table in LANDING}
+    try:
+        loading.load_raw_csv(spark, paths, TableStore.for_session(spark))
     except loading.LoadRejected as rejected:
         return rejected.violations
-    return checks.staging_violations(_tables(spark, folder))
+    return spark.createDataFrame([], checks.VIOLATIONS)
 
 
 def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,19 +338,19 @@ def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # -- stored layers -------------------------------------------------------------------
 
 
-def build_core_models(spark: SparkSession, folder: str) -> DataFrame:
+def build_core_models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store the ten core models in the session's warehouse; row counts."""
-    return layers.core_model_counts(models(spark, folder), TableStore.for_session(spark))
+    return layers.core_model_counts(models(spark, folder, as_of), TableStore.for_session(spark))
 
 
-def build_reporting_models(spark: SparkSession, folder: str) -> DataFrame:
+def build_reporting_models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store two reports and register four views over stored core models."""
-    return layers.report_counts(models(spark, folder), TableStore.for_session(spark))
+    return layers.report_counts(models(spark, folder, as_of), TableStore.for_session(spark))
 
 
-def rebuild_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+def rebuild_all_layers(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Landing -> staging with quarantine -> core -> reports; row counts."""
-    return layers.rebuild_all_layers(read_landing(spark, folder), TableStore.for_session(spark, "rebuild"))
+    return layers.rebuild_all_layers(read_landing(spark, folder), TableStore.for_session(spark, "rebuild"), as_of)
 
 
 # -- landing batches -------------------------------------------------------------------
@@ -354,9 +368,10 @@ def upsert_billing_batches(spark: SparkSession, folder: str) -> DataFrame:
     return batches.upsert_billing_batches(read_landing(spark, folder).subscriptions, _landing_store(spark, folder, "billing"))
 
 
-def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Bring all stored models up to date after each landing day not applied
-    yet; returns monthly churn after the last one."""
+    yet; returns monthly churn after the last one. Each cut-off has its own
+    stored models, so a new one starts from the first landing day."""
     landing = read_landing(spark, folder)
-    store = _landing_store(spark, folder, "refresh")
-    return batches.incremental_refresh(landing.members, landing.subscriptions, landing.workouts, store).rep_churn_monthly
+    store = _landing_store(spark, folder, f"refresh/{as_of.isoformat()}")
+    return batches.incremental_refresh(landing.members, landing.subscriptions, landing.workouts, store, as_of).rep_churn_monthly

@@ -4,6 +4,12 @@ Micro-batch ``b`` writes its rows to ``<root>/batch=<b>/attempt=<id>``. A batch
 replayed after a stop finds its completed attempt and writes nothing, so each
 batch lands exactly once; a partial attempt is never read. Readers take the
 completed attempt of every batch. Nothing is ever deleted.
+
+So that a long-running stream is not read from one folder per batch, each full
+span of ``merge_every`` batches is merged into one folder, and each full span of
+those again: ``<root>/merged=<first>-<end>/attempt=<id>`` holds the rows of batches
+``first`` to ``end - 1``. Readers take the widest completed folders, fewer than
+``merge_every`` of each width, and a row is rewritten once per width.
 """
 
 from __future__ import annotations
@@ -12,11 +18,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+MERGE_EVERY = 32
+
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merge_every = merge_every
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,8 +33,8 @@ class BatchLog:
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id:012d}"
 
-    def _completed(self, batch_dir: str) -> str | None:
-        d = self._Path(batch_dir)
+    def _completed(self, folder: str) -> str | None:
+        d = self._Path(folder)
         if not self._fs.exists(d):
             return None
         for st in sorted(self._fs.listStatus(d), key=lambda x: x.getPath().getName()):
@@ -34,24 +43,52 @@ class BatchLog:
                 return p
         return None
 
+    def _write_attempt(self, df: DataFrame, folder: str) -> str:
+        path = f"{folder}/attempt={uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self._fs.makeQualified(self._Path(path)).toString()
+
     def write(self, df: DataFrame, batch_id: int) -> str:
         done = self._completed(self._batch_dir(batch_id))
         if done:
             return done
-        path = f"{self._batch_dir(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        return self._fs.makeQualified(self._Path(path)).toString()
+        self._merge_before(batch_id, df.schema)
+        return self._write_attempt(df, self._batch_dir(batch_id))
 
-    def paths(self) -> list[str]:
+    def _merge_before(self, batch_id: int, schema) -> None:
+        """Merge the spans that end right before a batch. All earlier batches are
+        complete by then, since a stream starts a batch after committing the last."""
+        span = self.merge_every
+        while batch_id and batch_id % span == 0:
+            first = batch_id - span
+            folder = f"{self.root}/merged={first:012d}-{batch_id:012d}"
+            parts = self.paths(first)
+            if parts and not self._completed(folder):
+                self._write_attempt(self.spark.read.schema(schema).parquet(*parts), folder)
+            span *= self.merge_every
+
+    def _spans(self) -> list[tuple[int, int, str]]:
+        """(first batch, batch after the last, folder) of every folder, wider ones first."""
         root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for st in sorted(self._fs.listStatus(root), key=lambda x: x.getPath().getName()):
-            if st.isDirectory() and st.getPath().getName().startswith("batch="):
-                done = self._completed(st.getPath().toString())
+        spans = []
+        for st in self._fs.listStatus(root) if self._fs.exists(root) else []:
+            kind, _, batches = st.getPath().getName().partition("=")
+            if kind == "batch":
+                spans.append((int(batches), int(batches) + 1, st.getPath().toString()))
+            elif kind == "merged":
+                first, end = map(int, batches.split("-"))
+                spans.append((first, end, st.getPath().toString()))
+        return sorted(spans, key=lambda s: (s[0], -s[1]))
+
+    def paths(self, first_batch: int = 0) -> list[str]:
+        """Folders that together hold each completed batch from ``first_batch`` on once."""
+        out, reached = [], first_batch
+        for first, end, folder in self._spans():
+            if first >= reached:
+                done = self._completed(folder)
                 if done:
                     out.append(done)
+                    reached = end
         return out
 
     def read(self, schema) -> DataFrame:

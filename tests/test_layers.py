@@ -27,7 +27,8 @@ def test_core_models_are_stored_snapshots(spark, tmp_path):
     assert set(versions) == set(CORE_MODELS)
     for name in CORE_MODELS:
         assert golden.as_text_rows(store.read(name)) == golden.expected(name)
-    before = spark_rows(store.read("core_memberships"))
+        assert golden.as_text_rows(spark.table(name)) == golden.expected(name)
+    before =spark_rows(store.read("core_memberships"))
     spark.createDataFrame(golden.SUBSCRIPTION_ROWS[:2], read["subscriptions"].schema).write.mode("append").parquet(paths["subscriptions"])
     assert spark_rows(store.read("core_memberships")) == before
 

@@ -2,7 +2,11 @@
 
 from decimal import Decimal
 
+import pytest
+
+from churnwise.plans import loading
 from churnwise.plans.models import Models
+from churnwise.plans.warehouse import TableStore
 from churnwise.sources import read_raw_csv, type_raw
 from churnwise.sources.landing import Landing
 from churnwise.sources.raw import unparseable
@@ -82,6 +86,28 @@ def test_csv_round_trip_gives_golden_models(spark, tmp_path):
         assert golden.as_text_rows(getattr(models, name)) == golden.expected(name)
 
 
+def _paths(tmp_path, users=USERS):
+    feeds = {"members": users, "subscriptions": SUBSCRIPTIONS, "workouts": WORKOUTS}
+    return {table: _write(tmp_path, table, text) for table, text in feeds.items()}
+
+
+def test_csv_feeds_load_into_staging(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    loading.load_raw_csv(spark, _paths(tmp_path), store)
+    rows = {name: store.read(name).count() for name in loading.STAGING_TABLES}
+    assert rows == {"stg_users": 7, "stg_subscriptions": 11, "stg_workouts": 12}
+
+
+def test_an_unreadable_member_id_refuses_the_load(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    # A made-up feed row whose id is no number.
+    users = USERS + "8x,User 8,u8@example.com,2025-02-05,1,M,18-24\n"
+    with pytest.raises(loading.LoadRejected) as refused:
+        loading.load_raw_csv(spark, _paths(tmp_path, users), store)
+    assert [tuple(r) for r in refused.value.violations.collect()] == [("members", "castable", "user_id", "8x", 1)]
+    assert store.manifest()["tables"] == {}
+
+
 def test_blank_and_missing_values(spark, tmp_path):
     landing = _landing(spark, tmp_path)
     subs = {r["subscription_id"]: r for r in landing.subscriptions.collect()}

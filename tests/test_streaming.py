@@ -76,6 +76,20 @@ def test_replayed_batch_writes_nothing(spark, tmp_path):
     assert [tuple(r) for r in log.read(jobs.ACTIVITY_PARTIAL).collect()] == [(1, D("2024-01-01"), 2)]
 
 
+def test_batches_are_merged_and_read_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), merge_every=3)
+    # A merge that stopped half-way: it has no completion marker and is not read.
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        str(tmp_path / "log" / f"merged={0:012d}-{3:012d}" / "attempt=0")
+    )
+    for batch_id in range(20):
+        log.write(spark.range(batch_id, batch_id + 1).coalesce(1), batch_id)
+        assert len(log.paths()) <= 3 + 2 + 2
+        assert sorted(r.id for r in log.read("id bigint").collect()) == list(range(batch_id + 1))
+    # 0-8, 9-17, 18, 19
+    assert len(log.paths()) == 4
+
+
 def test_dedupe_stream_keeps_first_arrival(spark, tmp_path):
     src = str(tmp_path / "src")
     _write_files(spark, src, ARRIVALS, WORKOUTS)
