@@ -27,7 +27,7 @@ MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
-#: Largest share of reported tokens that may be no random strings.
+#: Largest share of reported distinct tokens that may be no random strings, where there are enough to tell.
 FALSE_SHARE = 0.05
 #: p-values are counted in this many steps, for each doubling of the length.
 STEPS = 50
@@ -146,12 +146,15 @@ def length_band(token: Column) -> Column:
 def report_limits(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """For each length band the p-value above which tokens are reported: band, limit.
 
+    tested has token, band and chance. Each distinct token counts once, however often it is copied.
     p-values of random tokens spread evenly over 0 to 1, those of others pile up near 0. So twice the
     tokens above one half estimates the random ones, and what exceeds their even spread
     above a limit is false. The limit is the least that keeps the false ones under false_share, and at least one step.
+    The estimate is off by about the root of the tokens' number: in bands of few tokens an excess
+    up to that is put down to chance, as keys would be lost otherwise.
     """
     step = F.least(F.floor(F.col("chance") * STEPS), F.lit(STEPS - 1))
-    counts = tested.groupBy("band", step.alias("step")).agg(F.count("*").alias("tokens"))
+    counts = tested.select("token", "band", "chance").dropDuplicates(["band", "token"]).groupBy("band", step.alias("step")).agg(F.count("*").alias("tokens"))
     band = Window.partitionBy("band")
     above = counts.select(
         "band",
@@ -160,7 +163,8 @@ def report_limits(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFr
         (2 * F.sum(F.when(F.col("step") >= STEPS // 2, F.col("tokens")).otherwise(0)).over(band)).alias("random"),
     )
     false = F.col("reported") - F.col("random") * (1 - F.col("step") / STEPS)
-    return above.where(false <= false_share * F.col("reported")).groupBy("band").agg((F.greatest(F.min("step"), F.lit(1)) / STEPS).alias("limit"))
+    allowed = F.greatest(false_share * F.col("reported"), F.sqrt("reported"))
+    return above.where(false <= allowed).groupBy("band").agg((F.greatest(F.min("step"), F.lit(1)) / STEPS).alias("limit"))
 
 
 def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -191,7 +195,7 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     wanted = F.when(F.col("kind") == 0, good_value).when(F.col("kind") == 3, testable).otherwise(F.lit(True))
     tested = with_random_chance(placed.where(wanted), F.when(F.col("kind") == 3, value))
     start = F.col("end") - F.char_length("value")
-    spans = stored(tested.select("doc_id", "text_key", "kind", start.alias("start"), "end", length_band(value).alias("band"), "chance"))
+    spans = stored(tested.select("doc_id", "text_key", "kind", start.alias("start"), "end", F.xxhash64("value").alias("token"), length_band(value).alias("band"), "chance"))
     # One row for each doubling of the length.
     limits = F.broadcast(report_limits(spans.where("kind = 3"), false_share))
     reported = spans.join(limits, "band", "left").where((F.col("kind") < 3) | (F.col("chance") >= F.col("limit")))

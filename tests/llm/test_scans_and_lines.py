@@ -10,7 +10,7 @@ import pytest
 
 from churnwise.llm.exact_dedup import exact_duplicates, pack_block, unpack_block
 from churnwise.llm.line_dedup import drop_shared_lines
-from churnwise.llm.secret_scan import scan_secrets
+from churnwise.llm.secret_scan import report_limits, scan_secrets
 
 FIELDS = "doc_id long, text string"
 
@@ -54,6 +54,16 @@ def test_random_tokens_are_reported_and_file_names_are_not(spark):
     assert found > 1300 and false <= 0.05 * (found + false)
 
 
+def test_copies_and_few_tokens_do_not_hide_keys(spark):
+    # p-values as of 200 random keys; one of them is copied 300 times. 300 more bands hold five keys each.
+    rng = random.Random(7)
+    rows = [(i, 5, (i + 0.5) / 200) for i in range(200)] + [(62, 5, 62.5 / 200)] * 300
+    few = [(i, 100 + i // 5, rng.random()) for i in range(1500)]
+    limits = {r.band: r.limit for r in report_limits(spark.createDataFrame(rows + few, "token long, band int, chance double")).collect()}
+    assert limits[5] == 0.02
+    assert sum(chance >= limits.get(band, 1) for _, band, chance in few) > 0.85 * len(few)
+
+
 def test_exact_duplicates(spark):
     texts = ["b", "a", None, "", "a", "a ", "A"] + ["many"] * 50
     groups = defaultdict(list)
