@@ -15,6 +15,7 @@ the two differ.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ WORDS = 4
 PERCENT = 85
 #: Sets of a family that are compared at once; larger families are compared block by block.
 BLOCK_SETS = 256
-#: Sets up to this size are matched by leaving out single shingles.
+#: Sets below this size, and those they can link with, are matched by leaving out shingles.
 SMALL_SET = 12
 
 _STEP = np.uint64(0xA0761D6478BD642F)
@@ -64,7 +65,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which any two linked sets share at least one.
 
     A set of n can differ from a linked one in at most n * (100 - percent) / percent shingles. Small
-    sets give themselves and themselves without each one shingle. Others give, for their own size class and the
+    sets give themselves and what is left without any so many of their shingles. Others give, for their own size class and the
     next, one part more than can differ, fullest first. That the shingles fill more parts than can differ
     holds but for a chance below 1 in 10 million for the smallest sets, and far less for others.
     """
@@ -72,11 +73,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     may_differ = size * (100 - percent) // percent
     mixed = mix(shingles ^ _GOLDEN)
     total = mixed.sum(dtype=np.uint64)
+    if not may_differ:
+        return mix(np.array([total], np.uint64))
     out = []
-    if size <= SMALL_SET or may_differ == 0:
-        whole = mix(np.array([total], np.uint64))
-        out.append(whole if may_differ == 0 and size < SMALL_SET else np.r_[whole, mix(total - mixed)])
-    if size >= SMALL_SET and may_differ:
+    if size <= (SMALL_SET - 1) * 100 // percent:
+        for left_out in range(min(may_differ, (SMALL_SET - 1) * (100 - percent) // percent) + 1):
+            out.append(mix(total - np.array([*combinations(mixed, left_out)], np.uint64).sum(1, dtype=np.uint64)))
+    if size >= SMALL_SET:
         own = size_class(size, percent)
         for scale in (own, own + 1):
             widest = (100 / percent) ** (scale + 1)

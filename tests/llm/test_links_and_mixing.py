@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.ngram_join import link_documents
+from churnwise.llm.ngram_join import link_documents, signatures
 from churnwise.llm.source_mixing import mix_sources, take_mix
 from churnwise.llm.vector_dedup import link_vectors
+from corpus_pipeline import drop_near_copies
 
 
 class Groups:
@@ -73,6 +74,24 @@ def test_linked_documents(spark):
     assert got == {i: (len(own), groups.least(i)) for i, own in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 85, 95])
+def test_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(8)
+    for common in range(1, 60):
+        for differing in range(common * (100 - percent) // percent + 1):
+            for only_left in range(differing + 1):
+                drawn = rng.integers(0, 2**63, common + differing, dtype=np.uint64)
+                left, right = drawn[: common + only_left], np.r_[drawn[:common], drawn[common + only_left :]]
+                assert np.isin(signatures(np.sort(left), percent), signatures(np.sort(right), percent)).any()
+
+
+def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
+    # 8 of 10 five-word shingles are common; of four-word ones 9 of 11, which is less than 85%.
+    words = [f"w{i}" for i in range(14)]
+    docs = spark.createDataFrame([(1, " ".join(words[:12])), (2, " ".join(words)), (3, "some other text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
