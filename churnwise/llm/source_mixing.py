@@ -5,7 +5,8 @@ times, a number that is seldom whole. The cube method moves the fractional
 parts to 0 or 1 in directions that change neither the expected number of words nor of
 documents, so both totals stay where they were. A source is worked through in
 groups of bounded size; what a group leaves undecided (at most two documents) moves on to
-the next level. The last undecided documents of a source are taken in part.
+the next level. The last undecided documents of a source are rounded to the outcome nearest its target,
+if need be in exchange for a few documents decided before. So every document is used whole.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ TOTAL_SHARE = 1.5
 MAX_REPEATS = 2.0
 #: Documents that one group moves through the cube.
 GROUP_ROWS = 1024
+#: Decided documents of a source, about, that may change places with the last undecided ones.
+LANDING_ROWS = 64
+#: Sums of words that are tried for them.
+LANDING_SUMS = 20_000
 
 _EPSILON = 1e-9
 
@@ -94,6 +99,33 @@ def move_through_cube(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Gen
     return np.array(values)
 
 
+def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Round all chances to 0 or 1 so that sum(chances * sizes) stays as near to what it was as is found.
+    Decided ones change only if that brings it nearer."""
+    undecided = (chances > _EPSILON) & (chances < 1 - _EPSILON)
+    result = np.where(undecided, 0.0, np.round(chances))
+    if not undecided.any():
+        return result
+    wanted = float((chances * sizes)[undecided].sum())
+    span = wanted + int(sizes.max())
+    # Each sum with the document that led to it and the sum before.
+    reached: dict[int, tuple[int, int] | None] = {0: None}
+    best = 0
+    for i in np.argsort(~undecided, kind="stable").tolist():
+        change = int(sizes[i]) if result[i] == 0 else -int(sizes[i])
+        for before in list(reached):
+            after = before + change
+            if after not in reached and abs(after - wanted) <= span:
+                reached[after] = (i, before)
+        best = min(reached, key=lambda words: (abs(words - wanted), -words))
+        if abs(best - wanted) <= 0.5 or len(reached) > LANDING_SUMS:
+            break
+    while (step := reached[best]) is not None:
+        i, best = step
+        result[i] = 1 - result[i]
+    return result
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -104,7 +136,8 @@ def mix_sources(
     """How many words the mix takes of each document (doc_id, text, source).
 
     A document's size is its number of words, 0 for a null or empty text. taken counts
-    repeats: a document of 10 words used one and a half times has 15. Reruns over the same rows
+    repeats: a document of 10 words used twice has 20. Documents are used whole, so the words of a source with few
+    documents may miss its target. Reruns over the same rows
     agree. A null source is a source of its own. Rows that repeat each take part;
     rows alike in doc_id, source and size may get either's outcome. An empty table gives an
     empty result.
@@ -122,7 +155,7 @@ def mix_sources(
     named = targets.withColumnRenamed("source", "target_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rows = sizes.join(F.broadcast(named) if targets.count() < 10_000 else named, F.col("source").eqNullSafe(F.col("target_source")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.floor(rate).cast("double").alias("whole"), (rate - F.floor(rate)).alias("chance")
+        "doc_id", "source", "size", "source_size", "documents", "target", F.floor(rate).cast("double").alias("whole"), (rate - F.floor(rate)).alias("chance")
     )
 
     def decide(level: int):
@@ -154,6 +187,16 @@ def mix_sources(
         open_rows = 2 * groups
         level += 1
     outcome = rows if settled is None else settled.unionByName(rows)
+
+    def land_source(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["doc_id", "size"], kind="stable")
+        group["chance"] = land(group["chance"].to_numpy(), group["size"].to_numpy())
+        return group
+
+    one_in = F.greatest(F.floor(F.col("documents") / LANDING_ROWS), F.lit(1))
+    landing = ((F.col("chance") > 0) & (F.col("chance") < 1)) | (F.pmod(F.xxhash64("doc_id", "size", F.lit(-1)), one_in) == 0)
+    landed = outcome.where(landing).groupBy("source").applyInPandas(land_source, outcome.schema)
+    outcome = outcome.where(~landing).unionByName(landed)
     taken = F.round((F.col("whole") + F.col("chance")) * F.col("size"))
     return outcome.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
@@ -161,17 +204,9 @@ def mix_sources(
 def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of docs as often as the mix takes them (doc_id, size, taken from mix_sources).
 
-    A document taken one and a half times gives two rows, the second with the first half of its words.
-    doc_id tells the documents apart. All columns stay.
+    A document taken twice gives two equal rows. doc_id tells the documents apart. All columns stay.
     """
-    size, taken = F.col("mixed.size"), F.col("mixed.taken")
-    whole = F.floor(taken / size)
-    rest = (taken - whole * size).cast("int")
+    uses = F.round(F.col("mixed.taken") / F.col("mixed.size")).cast("int")
     chosen = docs.alias("docs").join(mixed.where("taken > 0").alias("mixed"), F.col("docs.doc_id") == F.col("mixed.doc_id"))
-    words = F.slice(F.regexp_extract_all(F.col("docs.text"), F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0)), F.lit(1), rest)
-    texts = F.concat(
-        F.array_repeat(F.col("docs.text"), whole.cast("int")),
-        F.when(rest > 0, F.array(F.array_join(words, ""))).otherwise(F.array().cast("array<string>")),
-    )
-    taken_text = chosen.select(F.struct("docs.*").alias("row"), F.explode(texts).alias("text"))
-    return taken_text.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    repeated = chosen.select(F.struct("docs.*").alias("row"), F.explode(F.array_repeat(F.lit(0), uses)))
+    return repeated.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -130,6 +130,17 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_uses_whole_documents(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(rng.randint(1, 200))), rng.choice("ab")) for i in range(300)]
+    rows += [(1000 + i, f"one text of source number {i} " * (i + 1), f"s{i // 2}") for i in range(7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(docs, group_rows=32)
+    assert all(r.taken % r["size"] == 0 for r in mixed.collect())
+    text = {i: t for i, t, _ in rows}
+    assert all(r.text == text[r.doc_id] for r in take_mix(docs, mixed).collect())
+
+
 def test_empty_tables(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
