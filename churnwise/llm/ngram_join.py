@@ -32,6 +32,8 @@ PERCENT = 85
 BLOCK_SETS = 256
 #: Sets below this size, and those they can link with, are matched by leaving out shingles.
 SMALL_SET = 12
+#: A signature with so many holders in one slice of texts has one of them speak for all.
+CROWD = 64
 
 _STEP = np.uint64(0xA0761D6478BD642F)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -93,75 +95,73 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _set_hash(shingles: np.ndarray) -> int:
+    return int(mix(shingles ^ _GOLDEN).sum(dtype=np.uint64)) - 2**63
+
+
 def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles and a hash of the whole set for each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = [(len(s), int(mix(s ^ _GOLDEN).sum(dtype=np.uint64)) - 2**63) for s in shingle_sets(part.column("text"), words)]
+            sets = [(len(s), _set_hash(s)) for s in shingle_sets(part.column("text"), words)]
             sizes, hashes = zip(*sets, strict=True)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64())], ["doc_id", "n_shingles", "set_hash"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_hash long")
 
 
-def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each document that common keys connect with a smaller one, and the smallest it reaches."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    least = np.repeat(docs[heads], np.diff(np.r_[heads, len(keys)]))
-    apart = docs != least
-    names, ends = np.unique(np.r_[docs[apart], least[apart]], return_inverse=True)
-    a, b = np.unique(ends.reshape(2, -1), axis=1)
-    root, before = np.arange(len(names)), None
-    while before is None or (root != before).any():
-        before = root.copy()
-        lower = np.minimum(before[a], before[b])
-        for side in (a, b):
-            np.minimum.at(root, side, lower)
-            np.minimum.at(root, before[side], lower)
-        root = root[root]
-    moved = root != np.arange(len(names))
-    return names[moved], names[root[moved]]
-
-
 def candidate_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs a, b that connect all documents with a signature in common.
+    """Pairs a, b of set hashes that connect all different sets with a signature in common, each pair once.
 
-    Each partition first connects its own documents and then speaks for each connected group as one, so a
-    signature that very many documents share reaches its partition once per input partition.
+    The holders of a signature are linked with the least of them, so their number of links is theirs, not its square.
     """
 
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [], []
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for part in slices(batches):
-            for doc, shingles in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"), words), strict=True):
-                if doc is not None and len(shingles):
+            keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for shingles in shingle_sets(part.column("text"), words):
+                name = _set_hash(shingles)
+                if len(shingles) and name not in seen:
+                    seen.add(name)
                     keys.append(signatures(shingles, percent))
-                    owners.append(np.full(len(keys[-1]), doc))
-        if not keys:
-            return
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        a, b = _stars(key, owner)
-        if len(a):
-            at = np.minimum(np.searchsorted(a, owner), len(a) - 1)
-            owner = np.where(a[at] == owner, b[at], owner)
-        order = np.argsort(key)
-        first = order[np.r_[True, np.diff(key[order]) != 0]]
-        # A key of its own brings a document and its group's least together again.
-        own = mix(a.view(np.uint64) * _STEP + mix(b.view(np.uint64)))
-        key, owner = np.r_[key[first], own, own], np.r_[owner[first], a, b]
-        for at in range(0, len(key), 200_000):
-            yield pa.RecordBatch.from_arrays([pa.array(key[at : at + 200_000].view(np.int64)), pa.array(owner[at : at + 200_000])], ["key", "doc"])
+                    owners.append(np.full(len(keys[-1]), name))
+            key, owner = _without_crowds(np.concatenate(keys), np.concatenate(owners))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(owner)], ["key", "holder"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-        if parts:
-            a, b = _stars(*map(np.concatenate, zip(*parts, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    return docs.select("doc_id", "text").mapInArrow(local, "key long, doc long").repartition("key").mapInArrow(meet, "a long, b long")
+        last_key, least, last = None, 0, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, holder = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            head = np.r_[last_key is None or key[0] != last_key, key[1:] != key[:-1]]
+            leads = np.r_[least, holder[head]][np.cumsum(head)]
+            new = head | np.r_[holder[0] != last, holder[1:] != holder[:-1]]
+            last_key, least, last = key[-1], leads[-1], holder[-1]
+            linked = new & (holder != leads)
+            yield pa.RecordBatch.from_arrays([pa.array(holder[linked]), pa.array(leads[linked])], ["a", "b"])
+
+    signed = docs.select("text").mapInArrow(sign, "key long, holder long")
+    return signed.repartition("key").sortWithinPartitions("key", "holder").mapInArrow(meet, "a long, b long").distinct()
+
+
+def _without_crowds(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let one set speak for all holders of a signature that very many sets of a slice share.
+
+    The others meet it under a key that only the two have, so a signature that a large part of all
+    sets share doesn't send them all to one task.
+    """
+    order = np.lexsort((owner, key))
+    key, owner = key[order], owner[order]
+    heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+    holders = np.diff(np.r_[heads, len(key)])
+    least = np.repeat(owner[heads], holders)
+    spoken_for = np.repeat(holders >= CROWD, holders) & (owner != least)
+    a, b = np.unique(np.stack([owner[spoken_for], least[spoken_for]]), axis=1)
+    own = mix(a.view(np.uint64) * _STEP + mix(b.view(np.uint64)))
+    return np.r_[key[~spoken_for], own, own], np.r_[owner[~spoken_for], a, b]
 
 
 def overlapping(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
@@ -246,9 +246,9 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     families = connected_components(candidate_links(docs, words, percent))
     # Of equal sets one is compared.
-    compared = families.join(twins, families["node"] == twins["doc_id"], "left_anti")
+    compared = families.join(same_set, families["node"] == same_set["set_hash"])
     members = compared.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
-    compared = stored(compared.join(members, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
+    compared = stored(compared.join(members, "component").select(F.col("same_as").alias("doc_id"), F.col("component").alias("family"), F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
