@@ -15,6 +15,7 @@ from churnwise.llm import (
     line_dedup,
     ngram_join,
     secret_scan,
+    shard_layout,
     source_mixing,
     toxicity,
     unigram_counts,
@@ -95,3 +96,9 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of the sources takes of each document."""
     return source_mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, and its place there; shards hold equally many, equal texts lie together."""
+    dealt = shard_layout.shard_documents(_table(spark, folder, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
