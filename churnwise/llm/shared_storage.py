@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +31,24 @@ def stored(frame: DataFrame) -> DataFrame:
     executor costs later steps nothing."""
     use_checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _new_table(spark: SparkSession) -> str:
+    use_checkpoint_dir(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/table-{uuid4().hex}"
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Like stored, but as a compressed table: smaller, and read back by column."""
+    path = _new_table(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def written_apart(frame: DataFrame, column: str) -> dict[int, DataFrame]:
+    """One table for each of the few values of a whole-number column. Spark knows the size of each and can choose joins by it."""
+    spark, path = frame.sparkSession, _new_table(frame.sparkSession)
+    frame.write.partitionBy(column).parquet(path)
+    values = [row[0] for row in spark.read.schema(frame.schema).parquet(path).select(column).distinct().collect()]
+    rest = frame.drop(column).schema
+    return {value: spark.read.schema(rest).parquet(f"{path}/{column}={value}") for value in values}

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.shared_storage import stored
+from churnwise.llm.shared_storage import stored, written, written_apart
 
 MIN_LETTERS = 5
 MIN_OCCURRENCES = 3
 #: A form occurs at least so many times as often as its variant.
 FORM_RATIO = 2
 #: Words beyond this length are compared by their halves, so that one endless word doesn't add a level per letter.
-LONG_WORD = 64
+LONG_WORD = 32
+#: Each level of the trie is stored in so many files at most.
+LEVEL_FILES = 16
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
@@ -38,12 +40,11 @@ def trie_edges(words: DataFrame) -> DataFrame:
 
 def _trie_neighbours(words: DataFrame) -> DataFrame:
     """Pairs a, b of word hashes that one edit turns into each other, some of them repeated."""
-    edges = stored(trie_edges(words))
-    deepest = edges.agg(F.max("depth")).first()[0] or 0
-    found = edges.sparkSession.createDataFrame([], "a long, b long")
+    parts = F.pmod("node", F.lit(LEVEL_FILES))
+    levels = written_apart(trie_edges(words).repartition("depth", parts), "depth")
+    found = words.sparkSession.createDataFrame([], "a long, b long")
     states = None
-    for depth in range(1, deepest + 1):
-        level = edges.where(F.col("depth") == depth)
+    for depth, level in sorted(levels.items()):
         one, other = level.alias("one"), level.alias("other")
         replaced = one.join(other, (F.col("one.parent") == F.col("other.parent")) & (F.col("one.letter") < F.col("other.letter"))).select(
             F.col("one.node").alias("a"), F.col("other.node").alias("b"), (F.col("one.ends") & F.col("other.ends")).alias("near")
@@ -51,13 +52,13 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
         # One side has a letter more than the other.
         reached = replaced.unionByName(level.select(F.col("node").alias("a"), F.col("parent").alias("b"), (F.col("ends") & F.col("parent_ends")).alias("near")))
         if states is not None:
-            last = edges.where(F.col("depth").between(depth - 1, depth)).alias("other")
+            last = level.unionByName(levels[depth - 1]).alias("other")
             reached = reached.unionByName(
                 states.join(one, F.col("a") == F.col("one.parent"))
                 .join(last, (F.col("b") == F.col("other.parent")) & (F.col("one.letter") == F.col("other.letter")))
                 .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"), (F.col("one.ends") & F.col("other.ends")).alias("near"))
             )
-        states = stored(reached)
+        states = written(reached)
         found = found.unionByName(states.where("near").select("a", "b"))
     return found
 
@@ -111,7 +112,7 @@ def group_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_occurre
     Returns word, form, root, n, n_near, form_n.
     """
     counts = words.where(F.char_length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n"))
-    counts = stored(counts.where(F.col("n") >= min_occurrences))
+    counts = written(counts.where(F.col("n") >= min_occurrences))
     pairs = _trie_neighbours(counts.where(F.char_length("word") <= LONG_WORD)).unionByName(_long_neighbours(counts)).distinct()
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")).select("pair.*")
     named = counts.select(F.xxhash64("word").alias("id"), "word", "n")
@@ -123,7 +124,7 @@ def group_variants(words: DataFrame, min_letters: int = MIN_LETTERS, min_occurre
         .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("first"))
     )
     usual = -F.col("first.rank") >= FORM_RATIO * F.col("n")
-    formed = stored(
+    formed = written(
         counts.join(near, "word", "left").select(
             "word",
             F.when(usual, F.col("first.other")).alias("form"),

@@ -21,8 +21,8 @@ def _edits(word, letters):
 
 def test_word_forms(spark):
     rng = random.Random(3)
-    long = "".join(rng.choice("abé") for _ in range(64))
-    words = [None, "", "abc", "ÀÀÀÀÀ", "àÀÀÀÀ"] * 3 + [long, long + "b", "a" + long, long[:40] + "bb" + long[40:], "a" * 300, "a" * 301] * 3
+    long = "".join(rng.choice("abé") for _ in range(32))
+    words = [None, "", "abc", "ÀÀÀÀÀ", "àÀÀÀÀ"] * 3 + [long, long + "b", "a" + long, long[:20] + "bb" + long[20:], "a" * 300, "a" * 301] * 3
     for _ in range(150):
         base = "".join(rng.choice("abé") for _ in range(rng.randrange(4, 9)))
         words += [base] * rng.choice([1, 2, 3, 3, 5, 6, 12, 40])
