@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import AS_OF
-from churnwise.functions.dates import month_sequence, month_start
+from churnwise.functions.dates import month_sequence, month_start, months_since
 from churnwise.operators.calendar import MonthRange
 
 
@@ -106,3 +106,28 @@ def active_members_as_of(
         .groupBy("branch_id", "plan")
         .agg(F.count("user_id").alias("active_members"))
     )
+
+
+def membership_survival(memberships: DataFrame, members: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of memberships still running after each number of months, by branch and plan (Kaplan-Meier estimate).
+
+    A membership's length counts months from its start month to its end month, or to the cut-off's while it is open.
+    Open memberships are at risk up to their length, but never count as ended. Unknown members,
+    later starts and ends before the start are left out.
+    """
+    cutoff = F.lit(as_of).cast("date")
+    known = memberships.where((F.col("start_date") <= cutoff) & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
+    lengths = (
+        known.join(members.select("user_id", F.col("branch_id").cast("int").alias("branch_id")), "user_id")
+        .groupBy("branch_id", "plan", months_since(F.coalesce("end_date", cutoff), "start_date").alias("months"))
+        .agg(F.count("*").alias("held"), F.count("end_date").alias("ended"))
+    )
+    # From here on there is one row per group and month.
+    none = F.lit(0).cast("long")
+    every_month = lengths.groupBy("branch_id", "plan").agg(F.max("months").alias("longest")).select("branch_id", "plan", F.explode(F.sequence(F.lit(0), "longest")).alias("months"))
+    filled = lengths.unionByName(every_month.select("*", none.alias("held"), none.alias("ended"))).groupBy("branch_id", "plan", "months")
+    group = Window.partitionBy("branch_id", "plan")
+    at_risk = F.sum("held").over(group.orderBy(F.col("months").desc()))
+    risks = filled.agg(F.sum("held").alias("held"), F.sum("ended").alias("ended")).withColumn("at_risk", at_risk)
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(group.orderBy("months"))
+    return risks.select("branch_id", "plan", "months", "at_risk", "ended", survival.alias("survival"))

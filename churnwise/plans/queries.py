@@ -14,11 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import AS_OF
-from churnwise.operators import checks, staging
+from churnwise.operators import billing, branches, checks, memberships, revenue, staging
 from churnwise.plans import batches, layers, loading
 from churnwise.plans.models import Models
 from churnwise.plans.warehouse import TableStore
-from churnwise.sources.landing import read_landing
+from churnwise.sources.landing import read_landing, read_table
 from churnwise.sources.schemas import LANDING
 
 
@@ -246,6 +246,59 @@ def dormant_members_monthly(spark: SparkSession, folder: str, as_of: dt.date = A
     return models(spark, folder, as_of).dormant_members_monthly
 
 
+# -- branches over time and revenue ------------------------------------------------------
+
+
+def member_branch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Home branch of each member over time."""
+    return branches.member_branch_history(read_table(spark, folder, "branch_changes"), read_table(spark, folder, "members"))
+
+
+def _visits(spark: SparkSession, folder: str) -> DataFrame:
+    return branches.placed_visits(read_table(spark, folder, "workouts"), read_table(spark, folder, "checkin_places"))
+
+
+def visits_away_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-ins away from the home branch of the day, per month, home branch and visited branch."""
+    return branches.visits_away_monthly(_visits(spark, folder), member_branch_history(spark, folder))
+
+
+def branch_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose check-ins have moved to another branch than their home branch, per month."""
+    return branches.branch_transfers(_visits(spark, folder), member_branch_history(spark, folder))
+
+
+def branch_member_flow(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Monthly balance of each branch's members, by the branch held at the time."""
+    m = models(spark, folder, as_of)
+    return branches.branch_member_flow(m.core_memberships, member_branch_history(spark, folder), m.months)
+
+
+def _billing(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.latest_by_id(read_table(spark, folder, "subscriptions"), "subscription_id", "loaded_at")
+
+
+def deferred_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed, earned and still unearned revenue per month and branch."""
+    return revenue.deferred_revenue_monthly(_billing(spark, folder), read_table(spark, folder, "members"))
+
+
+def revenue_movements_monthly(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """New, returned, expanded, contracted and lost revenue per month and branch."""
+    return revenue.revenue_movements_monthly(_billing(spark, folder), read_table(spark, folder, "members"), as_of)
+
+
+def membership_survival(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Share of memberships still running after each number of months, by branch and plan."""
+    m = models(spark, folder, as_of)
+    return memberships.membership_survival(m.core_memberships, m.members, as_of)
+
+
+def class_attendance_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Attendance of each class by branch, weekday and hour, average and peak."""
+    return branches.class_attendance_by_hour(dedupe_checkins(spark, folder), read_table(spark, folder, "checkin_places"))
+
+
 # -- rules and staging ----------------------------------------------------------------
 
 

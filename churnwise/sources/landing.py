@@ -6,9 +6,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnwise.sources.schemas import LANDING
+from churnwise.sources.schemas import TABLES
 
 
 @dataclass(frozen=True)
@@ -21,11 +20,8 @@ class Landing:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read landing table ``name`` from ``folder/name.parquet``, projected onto
-    its declared schema (columns in declared order, declared types)."""
-    schema = LANDING[name]
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read landing table ``name`` from ``folder/name.parquet`` with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:

@@ -40,8 +40,23 @@ WORKOUTS = T.StructType(
     ]
 )
 
+BRANCH_CHANGES = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("branch_id", T.IntegerType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+CHECKIN_PLACES = T.StructType([T.StructField("workout_id", T.LongType()), T.StructField("branch_id", T.IntegerType())])
+
 LANDING = {"members": MEMBERS, "subscriptions": SUBSCRIPTIONS, "workouts": WORKOUTS}
 
+#: The landing tables of the staging load, and those that only some models read.
+TABLES = LANDING | {"branch_changes": BRANCH_CHANGES, "checkin_places": CHECKIN_PLACES}
+
 
 # Columns stamped by the landing process, absent from the source feeds.
 LANDING_STAMPS = ("updated_at", "loaded_at")

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("members", "subscriptions", "workouts")
+TABLES = ("members", "subscriptions", "workouts", "branch_changes", "checkin_places")
 
 
 def _norm(v):
