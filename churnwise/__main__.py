@@ -4,7 +4,7 @@
     python -m churnwise build-reports --landing /data/landing
 
 ``query`` writes the query's rows as Parquet to ``--out`` (a new folder);
-the jobs write to the versioned table store of the session
+the jobs write to the stored tables of the session
 (``spark.churnwise.warehouse.dir``, else under ``spark.checkpoint.dir``) and
 print the row counts they report.
 """
@@ -25,9 +25,10 @@ JOBS = {
     "build-reports": queries.build_reporting_models,
     "rebuild": queries.rebuild_all_layers,
     "load-staging": queries.load_staging,
-    "load-csv": queries.load_raw_csv,
+    "load-csv": queries.load_csv_feeds,
     "load-staging-quarantine": queries.load_staging_quarantine,
     "upsert-billing": queries.upsert_billing_batches,
+    "close-months": queries.close_months,
     "refresh": queries.incremental_refresh,
 }
 

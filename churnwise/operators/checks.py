@@ -113,13 +113,18 @@ def check_castable(tables: dict[str, DataFrame]) -> DataFrame:
     return _shape(bad, "workouts", "castable", "workout_time")
 
 
-def staging_violations(tables: dict[str, DataFrame]) -> DataFrame:
+def staging_violations(
+    tables: dict[str, DataFrame], filled: dict[str, DataFrame] | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """Every staging rule violation. Source billing and check-in ids are
-    replaced during staging, so only the member key is checked for repeats."""
+    replaced during staging, so only the member key is checked for repeats.
+
+    Where a value may be NULL only because it was unreadable, ``filled`` gives the tables in which to look for
+    missing values and ``keys`` the member rows with a readable id."""
     return union_all(
         [
-            check_primary_key(tables, only=("members",)),
-            check_not_null(tables),
+            check_primary_key({"members": tables["members"] if keys is None else keys}, only=("members",)),
+            check_not_null(filled or tables),
             check_foreign_key(tables),
             check_accepted_values(tables),
             check_max_length(tables),

@@ -1,15 +1,9 @@
 """Layered builds: core models, reports, and the full rebuild from landing.
 
-Every stored model is written to the versioned store and read back before
-anything depends on it: the stored copy is a snapshot that later input
-changes do not alter, and reading it back cuts the lineage so that shared
-models (memberships feed eight others) are computed once. All models of a
-run come from the same DataFrames over the landing tables, whose file
-listing is fixed when they are created, so they see one consistent input.
-
-A run id is derived from the input files, so a run stopped half way and
-started again reuses every table it had completed and rebuilds the rest;
-tables become readable only when the whole layer is published at once.
+Every stored model is read back before anything depends on it: the stored copy is a snapshot that
+later input changes do not alter, and shared models (memberships feed eight others) are computed
+once. All models of a build come from the same DataFrames over the landing tables, whose files are
+listed when they are created, so they see one consistent input. A build that stops leaves the one before it current.
 """
 
 from __future__ import annotations
@@ -21,102 +15,77 @@ from pyspark.sql import functions as F
 
 from churnwise.config import AS_OF
 from churnwise.plans import loading
+from churnwise.plans.builds import Build, Builds
 from churnwise.plans.models import CORE_MODELS, REPORT_KEYS, STORED_REPORTS, VIEW_REPORTS, Models
-from churnwise.plans.warehouse import TableStore
 from churnwise.sources.landing import Landing
 
 
-def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame(sorted(counts.items()), "model_name string, row_count bigint")
+def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    return spark.createDataFrame(sorted((name, df.count()) for name, df in tables.items()), "model_name string, row_count bigint")
 
 
-def _snapshot(models: Models, store: TableStore, name: str, run_id: str, versions: dict[str, str]) -> DataFrame:
-    """Write model ``name`` (unless this run already did), read it back, and
-    make the models graph use the stored copy from now on."""
-    path = store.write(name, getattr(models, name), run_id)
-    versions[name] = path
-    stored = models.spark.read.parquet(path)
-    setattr(models, name, stored)
+def _store(models: Models, names: tuple[str, ...], build: Build) -> dict[str, DataFrame]:
+    """Store the named models in order; each is used by those after it from then on."""
+    stored = {}
+    for name in names:
+        stored[name] = build.write(name, getattr(models, name))
+        setattr(models, name, stored[name])
     return stored
 
 
-# Version of the model definitions; part of every run id, so tables stored
-# by other definitions are never reused by a resumed run.
-MODELS_LAYOUT = "models-v2"
+def present(df: DataFrame, name: str) -> DataFrame:
+    """Report rows sorted by the report's key columns, NULLs last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in REPORT_KEYS[name]])
 
 
-def run_id_for(models: Models, store: TableStore, layer: str) -> str:
-    return store.run_for(
-        [models.members, models.subscriptions, models.workouts], layer, models.as_of.isoformat(), MODELS_LAYOUT
-    )
+def _register(core: dict[str, DataFrame], reports: dict[str, DataFrame]) -> None:
+    for name, df in core.items():
+        df.createOrReplaceTempView(name)
+    for name, df in reports.items():
+        present(df, name).createOrReplaceTempView(name)
 
 
-def build_core_models(models: Models, store: TableStore, run_id: str | None = None) -> dict[str, str]:
-    """Store the ten core models of ``models``, publish them together and register
-    each under its name as a temporary view. Returns ``{model: path}``."""
-    run_id = run_id or run_id_for(models, store, "core")
-    versions: dict[str, str] = {}
-    stored = {name: _snapshot(models, store, name, run_id, versions) for name in CORE_MODELS}
-    store.publish(versions, {"core_run": run_id, **store.finished(run_id)})
-    for name, df in stored.items():
-        df.createOrReplaceTempView(name)
-    return versions
-
-
-def build_reporting_models(
-    models: Models, store: TableStore, run_id: str | None = None, core_stored: bool = False
-) -> dict[str, DataFrame]:
-    """Build the six reports over stored core models: the retention rows and
-    cohort revenue are stored as snapshots, the other four are registered as
-    temporary views re-evaluated on each read and presented sorted by their
-    key columns, NULLs last. core_stored: ``models`` already reads stored core
-    models. Returns the report DataFrames by name."""
-    run_id = run_id or run_id_for(models, store, "reports")
-    if not core_stored:
-        build_core_models(models, store)
-    versions: dict[str, str] = {}
-    reports: dict[str, DataFrame] = {}
-    for name in STORED_REPORTS:
-        reports[name] = _snapshot(models, store, name, run_id, versions)
-    store.publish(versions, {"report_run": run_id, **store.finished(run_id)})
-    for name in VIEW_REPORTS:
-        reports[name] = getattr(models, name)
-        present(reports[name], name).createOrReplaceTempView(name)
-    for name in STORED_REPORTS:
-        present(reports[name], name).createOrReplaceTempView(name)
-    return reports
+def _reports(models: Models, build: Build) -> dict[str, DataFrame]:
+    """Two reports are stored; the other four are views, evaluated again on each read."""
+    return _store(models, STORED_REPORTS, build) | {name: getattr(models, name) for name in VIEW_REPORTS}
 
 
-def present(df: DataFrame, name: str) -> DataFrame:
-    """Report rows sorted by the report's key columns, NULLs last."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in REPORT_KEYS[name]])
+def build_core_models(models: Models, builds: Builds) -> dict[str, DataFrame]:
+    """Store the ten core models together and register each under its name as a temporary view."""
+    build = builds.start()
+    core = _store(models, CORE_MODELS, build)
+    build.finish()
+    _register(core, {})
+    return core
+
+
+def build_reporting_models(models: Models, builds: Builds) -> dict[str, DataFrame]:
+    """Store the core models and, on top of them, the six reports; all are registered as temporary views,
+    the reports sorted by their key columns, NULLs last."""
+    build = builds.start()
+    core = _store(models, CORE_MODELS, build)
+    reports = _reports(models, build)
+    build.finish()
+    _register(core, reports)
+    return reports
 
 
-def core_model_counts(models: Models, store: TableStore) -> DataFrame:
-    versions = build_core_models(models, store)
-    spark = models.spark
-    return _counts(spark, {n: spark.read.parquet(p).count() for n, p in versions.items()})
+def core_model_counts(models: Models, builds: Builds) -> DataFrame:
+    return _counts(models.spark, build_core_models(models, builds))
 
 
-def report_counts(models: Models, store: TableStore) -> DataFrame:
-    reports = build_reporting_models(models, store)
-    return _counts(models.spark, {n: df.count() for n, df in reports.items()})
+def report_counts(models: Models, builds: Builds) -> DataFrame:
+    return _counts(models.spark, build_reporting_models(models, builds))
 
 
-def rebuild_all_layers(landing: Landing, store: TableStore, as_of: dt.date = AS_OF) -> DataFrame:
+def rebuild_all_layers(landing: Landing, builds: Builds, as_of: dt.date = AS_OF) -> DataFrame:
     """Stage with quarantine, then build every core model and report from the
-    staged rows. Output: one row per stored table or view with its row count."""
-    spark = landing.members.sparkSession
-    run_id = store.run_for(
-        [landing.members, landing.subscriptions, landing.workouts], "rebuild", as_of.isoformat(), MODELS_LAYOUT
-    )
-    staged = loading.load_staging_quarantine(landing, store, run_id)
-    read = {n: spark.read.parquet(p) for n, p in staged.versions.items()}
-    counts = {n: df.count() for n, df in read.items()}
-    models = Models(read["stg_users"], read["stg_subscriptions"], read["stg_workouts"], as_of)
-    core = build_core_models(models, store, run_id + "-core")
-    counts.update({n: spark.read.parquet(p).count() for n, p in core.items()})
-    reports = build_reporting_models(models, store, run_id + "-reports", core_stored=True)
-    store.publish({}, store.finished(run_id))
-    counts.update({n: df.count() for n, df in reports.items()})
-    return _counts(spark, counts)
+    staged rows, all in one build. Output: one row per stored table or view with its row count."""
+    build = builds.start()
+    staged = loading.write_staging(landing, build)
+    models = Models(staged["stg_users"], staged["stg_subscriptions"], staged["stg_workouts"], as_of)
+    core = _store(models, CORE_MODELS, build)
+    reports = _reports(models, build)
+    build.finish()
+    _register(core, reports)
+    return _counts(models.spark, staged | core | reports)

@@ -3,15 +3,13 @@ quarantine (set bad rows aside)."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import checks, staging
-from churnwise.plans.warehouse import TableStore, new_run_id
+from churnwise.plans.builds import Build, Builds
 from churnwise.sources.landing import Landing
-from churnwise.sources.raw import NULL_TOKEN, read_raw_csv, type_raw, unparseable
+from churnwise.sources.raw import NULL_TOKEN, read_raw_csv, readable, type_raw, unparseable
 from churnwise.sources.schemas import LANDING
 
 STAGING_TABLES = ("stg_users", "stg_subscriptions", "stg_workouts")
@@ -54,34 +52,38 @@ def _refuse_if_any(violations: DataFrame) -> None:
     found.unpersist()
 
 
-def load_raw_csv(
-    spark: SparkSession, paths: dict[str, str], store: TableStore, null_token: str = NULL_TOKEN, run_id: str | None = None
-) -> dict[str, str]:
-    """Strict staging load from raw CSV feeds (``paths`` by landing table). A value
-    that is present but does not parse as its column's type refuses the whole
-    load, as does any broken staging rule; see ``load_staging``."""
-    raw = {table: read_raw_csv(spark, paths[table], table, null_token) for table in LANDING}
-    _refuse_if_any(checks.union_all([unparseable(df, table) for table, df in raw.items()]))
-    return load_staging(Landing(**{table: type_raw(df, table) for table, df in raw.items()}), store, run_id)
+def load_csv_feeds(spark: SparkSession, paths: dict[str, str], builds: Builds, null_token: str = NULL_TOKEN) -> dict[str, DataFrame]:
+    """Load the CSV exports (``paths`` by landing table) into raw tables of text and on into typed staging tables.
 
+    Every value and rule is checked first. One report lists the values that do not read as their column's type and all broken
+    staging rules; an unreadable value counts under no other rule. With any entry the load fails with ``LoadRejected``, and
+    staging stays as it was. Otherwise raw and staging tables are stored together, in place of earlier ones.
+    """
+    build = builds.start()
+    raw = {table: build.write(f"raw_{table}", read_raw_csv(spark, paths[table], table, null_token)) for table in LANDING}
+    typed = {table: type_raw(df, table) for table, df in raw.items()}
+    members = raw["members"].where(readable("members", "user_id"))
+    unreadable = [unparseable(df, table) for table, df in raw.items()]
+    _refuse_if_any(checks.union_all([checks.staging_violations(typed, filled=raw, keys=type_raw(members, "members")), *unreadable]))
+    stored = _write_clean(Landing(**typed), build)
+    build.finish()
+    return stored
 
-def load_staging(landing: Landing, store: TableStore, run_id: str | None = None) -> dict[str, str]:
-    """Check every staging rule first; on any violation raise ``LoadRejected``
-    (carrying the violations) and write nothing. Otherwise write the three
-    staging tables and publish them together; a rerun publishes new versions
-    in their place, never appending."""
-    _refuse_if_any(checks.staging_violations(_tables(landing)))
-    run_id = run_id or new_run_id()
+
+def _write_clean(landing: Landing, build: Build) -> dict[str, DataFrame]:
     t = staged(landing)
-    versions = {name: store.write(name, t[name], run_id) for name in STAGING_TABLES}
-    store.publish(versions)
-    return versions
+    return {name: build.write(name, t[name]) for name in STAGING_TABLES}
 
 
-@dataclass(frozen=True)
-class QuarantineResult:
-    versions: dict[str, str]
-    counts: DataFrame
+def load_staging(landing: Landing, builds: Builds) -> dict[str, DataFrame]:
+    """Check every staging rule first; on any violation raise ``LoadRejected``
+    (carrying the violations) and write nothing. Otherwise store the three
+    staging tables together, in place of earlier ones."""
+    _refuse_if_any(checks.staging_violations(_tables(landing)))
+    build = builds.start()
+    stored = _write_clean(landing, build)
+    build.finish()
+    return stored
 
 
 def quarantine_rows(t: dict[str, DataFrame]) -> DataFrame:
@@ -101,20 +103,21 @@ def quarantine_rows(t: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def load_staging_quarantine(landing: Landing, store: TableStore, run_id: str | None = None) -> QuarantineResult:
+def write_staging(landing: Landing, build: Build) -> dict[str, DataFrame]:
     """Stage every row that passes its table's rules and quarantine the rest
     (with the rules broken). Billing rows and check-ins of a quarantined or
-    unknown member fail the member rule. All four tables are published
-    together. Returns per-table loaded and quarantined row counts, read back
-    from the written tables."""
-    run_id = run_id or new_run_id()
+    unknown member fail the member rule."""
     t = staged(landing)
-    names = STAGING_TABLES + ("quarantine",)
-    frames = {**{n: t[n] for n in STAGING_TABLES}, "quarantine": quarantine_rows(t)}
-    versions = {name: store.write(name, frames[name], run_id) for name in names}
-    store.publish(versions)
+    return _write_clean(landing, build) | {"quarantine": build.write("quarantine", quarantine_rows(t))}
+
+
+def load_staging_quarantine(landing: Landing, builds: Builds) -> DataFrame:
+    """Store staging and quarantine together, in place of earlier ones. Returns loaded and quarantined row
+    counts of each landing table, read back from the stored tables."""
+    build = builds.start()
+    read = write_staging(landing, build)
+    build.finish()
     spark = landing.members.sparkSession
-    read = {n: spark.read.parquet(versions[n]) for n in names}
     q = read["quarantine"].groupBy("table_name").agg(F.count(F.lit(1)).alias("quarantined_rows"))
     loaded = (
         read["stg_users"].select(F.lit("members").alias("table_name"))
@@ -124,7 +127,7 @@ def load_staging_quarantine(landing: Landing, store: TableStore, run_id: str | N
         .agg(F.count(F.lit(1)).alias("loaded_rows"))
     )
     tables = spark.createDataFrame([("members",), ("subscriptions",), ("workouts",)], "table_name string")
-    counts = (
+    return (
         tables.join(loaded, "table_name", "left")
         .join(q, "table_name", "left")
         .select(
@@ -133,4 +136,3 @@ def load_staging_quarantine(landing: Landing, store: TableStore, run_id: str | N
             F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
         )
     )
-    return QuarantineResult(versions, counts)

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import AS_OF
 from churnwise.operators import billing, branches, checks, memberships, revenue, staging
-from churnwise.plans import batches, layers, loading
+from churnwise.plans import closing, layers, loading, refresh
+from churnwise.plans.builds import Builds, stored_under
 from churnwise.plans.models import Models
-from churnwise.plans.warehouse import TableStore
 from churnwise.sources.landing import read_landing, read_table
 from churnwise.sources.schemas import LANDING
 
@@ -362,30 +363,31 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return staging.surrogate_keys(read_landing(spark, folder).subscriptions, "subscription_id")
 
 
-def load_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the strict staging load into the session's warehouse and return its
-    rule violations (empty when the load was written)."""
+def _or_violations(spark: SparkSession, load: Callable[[], object]) -> DataFrame:
+    """The rule violations that made a load fail; none when it was written."""
     try:
-        loading.load_staging(read_landing(spark, folder), TableStore.for_session(spark))
+        load()
     except loading.LoadRejected as rejected:
         return rejected.violations
     return spark.createDataFrame([], checks.VIOLATIONS)
 
 
-def load_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The strict staging load from raw feeds members.csv, subscriptions.csv and
-    workouts.csv; values that do not parse are violations too."""
+def load_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the strict staging load into the session's warehouse and return its
+    rule violations (empty when the load was written)."""
+    return _or_violations(spark, lambda: loading.load_staging(read_landing(spark, folder), Builds.for_session(spark, "staging")))
+
+
+def load_csv_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict staging load from the CSV exports members, subscriptions and workouts in
+    ``folder``, each a file or a folder of files; returns unreadable values and rule violations."""
     paths = {table: f"{folder}/{table}.csv" for table in LANDING}
-    try:
-        loading.load_raw_csv(spark, paths, TableStore.for_session(spark))
-    except loading.LoadRejected as rejected:
-        return rejected.violations
-    return spark.createDataFrame([], checks.VIOLATIONS)
+    return _or_violations(spark, lambda: loading.load_csv_feeds(spark, paths, Builds.for_session(spark, "staging")))
 
 
 def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Run the quarantine load into the session's warehouse; per-table counts."""
-    return loading.load_staging_quarantine(read_landing(spark, folder), TableStore.for_session(spark)).counts
+    return loading.load_staging_quarantine(read_landing(spark, folder), Builds.for_session(spark, "staging"))
 
 
 # -- stored layers -------------------------------------------------------------------
@@ -393,32 +395,37 @@ def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_core_models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store the ten core models in the session's warehouse; row counts."""
-    return layers.core_model_counts(models(spark, folder, as_of), TableStore.for_session(spark))
+    return layers.core_model_counts(models(spark, folder, as_of), Builds.for_session(spark, "core"))
 
 
 def build_reporting_models(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Store two reports and register four views over stored core models."""
-    return layers.report_counts(models(spark, folder, as_of), TableStore.for_session(spark))
+    return layers.report_counts(models(spark, folder, as_of), Builds.for_session(spark, "reports"))
 
 
 def rebuild_all_layers(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Landing -> staging with quarantine -> core -> reports; row counts."""
-    return layers.rebuild_all_layers(read_landing(spark, folder), TableStore.for_session(spark, "rebuild"), as_of)
+    return layers.rebuild_all_layers(read_landing(spark, folder), Builds.for_session(spark, "rebuild"), as_of)
 
 
 # -- landing batches -------------------------------------------------------------------
 
 
-def _landing_store(spark: SparkSession, folder: str, job: str) -> TableStore:
-    """The store that belongs to a landing folder: new files in it are new batches."""
-    name = hashlib.sha256(f"{folder.rstrip('/')}|{batches.STATE_LAYOUT}".encode()).hexdigest()[:20]
-    return TableStore.for_session(spark, f"{job}/{name}")
+def _name_of(folder: str) -> str:
+    """Tables kept up to date belong to the landing folder they are fed from."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:20]
 
 
 def upsert_billing_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge billing rows into the billing table, one landing day after the
-    other, from the first row not applied yet; returns the current table."""
-    return batches.upsert_billing_batches(read_landing(spark, folder).subscriptions, _landing_store(spark, folder, "billing"))
+    """Merge the billing rows that haven't been applied yet into the billing table; returns its current rows."""
+    return refresh.upsert_billing_batches(read_table(spark, folder, "subscriptions"), stored_under(spark, f"billing/{_name_of(folder)}"))
+
+
+def close_months(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Publish the churn report of each month that hasn't been closed yet, and compare all published ones with
+    what is known now."""
+    landing = read_landing(spark, folder)
+    return closing.close_months(landing.members, landing.subscriptions, Builds.for_session(spark, f"closed/{_name_of(folder)}"), as_of)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -426,5 +433,6 @@ def incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     yet; returns monthly churn after the last one. Each cut-off has its own
     stored models, so a new one starts from the first landing day."""
     landing = read_landing(spark, folder)
-    store = _landing_store(spark, folder, f"refresh/{as_of.isoformat()}")
-    return batches.incremental_refresh(landing.members, landing.subscriptions, landing.workouts, store, as_of).rep_churn_monthly
+    builds = Builds.for_session(spark, f"refresh/{as_of.isoformat()}/{_name_of(folder)}")
+    refreshed = refresh.incremental_refresh(landing.members, landing.subscriptions, landing.workouts, builds, as_of)
+    return (refreshed or Models.from_landing(landing, as_of)).rep_churn_monthly

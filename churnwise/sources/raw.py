@@ -1,14 +1,14 @@
 """Raw CSV feeds: every column arrives as text and is typed explicitly.
 
-The CSV dialect is a header row, commas, double-quote escapes and UTF-8. The
-reader keeps files splittable (no multi-line records) and fails fast on a
-malformed line. An empty quoted field stays an empty string: only the
+The CSV dialect is a header row, commas, double-quote escapes and UTF-8. Quoted text may hold line
+breaks, so one task reads a whole file; large feeds come as folders of files. The reader fails fast on a
+malformed record. An empty quoted field stays an empty string: only the
 ``null_token`` reads as NULL, so ``""`` and a missing value stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, null_token: str = N
         spark.read.schema(all_strings(LANDING[table]))
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .option("nullValue", null_token)
         .option("emptyValue", "")
@@ -56,6 +58,11 @@ def type_raw(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(cols)
 
 
+def readable(table: str, column: str) -> Column:
+    """True where a raw value is missing or reads as its column's type."""
+    return F.col(column).isNull() | _typed(column, LANDING[table][column].dataType).isNotNull()
+
+
 def unparseable(raw: DataFrame, table: str) -> DataFrame:
     """Raw values that are present but do not parse as their declared type:
     (table_name, rule, column_name, value, n_rows)."""

@@ -1,25 +1,14 @@
 """Streaming jobs that keep check-in and billing aggregates current.
 
-Sources are file streams of landing rows (Parquet), arriving in landing
-order. No watermark is set, so no row is ever dropped for lateness: a late
-check-in simply adds to the count of its own month.
-
-Counts and sums are kept without a state store: every micro-batch writes
-the partial aggregate of its own rows to a ``BatchLog`` (exactly once per
-batch id), and the current table is the sum of all partials, a partial
-aggregate itself. Restarting from the checkpoint resumes after the last
-committed batch; a batch that wrote but did not commit is replayed and its
-write is skipped, so nothing is lost or counted twice.
-
-De-duplication needs to know whether an id was seen before, so it keeps the
-first arrival per id in Spark's state store and appends only ids whose first
-arrival is in the current batch.
+Sources are file streams of landing rows (Parquet), arriving in landing order. Each job is one streaming
+aggregate whose state Spark keeps in its checkpoint. No watermark is set, so no row is dropped for
+lateness: a late check-in simply adds to the count of its own month. After every micro-batch the rows that
+changed are added to an ordinary Parquet table with the number of the batch; the current table is the last row of
+each key. A batch replayed after a stop adds the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,12 +18,15 @@ from churnwise.operators import engagement
 from churnwise.operators.calendar import MonthRange
 from churnwise.operators.memberships import with_empty_months
 from churnwise.sources.schemas import SUBSCRIPTIONS, WORKOUTS
-from churnwise.streaming.batchlog import BatchLog
 
-ACTIVITY_PARTIAL = "user_id bigint, activity_month date, workouts_done bigint"
-PAYMENT_PARTIAL = "user_id bigint, subscription_month date, payment decimal(20,2), priced bigint"
-TOTALS_PARTIAL = "month date, branch_id int, plan string, total_workouts bigint"
-DEDUPE_ROWS = "workout_id bigint, user_id bigint, workout_date date, workout_time string, workout_type string, loaded_at timestamp"
+ACTIVITY = "user_id bigint, activity_month date, workouts_done bigint"
+PAYMENTS = "user_id bigint, subscription_month date, payment decimal(20,2)"
+TOTALS = "month date, branch_id int, plan string, total_workouts bigint"
+FIRST_ARRIVALS = "workout_id bigint, loaded_at timestamp, user_id bigint, workout_date date, workout_time string, workout_type string"
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -49,172 +41,79 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_trigge
     )
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-# -- check-ins per member and month ------------------------------------------------------
-
-
-def stream_activity_by_month(workouts: DataFrame, log: BatchLog, checkpoint: str) -> StreamingQuery:
-    """Write each batch's check-in counts per (user, month) to ``log``."""
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the
+    checkpoint) unless the session chose a provider: one state row per
+    member-month or check-in id does not fit in executor memory on a large feed."""
+    if spark.conf.get(STATE_PROVIDER, IN_MEMORY_STATE) == IN_MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(engagement.activity_by_month(batch), batch_id)
 
-    return _run(workouts, handle, checkpoint)
+def _keep(current: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Add the rows that each micro-batch changes to the table."""
+    use_disk_state(current.sparkSession)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-def current_activity_by_month(log: BatchLog) -> DataFrame:
     return (
-        log.read(ACTIVITY_PARTIAL)
-        .groupBy("user_id", "activity_month")
-        .agg(F.sum("workouts_done").cast("bigint").alias("workouts_done"))
+        current.writeStream.outputMode("update")
+        .foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
-# -- billed amount per member and month ----------------------------------------------------
+def _current(spark: SparkSession, table: str, schema: str, keys: int) -> DataFrame:
+    """The last row of each key; the key is the first so many columns."""
+    rows = spark.read.schema(schema + ", batch bigint").parquet(table)
+    names = [c for c in rows.columns if c != "batch"]
+    last = F.max_by(F.struct(*names[keys:]), "batch").alias("last")
+    return rows.groupBy(*names[:keys]).agg(last).select(*names[:keys], "last.*")
 
 
-def stream_monthly_payments(subscriptions: DataFrame, log: BatchLog, checkpoint: str) -> StreamingQuery:
-    """Write each batch's billed sums per (user, start month) to ``log``, with
-    the number of priced rows so that an all-NULL group stays NULL."""
+def stream_activity_by_month(workouts: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep check-ins per member and month."""
+    return _keep(engagement.activity_by_month(workouts), table, checkpoint)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(
-            F.col("user_id").cast("bigint").alias("user_id"),
-            month_start("start_date").alias("subscription_month"),
-        ).agg(
-            F.sum("price").cast("decimal(20,2)").alias("payment"),
-            F.count("price").alias("priced"),
-        )
-        log.write(partial, batch_id)
 
-    return _run(subscriptions, handle, checkpoint)
+def current_activity_by_month(spark: SparkSession, table: str) -> DataFrame:
+    return _current(spark, table, ACTIVITY, 2)
 
 
-def current_monthly_payments(log: BatchLog) -> DataFrame:
-    return (
-        log.read(PAYMENT_PARTIAL)
-        .groupBy("user_id", "subscription_month")
-        .agg(F.sum("payment").alias("payment"), F.sum("priced").alias("priced"))
-        .select(
-            "user_id",
-            "subscription_month",
-            F.when(F.col("priced") > 0, F.col("payment")).cast("decimal(20,2)").alias("payment"),
-        )
-    )
-
-
-# -- check-ins per month, branch and covering plan -----------------------------------------
-
-
-def _static_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write the static side of a stream once and read it back; a restarted
-    job finds the snapshot and reuses it, so replayed batches join the same
-    rows. An attempt that stopped half-way is left alone: each has its own
-    folder, and the first complete one counts."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def stream_monthly_payments(subscriptions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep the billed amount per member and start month; it stays NULL while no row has a price."""
+    paid = subscriptions.groupBy("user_id", month_start("start_date").alias("subscription_month"))
+    return _keep(paid.agg(F.sum("price").cast("decimal(20,2)").alias("payment")), table, checkpoint)
 
-    def complete() -> list[str]:
-        attempts = [st.getPath().toString() for st in fs.listStatus(root)] if fs.exists(root) else []
-        return sorted(a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a + "/_SUCCESS")))
 
-    if not complete():
-        df.write.mode("errorifexists").parquet(f"{path}/attempt={uuid4().hex[:12]}")
-    return spark.read.parquet(complete()[0])
+def current_monthly_payments(spark: SparkSession, table: str) -> DataFrame:
+    return _current(spark, table, PAYMENTS, 2)
 
 
 def stream_monthly_workout_totals(
-    workouts: DataFrame,
-    memberships: DataFrame,
-    members: DataFrame,
-    months: MonthRange,
-    log: BatchLog,
-    checkpoint: str,
+    workouts: DataFrame, memberships: DataFrame, members: DataFrame, months: MonthRange, table: str, checkpoint: str
 ) -> StreamingQuery:
-    """Join each batch of check-ins to the memberships of known members and
-    write partial totals per (month, branch, plan); uncovered check-ins count
-    under a NULL plan. Memberships of known members and the branch lookup are
-    snapshotted once next to the checkpoint, so a batch only joins its own
-    check-ins against stored tables."""
-    known = _static_snapshot(memberships.join(members.select("user_id"), "user_id", "left_semi"), checkpoint + "_static/memberships")
-    branches = _static_snapshot(members.select("user_id", "branch_id"), checkpoint + "_static/branches")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        visits = engagement.daily_visits(batch, months).join(branches, "user_id", "left")
-        paired = engagement.covered_visits(visits, known, "left")
-        partial = paired.groupBy(month_start("workout_date").alias("month"), "branch_id", "plan").agg(
-            F.sum("n").cast("bigint").alias("total_workouts")
-        )
-        log.write(partial, batch_id)
-
-    return _run(workouts, handle, checkpoint)
-
-
-def current_monthly_workout_totals(log: BatchLog, calendar: DataFrame) -> DataFrame:
-    """Summed partial totals, plus (month, NULL, NULL, 0) for calendar months
-    without check-ins."""
-    totals = (
-        log.read(TOTALS_PARTIAL)
-        .groupBy("month", "branch_id", "plan")
-        .agg(F.sum("total_workouts").cast("bigint").alias("total_workouts"))
-    )
-    return with_empty_months(totals, calendar, ["branch_id", "plan"], "total_workouts")
-
-
-# -- first arrival of each check-in id ---------------------------------------------------
-
-
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    """Keep check-ins per month, the member's branch and covering plan; uncovered check-ins count under a
+    NULL plan. Pass memberships and members as stored tables, so that a restarted job joins the same rows."""
+    known = memberships.join(members.select("user_id"), "user_id", "left_semi")
+    visits = workouts.where(months.contains_day(F.col("workout_date"))).select("user_id", "workout_date")
+    placed = visits.join(members.select("user_id", "branch_id"), "user_id", "left")
+    totals = engagement.covered_visits(placed, known, "left").groupBy(month_start("workout_date").alias("month"), "branch_id", "plan")
+    return _keep(totals.agg(F.count("*").alias("total_workouts")), table, checkpoint)
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, snapshotted to the
-    checkpoint) unless the session chose a provider: one state row per
-    check-in id does not fit in executor memory on a large feed."""
-    if spark.conf.get(STATE_PROVIDER, IN_MEMORY_STATE) == IN_MEMORY_STATE:
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
-
-
-def stream_dedupe_checkins(workouts: DataFrame, log: BatchLog, checkpoint: str) -> StreamingQuery:
-    """Append the first arrival (smallest loaded_at) of each workout_id once.
-
-    A streaming aggregate keeps, per id, the earliest row and the first and
-    last micro-batch (batch timestamp) the id was seen in; in update mode a
-    batch emits the ids it touched, and only those first seen in this batch
-    are appended. The aggregate is partial on the map side and its state is
-    one row per id; it is replayed exactly by the checkpoint."""
-    use_disk_state(workouts.sparkSession)
-    rest = ["user_id", "workout_date", "workout_time", "workout_type"]
-    marked = workouts.withColumn("_arrival", F.current_timestamp())
-    agg = marked.groupBy("workout_id").agg(
-        F.min(F.struct("loaded_at", *rest)).alias("first"),
-        F.min("_arrival").alias("_first_batch"),
-        F.max("_arrival").alias("_last_batch"),
-    )
+def current_monthly_workout_totals(spark: SparkSession, table: str, calendar: DataFrame) -> DataFrame:
+    """The totals, plus (month, NULL, NULL, 0) for calendar months without check-ins."""
+    return with_empty_months(_current(spark, table, TOTALS, 3), calendar, ["branch_id", "plan"], "total_workouts")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(F.col("_first_batch") == F.col("_last_batch")).select(
-            "workout_id",
-            *[F.col(f"first.{c}").alias(c) for c in rest],
-            F.col("first.loaded_at").alias("loaded_at"),
-        )
-        log.write(new, batch_id)
 
-    return _run(agg, handle, checkpoint, mode="update")
+def stream_dedupe_checkins(workouts: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep the first arrival (smallest loaded_at) of each workout_id."""
+    first = F.min(F.struct("loaded_at", "user_id", "workout_date", "workout_time", "workout_type")).alias("first")
+    return _keep(workouts.groupBy("workout_id").agg(first).select("workout_id", "first.*"), table, checkpoint)
 
 
-def current_dedupe_checkins(log: BatchLog) -> DataFrame:
-    return log.read(DEDUPE_ROWS)
+def current_dedupe_checkins(spark: SparkSession, table: str) -> DataFrame:
+    return _current(spark, table, FIRST_ARRIVALS, 1).select(WORKOUTS.names)

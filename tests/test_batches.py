@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.plans import batches
+from churnwise.plans import closing, refresh
 from churnwise.plans.models import Models
-from churnwise.plans.warehouse import TableStore
+from churnwise.plans.builds import Build, Builds
 from churnwise.sources.schemas import MEMBERS, SUBSCRIPTIONS, WORKOUTS
 from tests import golden
 from tests.compare import spark_rows
@@ -23,7 +23,7 @@ def T(s):
 
 
 def _store(spark):
-    return TableStore(spark, tempfile.mkdtemp(prefix="churnwise-store-"))
+    return Builds(spark, tempfile.mkdtemp(prefix="churnwise-store-"))
 
 
 # Billing rows landing over four days; id 3 is re-sent twice with changes and
@@ -48,25 +48,19 @@ def _expected_billing(spark, rows):
     return spark_rows(spark.createDataFrame(list(latest.values()), SUBSCRIPTIONS), df.columns)
 
 
-def test_upsert_daily_equals_latest_row(spark):
-    subs = spark.createDataFrame(BILLING, SUBSCRIPTIONS)
-    store = _store(spark)
-    got = batches.upsert_billing_batches(subs, store, days_per_commit=1)
-    assert spark_rows(got) == _expected_billing(spark, BILLING)
-    assert len(store._manifest_paths()) == 4
+def _upsert(spark, rows, table):
+    return refresh.upsert_billing_batches(spark.createDataFrame(rows, SUBSCRIPTIONS), table)
 
 
-def test_upsert_resumes_and_replays_change_nothing(spark):
-    store = _store(spark)
-    first = [r for r in BILLING if r[6] < T("2024-01-04 00:00:00")]
-    batches.upsert_billing_batches(spark.createDataFrame(first, SUBSCRIPTIONS), store)
-    assert store.manifest()["meta"]["billing_applied_through"] == "2024-01-03T00:00:00+00:00"
-    # The full feed arrives; only rows that landed after the applied ones are merged.
-    subs = spark.createDataFrame(BILLING, SUBSCRIPTIONS)
-    got = batches.upsert_billing_batches(subs, store, days_per_commit=2)
-    assert spark_rows(got) == _expected_billing(spark, BILLING)
-    again = batches.upsert_billing_batches(subs, store)
-    assert spark_rows(again) == spark_rows(got)
+def test_upsert_takes_up_where_it_stopped(spark, tmp_path):
+    table = str(tmp_path / "billing")
+    assert _upsert(spark, [], table).count() == 0
+    # More rows land on an applied day, and the last call replays everything.
+    for end in ("2024-01-04 00:00:00", "2024-01-04 10:30:00", "2024-01-05 00:00:00", "2024-02-01 00:00:00", "2024-02-01 00:00:00"):
+        seen = [r for r in BILLING if r[6] < T(end)]
+        assert spark_rows(_upsert(spark, seen, table)) == _expected_billing(spark, seen)
+    days = {r[0] for r in spark.read.parquet(table).select("landing_day").distinct().collect()}
+    assert days == {r[6].date() for r in BILLING}
 
 
 def _late_landing(spark):
@@ -91,49 +85,41 @@ def _late_landing(spark):
     )
 
 
-def test_incremental_refresh_matches_rebuild_after_each_commit(spark):
+def test_refresh_equals_a_rebuild_after_each_batch(spark, monkeypatch):
     members, subs, work = _late_landing(spark)
-    store = _store(spark)
-    commit_days = [D("2024-11-16"), D("2024-12-20"), D("2025-02-06"), D("2025-04-30")]
-    for day in commit_days:
+    builds = Builds(spark, tempfile.mkdtemp(prefix="churnwise-builds-"))
+    write = Build.write
+
+    def stopped(self, table, df):
+        if table == "core_cohorts":
+            raise RuntimeError("stopped")
+        return write(self, table, df)
+
+    for number, day in enumerate([D("2024-11-16"), D("2025-02-06"), D("2025-04-30")]):
         cut = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), dt.timezone.utc)).cast("timestamp")
         seen = [df.filter(F.col(c) < cut) for df, c in ((members, "updated_at"), (subs, "loaded_at"), (work, "loaded_at"))]
-        models = batches.incremental_refresh(*seen, store, days_per_commit=400)
+        if number == 1:
+            monkeypatch.setattr(Build, "write", stopped)
+            with pytest.raises(RuntimeError, match="stopped"):
+                refresh.incremental_refresh(*seen, builds, days_per_build=400)
+            monkeypatch.undo()
+        refresh.incremental_refresh(*seen, builds, days_per_build=8)
         full = Models(*seen)
-        for name in batches.INCREMENTAL_MODELS:
-            assert spark_rows(store.read(name)) == spark_rows(getattr(full, name)), (day, name)
-        assert spark_rows(models.rep_churn_monthly) == spark_rows(full.rep_churn_monthly)
-
-
-def test_upsert_compacts_deltas_without_changing_rows(spark):
-    subs = spark.createDataFrame(BILLING, SUBSCRIPTIONS)
-    store = _store(spark)
-    got = batches.upsert_billing_batches(subs, store, days_per_commit=1, compact_every=2)
-    assert spark_rows(got) == _expected_billing(spark, BILLING)
-    # Four daily commits with compaction after every second delta: a base
-    # plus at most two deltas remain.
-    assert 1 <= len(store.paths("billing")) <= 3
-
-
-def test_upsert_takes_rows_that_land_later_on_an_applied_day(spark):
-    store = _store(spark)
-    morning = [r for r in BILLING if r[6] < T("2024-01-04 10:30:00")]
-    evening = [r for r in BILLING if r[6] < T("2024-01-05 00:00:00")]
-    for seen in (morning, evening, BILLING):
-        got = batches.upsert_billing_batches(spark.createDataFrame(seen, SUBSCRIPTIONS), store)
-        assert spark_rows(got) == _expected_billing(spark, seen)
-
-
-def test_refresh_after_a_stop_before_publishing_with_other_commit_lengths(spark, monkeypatch):
-    members, subs, work = _late_landing(spark)
-    store = _store(spark)
-    publish = TableStore.publish
-    monkeypatch.setattr(TableStore, "publish", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
-    early = [df.filter(F.col(c) < F.lit(T("2025-01-10 12:00:00"))) for df, c in ((members, "updated_at"), (subs, "loaded_at"), (work, "loaded_at"))]
-    with pytest.raises(RuntimeError, match="stopped"):
-        batches.incremental_refresh(*early, store, days_per_commit=400, refresh=())
-    monkeypatch.setattr(TableStore, "publish", publish)
-    models = batches.incremental_refresh(members, subs, work, store, days_per_commit=200, refresh=())
-    full = Models(members, subs, work)
-    for name in ("rep_churn_monthly", "core_activity_by_month", "core_memberships"):
-        assert spark_rows(getattr(models, name)) == spark_rows(getattr(full, name))
+        for name in refresh.REFRESHED:
+            assert spark_rows(builds.read(name)) == spark_rows(getattr(full, name)), (day, name)
+
+
+def test_closed_months_keep_what_was_known(spark, tmp_path):
+    members, subs, _ = _late_landing(spark)
+    builds = Builds(spark, str(tmp_path / "closed"))
+    early = closing.close_months(members, subs.where(F.col("loaded_at") < F.lit(T("2025-01-01 00:00:00"))), builds, D("2024-12-31"))
+    assert {r["month"] for r in early.collect()} == {D("2024-11-01"), D("2024-12-01")}
+    rows = {(r["month"].isoformat(), r["branch_id"], r["plan"]): r for r in closing.close_months(members, subs, builds, D("2025-02-28")).collect()}
+    # Member 2 seemed to have left in November, but came back in February, so December counts them after all.
+    december = rows["2024-12-01", 1, "Basic"]
+    assert (december["published_active"], december["final_active"]) == (1, 2)
+    published = sorted(builds.finished())
+    assert published == ["2024-11-01", "2024-12-01", "2025-01-01", "2025-02-01"]
+    final = spark_rows(Models(members, subs, None).rep_churn_monthly.where("month <= '2025-02-01'"))
+    got = [r for r in rows.values() if r["final_active"] is not None]
+    assert len(got) == sum(final.values())

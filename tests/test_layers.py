@@ -2,15 +2,17 @@
 
 import tempfile
 
+import pytest
+
 from churnwise.plans import layers
-from churnwise.plans.models import CORE_MODELS, Models
-from churnwise.plans.warehouse import TableStore
+from churnwise.plans.builds import Build, Builds
+from churnwise.plans.models import CORE_MODELS, STORED_REPORTS, Models
 from tests import golden
 from tests.compare import spark_rows
 
 
 def _store(spark):
-    return TableStore(spark, tempfile.mkdtemp(prefix="churnwise-store-"))
+    return Builds(spark, tempfile.mkdtemp(prefix="churnwise-store-"))
 
 
 def test_core_models_are_stored_snapshots(spark, tmp_path):
@@ -23,8 +25,8 @@ def test_core_models_are_stored_snapshots(spark, tmp_path):
     read = {n: spark.read.parquet(p) for n, p in paths.items()}
     store = _store(spark)
     models = Models(read["members"], read["subscriptions"], read["workouts"])
-    versions = layers.build_core_models(models, store)
-    assert set(versions) == set(CORE_MODELS)
+    stored = layers.build_core_models(models, store)
+    assert set(stored) == set(CORE_MODELS)
     for name in CORE_MODELS:
         assert golden.as_text_rows(store.read(name)) == golden.expected(name)
         assert golden.as_text_rows(spark.table(name)) == golden.expected(name)
@@ -36,9 +38,9 @@ def test_core_models_are_stored_snapshots(spark, tmp_path):
 def test_rerun_gives_same_rows(spark):
     store = _store(spark)
     first = layers.build_core_models(Models.from_landing(golden.landing(spark)), store)
-    again = layers.build_core_models(Models.from_landing(golden.landing(spark)), store, run_id=None)
+    again = layers.build_core_models(Models.from_landing(golden.landing(spark)), store)
     for name in CORE_MODELS:
-        assert spark_rows(spark.read.parquet(first[name])) == spark_rows(spark.read.parquet(again[name]))
+        assert spark_rows(first[name]) == spark_rows(again[name])
 
 
 def test_reports_are_stored_or_views(spark):
@@ -46,8 +48,8 @@ def test_reports_are_stored_or_views(spark):
     reports = layers.build_reporting_models(Models.from_landing(golden.landing(spark)), store)
     for name, df in reports.items():
         assert golden.as_text_rows(df) == golden.expected(name)
-    assert store.exists("rep_cohort_retention") and store.exists("rep_cohort_ltv_user")
-    assert not store.exists("rep_churn_monthly")
+    for name in STORED_REPORTS:
+        assert golden.as_text_rows(store.read(name)) == golden.expected(name)
     shown = [tuple(r) for r in spark.table("rep_churn_monthly").collect()]
     assert shown[0][0].isoformat() == "2024-11-01"
     keys = [(r[0], r[1] is None, r[1], r[2] is None, r[2]) for r in shown]
@@ -65,7 +67,7 @@ def test_rebuild_counts_equal_models_over_staged_rows(spark, data_dir):
     import os
 
     from churnwise.plans import loading
-    from churnwise.plans.models import STORED_REPORTS, VIEW_REPORTS
+    from churnwise.plans.models import VIEW_REPORTS
     from churnwise.sources.landing import read_landing
 
     landing = read_landing(spark, os.path.join(data_dir, "sf0.001"))
@@ -78,31 +80,25 @@ def test_rebuild_counts_equal_models_over_staged_rows(spark, data_dir):
     assert got["quarantine"] == loading.quarantine_rows(staged).count()
 
 
-def test_stopped_build_publishes_nothing_and_resumes(spark, monkeypatch):
+def test_a_stopped_build_leaves_the_one_before_current(spark, monkeypatch):
     store = _store(spark)
-    models = Models.from_landing(golden.landing(spark))
-    real_write = TableStore.write
-    written = []
+    landing = golden.landing(spark)
+    layers.build_core_models(Models.from_landing(landing), store)
+    write, written = Build.write, []
 
-    def failing_write(self, table, df, run_id):
+    def failing_write(self, table, df):
         if len(written) == 4:
             raise RuntimeError("executor lost")
-        path = real_write(self, table, df, run_id)
-        written.append((table, path))
-        return path
-
-    monkeypatch.setattr(TableStore, "write", failing_write)
-    try:
-        layers.build_core_models(models, store, run_id="fixed-run")
-    except RuntimeError:
-        pass
-    assert store.manifest()["tables"] == {}
-    monkeypatch.setattr(TableStore, "write", real_write)
-    versions = layers.build_core_models(Models.from_landing(golden.landing(spark)), store, run_id="fixed-run")
-    for table, path in written:
-        assert versions[table] == path
+        written.append(table)
+        return write(self, table, df)
+
+    monkeypatch.setattr(Build, "write", failing_write)
+    one = Models(landing.members, landing.subscriptions.limit(1), landing.workouts)
+    with pytest.raises(RuntimeError, match="executor lost"):
+        layers.build_core_models(one, store)
+    monkeypatch.undo()
     for name in CORE_MODELS:
-        assert golden.as_text_rows(store.read(name)) == golden.expected(name)
+        assert golden.as_text_rows(Builds(spark, store.root).read(name)) == golden.expected(name)
 
 
 def test_other_input_in_the_same_store_gives_its_own_tables(spark):
@@ -112,13 +108,3 @@ def test_other_input_in_the_same_store_gives_its_own_tables(spark):
     one = Models(landing.members, landing.subscriptions.limit(1), landing.workouts)
     layers.build_core_models(one, store)
     assert store.read("core_memberships").count() == 1
-
-
-def test_a_finished_run_is_not_continued(spark, tmp_path):
-    path = str(tmp_path / "rows")
-    spark.range(3).write.parquet(path)
-    store = _store(spark)
-    first = store.run_for([spark.read.parquet(path)], "job")
-    assert store.run_for([spark.read.parquet(path)], "job") == first
-    store.publish({}, store.finished(first))
-    assert store.run_for([spark.read.parquet(path)], "job") != first

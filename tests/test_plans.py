@@ -21,10 +21,11 @@ LAZY_QUERIES = sorted(
         "rebuild_all_layers",
         "load_staging",
         "load_staging_quarantine",
+        "load_csv_feeds",
+        "close_months",
         "upsert_billing_batches",
         "incremental_refresh",
         "Models",
-        "TableStore",
         "read_landing",
         "DataFrame",
         "SparkSession",

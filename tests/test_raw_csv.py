@@ -6,7 +6,7 @@ import pytest
 
 from churnwise.plans import loading
 from churnwise.plans.models import Models
-from churnwise.plans.warehouse import TableStore
+from churnwise.plans.builds import Builds
 from churnwise.sources import read_raw_csv, type_raw
 from churnwise.sources.landing import Landing
 from churnwise.sources.raw import unparseable
@@ -92,20 +92,20 @@ def _paths(tmp_path, users=USERS):
 
 
 def test_csv_feeds_load_into_staging(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    loading.load_raw_csv(spark, _paths(tmp_path), store)
+    store = Builds(spark, str(tmp_path / "store"))
+    loading.load_csv_feeds(spark, _paths(tmp_path), store)
     rows = {name: store.read(name).count() for name in loading.STAGING_TABLES}
     assert rows == {"stg_users": 7, "stg_subscriptions": 11, "stg_workouts": 12}
 
 
 def test_an_unreadable_member_id_refuses_the_load(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
+    store = Builds(spark, str(tmp_path / "store"))
     # A made-up feed row whose id is no number.
     users = USERS + "8x,User 8,u8@example.com,2025-02-05,1,M,18-24\n"
     with pytest.raises(loading.LoadRejected) as refused:
-        loading.load_raw_csv(spark, _paths(tmp_path, users), store)
+        loading.load_csv_feeds(spark, _paths(tmp_path, users), store)
     assert [tuple(r) for r in refused.value.violations.collect()] == [("members", "castable", "user_id", "8x", 1)]
-    assert store.manifest()["tables"] == {}
+    assert store.current() is None
 
 
 def test_blank_and_missing_values(spark, tmp_path):
@@ -125,3 +125,21 @@ def test_unparseable_values_are_reported(spark, tmp_path):
     assert bad == {("user_id", "1.5"), ("start_date", "2024-02-30"), ("start_date", "2024"), ("price", "100000000"), ("price", "")}
     typed = {r["subscription_id"]: r for r in type_raw(raw, "subscriptions").collect()}
     assert typed[6]["price"] == Decimal("30.00")
+
+
+def test_one_report_lists_unreadable_values_and_broken_rules(spark, tmp_path):
+    store = Builds(spark, str(tmp_path / "store"))
+    loading.load_csv_feeds(spark, _paths(tmp_path), store)
+    before = store.current()
+    # Made-up rows: a name over two lines, an unreadable date, a missing gender, a repeated id, an empty name.
+    users = USERS + '8,"User\n ""8""",u8@example.com,2025-13-05,1,\\N,18-24\n8,"",u9@example.com,2025-02-05,1,F,18-24\n'
+    with pytest.raises(loading.LoadRejected) as refused:
+        loading.load_csv_feeds(spark, _paths(tmp_path, users), store)
+    assert sorted(tuple(r) for r in refused.value.violations.fillna("-").collect()) == [
+        ("members", "castable", "signup_date", "2025-13-05", 1),
+        ("members", "not_null", "gender", "-", 1),
+        ("members", "primary_key", "user_id", "8", 2),
+    ]
+    assert store.current() == before
+    names = {r["name"] for r in read_raw_csv(spark, str(tmp_path / "members.csv"), "members").collect()}
+    assert {'User\n "8"', ""} <= names

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import checks, staging
 from churnwise.plans import loading, queries
-from churnwise.plans.warehouse import TableStore
+from churnwise.plans.builds import Builds
 from churnwise.sources.landing import read_landing
 from tests import golden
 from tests.compare import spark_rows
@@ -19,7 +19,7 @@ D = dt.date.fromisoformat
 
 
 def _store(spark):
-    return TableStore(spark, tempfile.mkdtemp(prefix="churnwise-store-"))
+    return Builds(spark, tempfile.mkdtemp(prefix="churnwise-store-"))
 
 
 def _id_law(df, column):
@@ -48,7 +48,7 @@ def test_staged_tables_get_dense_ids(spark, data_dir):
 def test_quarantine_counts_add_up(spark, data_dir):
     landing = read_landing(spark, os.path.join(data_dir, "odd"))
     result = loading.load_staging_quarantine(landing, _store(spark))
-    counts = {r["table_name"]: (r["loaded_rows"], r["quarantined_rows"]) for r in result.counts.collect()}
+    counts = {r["table_name"]: (r["loaded_rows"], r["quarantined_rows"]) for r in result.collect()}
     assert sum(counts["members"]) == landing.members.count()
     assert sum(counts["subscriptions"]) == landing.subscriptions.count()
     assert sum(counts["workouts"]) == landing.workouts.count()
@@ -57,8 +57,8 @@ def test_quarantine_counts_add_up(spark, data_dir):
 
 def test_strict_load_writes_clean_input(spark):
     store = _store(spark)
-    versions = loading.load_staging(golden.landing(spark), store)
-    assert set(versions) == set(loading.STAGING_TABLES)
+    stored = loading.load_staging(golden.landing(spark), store)
+    assert set(stored) == set(loading.STAGING_TABLES)
     assert store.read("stg_users").count() == 7
     assert _id_law(store.read("stg_subscriptions"), "subscription_id")
 
@@ -66,11 +66,11 @@ def test_strict_load_writes_clean_input(spark):
 def test_strict_load_refuses_and_writes_nothing(spark, data_dir):
     store = _store(spark)
     loading.load_staging(golden.landing(spark), store)
-    before = store.manifest()
+    before = store.current()
     with pytest.raises(loading.LoadRejected) as err:
         loading.load_staging(read_landing(spark, os.path.join(data_dir, "odd")), store)
     assert err.value.violations.count() > 0
-    assert store.manifest() == before
+    assert store.current() == before
 
 
 def _violations(spark, **changes):

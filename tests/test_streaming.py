@@ -1,6 +1,6 @@
 """Streaming jobs: results equal the batch models, late rows count, a
 restarted job resumes without loss or double counting, and a replayed batch
-writes nothing."""
+changes nothing."""
 
 import datetime as dt
 import os
@@ -12,7 +12,6 @@ from churnwise.operators import billing, cohorts, engagement
 from churnwise.plans.models import Models
 from churnwise.sources.schemas import SUBSCRIPTIONS, WORKOUTS
 from churnwise.streaming import jobs
-from churnwise.streaming.batchlog import BatchLog
 from tests import golden
 from tests.compare import spark_rows
 
@@ -54,48 +53,25 @@ def _run(query):
 
 
 def test_activity_stream_resumes_and_matches_batch(spark, tmp_path):
-    src, log_dir, ck = str(tmp_path / "src"), str(tmp_path / "log"), str(tmp_path / "ck")
-    log = BatchLog(spark, log_dir)
+    src, log, ck = str(tmp_path / "src"), str(tmp_path / "log"), str(tmp_path / "ck")
     _write_files(spark, src, ARRIVALS[:2], WORKOUTS)
     _run(jobs.stream_activity_by_month(jobs.read_arrivals(spark, src, "workouts"), log, ck))
-    first = len(log.paths())
     # The job stops; a new file lands; the job starts again from its checkpoint.
     _write_files(spark, src, ARRIVALS[2:], WORKOUTS, first=2)
     _run(jobs.stream_activity_by_month(jobs.read_arrivals(spark, src, "workouts"), log, ck))
-    assert len(log.paths()) == first + 1
+    # A replayed batch adds the same rows again.
+    rows = spark.read.parquet(log)
+    rows.where(F.col("batch") == rows.agg(F.max("batch")).first()[0]).write.mode("append").parquet(log)
     everything = spark.createDataFrame([r for g in ARRIVALS for r in g], WORKOUTS)
-    assert spark_rows(jobs.current_activity_by_month(log)) == spark_rows(engagement.activity_by_month(everything))
-
-
-def test_replayed_batch_writes_nothing(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"))
-    df = spark.createDataFrame([(1, D("2024-01-01"), 2)], jobs.ACTIVITY_PARTIAL)
-    p1 = log.write(df, 7)
-    p2 = log.write(spark.createDataFrame([(1, D("2024-01-01"), 99)], jobs.ACTIVITY_PARTIAL), 7)
-    assert p1 == p2
-    assert [tuple(r) for r in log.read(jobs.ACTIVITY_PARTIAL).collect()] == [(1, D("2024-01-01"), 2)]
-
-
-def test_batches_are_merged_and_read_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path / "log"), merge_every=3)
-    # A merge that stopped half-way: it has no completion marker and is not read.
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        str(tmp_path / "log" / f"merged={0:012d}-{3:012d}" / "attempt=0")
-    )
-    for batch_id in range(20):
-        log.write(spark.range(batch_id, batch_id + 1).coalesce(1), batch_id)
-        assert len(log.paths()) <= 3 + 2 + 2
-        assert sorted(r.id for r in log.read("id bigint").collect()) == list(range(batch_id + 1))
-    # 0-8, 9-17, 18, 19
-    assert len(log.paths()) == 4
+    assert spark_rows(jobs.current_activity_by_month(spark, log)) == spark_rows(engagement.activity_by_month(everything))
 
 
 def test_dedupe_stream_keeps_first_arrival(spark, tmp_path):
     src = str(tmp_path / "src")
     _write_files(spark, src, ARRIVALS, WORKOUTS)
-    log = BatchLog(spark, str(tmp_path / "log"))
+    log = str(tmp_path / "log")
     _run(jobs.stream_dedupe_checkins(jobs.read_arrivals(spark, src, "workouts"), log, str(tmp_path / "ck")))
-    got = jobs.current_dedupe_checkins(log)
+    got = jobs.current_dedupe_checkins(spark, log)
     everything = spark.createDataFrame([r for g in ARRIVALS for r in g], WORKOUTS)
     assert spark_rows(got) == spark_rows(billing.dedupe_checkins(everything), got.columns)
     assert got.filter(F.col("workout_id") == 300).first()["workout_type"] == "Spin"
@@ -109,10 +85,10 @@ def test_payments_stream_matches_batch(spark, tmp_path):
     groups = [[r for r in rows if r[6].month == m] for m in (1, 2, 3)]
     src = str(tmp_path / "src")
     _write_files(spark, src, groups, SUBSCRIPTIONS)
-    log = BatchLog(spark, str(tmp_path / "log"))
+    log = str(tmp_path / "log")
     _run(jobs.stream_monthly_payments(jobs.read_arrivals(spark, src, "subscriptions"), log, str(tmp_path / "ck")))
     everything = spark.createDataFrame(rows, SUBSCRIPTIONS)
-    assert spark_rows(jobs.current_monthly_payments(log)) == spark_rows(cohorts.monthly_payments(everything))
+    assert spark_rows(jobs.current_monthly_payments(spark, log)) == spark_rows(cohorts.monthly_payments(everything))
 
 
 def test_workout_totals_stream_matches_batch(spark, tmp_path):
@@ -120,7 +96,7 @@ def test_workout_totals_stream_matches_batch(spark, tmp_path):
     _write_files(spark, src, ARRIVALS, WORKOUTS)
     landing = golden.landing(spark)
     models = Models.from_landing(landing)
-    log = BatchLog(spark, str(tmp_path / "log"))
+    log = str(tmp_path / "log")
     stream = jobs.read_arrivals(spark, src, "workouts")
     _run(
         jobs.stream_monthly_workout_totals(
@@ -129,4 +105,4 @@ def test_workout_totals_stream_matches_batch(spark, tmp_path):
     )
     everything = spark.createDataFrame([r for g in ARRIVALS for r in g], WORKOUTS)
     batch = Models(landing.members, landing.subscriptions, everything).monthly_workout_totals
-    assert spark_rows(jobs.current_monthly_workout_totals(log, models.calendar_months)) == spark_rows(batch)
+    assert spark_rows(jobs.current_monthly_workout_totals(spark, log, models.calendar_months)) == spark_rows(batch)
