@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import AS_OF
 from churnwise.operators import billing, branches, checks, memberships, revenue, staging
-from churnwise.plans import closing, layers, loading, refresh
+from churnwise.plans import closing, layers, loading, refresh, risk
 from churnwise.plans.builds import Builds, stored_under
 from churnwise.plans.models import Models
 from churnwise.sources.landing import read_landing, read_table
@@ -428,6 +428,17 @@ def close_months(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> Da
     return closing.close_months(landing.members, landing.subscriptions, Builds.for_session(spark, f"closed/{_name_of(folder)}"), as_of)
 
 
+def score_churn_risk(spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Each member's risk of leaving in the months first to last, learned from the months before them. The trained
+    model is stored for later use."""
+    landing = read_landing(spark, folder)
+    model = risk.train(landing.members, landing.subscriptions, landing.workouts, first)
+    build = Builds.for_session(spark, "churn-risk").start()
+    model.save(f"{build.builds.root}/{build.name}/model")
+    build.finish()
+    return risk.score_churn_risk(landing.members, landing.subscriptions, landing.workouts, model, first, last)
+
+
 def incremental_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Bring all stored models up to date after each landing day not applied
     yet; returns monthly churn after the last one. Each cut-off has its own

@@ -23,6 +23,7 @@ LAZY_QUERIES = sorted(
         "load_staging_quarantine",
         "load_csv_feeds",
         "close_months",
+        "score_churn_risk",
         "upsert_billing_batches",
         "incremental_refresh",
         "Models",
