@@ -32,7 +32,10 @@ CANDIDATES = 64
 #: How much closer to a kept neighbour a candidate must be to be left out.
 PRUNING = 1.2
 BEAM = 16
+#: Vectors compared with all others to measure recall; more, up to the last figure, until they have so many true links.
 AUDITED = 200
+AUDITED_LINKS = 200
+MOST_AUDITED = 12_800
 RECALL = 0.95
 
 _log = logging.getLogger(__name__)
@@ -196,31 +199,40 @@ def _found_links(vectors: DataFrame, cosine: float, overlap: int) -> DataFrame:
 
 
 def audit_recall(vectors: DataFrame, links: DataFrame, cosine: float, audited: int = AUDITED) -> float:
-    """Share of the true links that were found, for a sample of vectors compared with all."""
-    draw = F.xxhash64("id", F.lit(5))
-    rows = vectors.join(links.select("id"), "id").orderBy(draw).limit(audited // 2).unionByName(vectors.orderBy(draw).limit(audited // 2))
-    sample = {row.id: row for row in rows.collect()}
-    if not sample:
-        return 1.0
-    queries = vectors.sparkSession.sparkContext.broadcast([(r.id, r.label, r.length, unit_rows(pa.array([r.embedding]))[0]) for r in sample.values()])
+    """Share of the true links that were found, for a sample of vectors compared with all.
+
+    The sample is drawn from all vectors, whether links were found or not, and grows until it holds AUDITED_LINKS true links or
+    MOST_AUDITED vectors.
+    """
+    while True:
+        sample = vectors.orderBy(F.xxhash64("id", F.lit(5))).limit(audited).select("id", "label", "length", "embedding").collect()
+        true, found = _audited_links(vectors, links, cosine, sample)
+        if true >= AUDITED_LINKS or len(sample) < audited or audited >= MOST_AUDITED:
+            return found / true if true else 1.0
+        audited *= 4
+
+
+def _audited_links(vectors: DataFrame, links: DataFrame, cosine: float, sample: list) -> tuple[int, int]:
+    """How many links the sampled vectors have, and how many of them were found."""
+    by_kind: dict[tuple[int, int], list] = {}
+    for row in sample:
+        by_kind.setdefault((row.label, row.length), []).append(row)
+    asked = {kind: (np.array([r.id for r in rows]), unit_rows(pa.array([r.embedding for r in rows]))) for kind, rows in by_kind.items()}
+    queries = vectors.sparkSession.sparkContext.broadcast(asked)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, copies, label, length = (batch.column(c).to_numpy() for c in ("id", "copies", "label", "length"))
-            for size in np.unique(length):
-                own = np.flatnonzero(length == size)
-                units = unit_rows(batch.column("embedding").take(pa.array(own)))
-                hits = [
-                    (query, int(copies[own][(units @ unit >= cosine) & (label[own] == kind) & (ids[own] != query)].sum()))
-                    for query, kind, n, unit in queries.value
-                    if n == size
-                ]
-                if hits:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*hits, strict=True)], ["query", "links"])
+            for (kind, size), (query, units) in queries.value.items():
+                own = np.flatnonzero((label == kind) & (length == size))
+                if len(own):
+                    near = unit_rows(batch.column("embedding").take(pa.array(own))) @ units.T >= cosine
+                    near &= ids[own][:, None] != query
+                    yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(copies[own] @ near, pa.int64())], ["query", "links"])
 
     true = vectors.mapInArrow(compare, "query long, links long").groupBy("query").agg(F.sum("links").alias("true"))
-    all_true, found = true.join(links, F.col("query") == F.col("id"), "left").agg(F.sum("true"), F.sum(F.coalesce("n_links", F.lit(0)))).first()
-    return found / all_true if all_true else 1.0
+    known = true.join(links, F.col("query") == F.col("id"), "left")
+    return tuple(known.agg(F.coalesce(F.sum("true"), F.lit(0)), F.coalesce(F.sum("n_links"), F.lit(0))).first())
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, overlap: int = 2) -> DataFrame:
@@ -244,7 +256,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, overlap: int = 2) -
         links = by_shard.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         recall = audit_recall(same, links, cosine)
         _log.info("recall %.3f with vectors in %d shards each", recall, overlap)
-        if recall >= RECALL or overlap >= 16:
+        if recall >= RECALL or overlap > MOST_CENTRES:
             break
         overlap *= 2
     reached = connected_components(by_shard.select(F.col("id").alias("a"), F.col("least").alias("b")))
