@@ -204,9 +204,14 @@ def mix_sources(
 def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of docs as often as the mix takes them (doc_id, size, taken from mix_sources).
 
-    A document taken twice gives two equal rows. doc_id tells the documents apart. All columns stay.
+    A document taken twice gives two equal rows. Rows that share a doc_id, a null one included, share out what the mix takes of it.
+    All columns stay.
     """
-    uses = F.round(F.col("mixed.taken") / F.col("mixed.size")).cast("int")
-    chosen = docs.alias("docs").join(mixed.where("taken > 0").alias("mixed"), F.col("docs.doc_id") == F.col("mixed.doc_id"))
-    repeated = chosen.select(F.struct("docs.*").alias("row"), F.explode(F.array_repeat(F.lit(0), uses)))
+    uses = F.coalesce(F.round(F.col("taken") / F.nullif("size", F.lit(0))), F.lit(0)).cast("int")
+    by_id = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.sum(uses).alias("uses"), F.count("*").alias("rows")).where("uses > 0")
+    order = Window.partitionBy("row.doc_id").orderBy(F.col("row.text"))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("place", F.row_number().over(order))
+    chosen = rows.join(by_id, F.col("row.doc_id").eqNullSafe(F.col("mixed_id")))
+    own = F.floor(F.col("uses") / F.col("rows")) + (F.col("place") <= F.col("uses") % F.col("rows")).cast("int")
+    repeated = chosen.select("row", F.explode(F.array_repeat(F.lit(0), own.cast("int"))))
     return repeated.select(*[F.col("row")[c].alias(c) for c in docs.columns])

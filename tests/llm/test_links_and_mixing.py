@@ -144,3 +144,11 @@ def test_mix_uses_whole_documents(spark):
 def test_empty_tables(spark):
     assert link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_repeated_and_null_ids_share_what_the_mix_takes(spark):
+    docs = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (None, "c d e", 0), (2, "f", 0), (3, None, 0)], "doc_id long, text string, size int")
+    mixed = spark.createDataFrame([(1, 2, 4), (1, 2, 2), (None, 3, 3), (2, 1, 0), (3, 0, 0)], "doc_id long, size long, taken long")
+    got = take_mix(docs, mixed)
+    assert got.columns == docs.columns
+    assert sorted(str(r.text) for r in got.collect()) == ["a b", "a b", "a b", "c d e"]
