@@ -3,7 +3,7 @@
 Each landing row is checked against its table's rules; the names of broken
 rules are kept in an array column, so the same pass feeds both the strict
 load (no row may break a rule) and the quarantine load (bad rows set aside).
-Billing rows and check-ins get new dense ids; their source ids are dropped.
+Billing rows and check-ins get new unique ids; their source ids are dropped.
 """
 
 from __future__ import annotations
@@ -133,11 +133,10 @@ def surrogate_keys(df: DataFrame, id_column: str, order_columns: list[str] | Non
 
 
 def stg_subscriptions(flagged: DataFrame) -> DataFrame:
-    """Billing rows breaking no rule with new dense ids; loaded_at is dropped."""
-    ok = flagged.filter(F.size(RULES) == 0).select(
-        "subscription_id", F.col("user_id").cast("bigint").alias("user_id"), "plan", "start_date", "end_date", "price"
+    """Billing rows breaking no rule with new unique ids, given as the rows are read; loaded_at is dropped."""
+    return flagged.filter(F.size(RULES) == 0).select(
+        (F.monotonically_increasing_id() + 1).alias("subscription_id"), F.col("user_id").cast("bigint").alias("user_id"), "plan", "start_date", "end_date", "price"
     )
-    return surrogate_keys(ok, "subscription_id")
 
 
 def stg_workouts(flagged: DataFrame) -> DataFrame:

@@ -349,12 +349,12 @@ def stg_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Billing rows passing every billing rule, with new dense ids."""
+    """Billing rows passing every billing rule, with new unique ids."""
     return staging.stg_subscriptions(staging.flag_subscriptions(read_landing(spark, folder).subscriptions, stg_users(spark, folder)))
 
 
 def stg_workouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Check-ins passing every check-in rule, with new dense ids and canonical times."""
+    """Check-ins passing every check-in rule, with new unique ids and canonical times."""
     return staging.stg_workouts(staging.flag_workouts(read_landing(spark, folder).workouts, stg_users(spark, folder)))
 
 

@@ -58,3 +58,42 @@ def test_retention_matrix_has_a_column_for_check_ins_after_the_last_billing_mont
     models = Models(landing.members, billed, visits)
     periods = [r[0] for r in models.cohort_retention_rate.select(F.col("cohort_period")).collect()]
     assert f"m{max(periods)}" in models.cohort_retention_matrix.columns
+
+
+def test_check_ins_count_under_each_covering_plan(spark):
+    # Member 3's visit on 1 December falls into two plans, those of members 5 and 1 (20 January) into none.
+    got = golden.as_text_rows(Models.from_landing(golden.landing(spark)).monthly_workout_totals)
+    assert sorted(got, key=repr) == sorted(
+        [
+            ("2024-11-01", "1", "Basic", "3"),
+            ("2024-11-01", "2", "Basic", "1"),
+            ("2024-12-01", "1", "Basic", "1"),
+            ("2024-12-01", "1", None, "1"),
+            ("2024-12-01", "2", "Basic", "1"),
+            ("2024-12-01", "2", "Pro", "1"),
+            ("2025-01-01", "1", "Basic", "1"),
+            ("2025-01-01", "1", None, "1"),
+            ("2025-01-01", "2", "Pro", "2"),
+            ("2025-02-01", None, None, "0"),
+            ("2025-03-01", None, None, "0"),
+        ],
+        key=repr,
+    )
+
+
+def test_churn_by_gender_and_plan_mix(spark):
+    models = Models.from_landing(golden.landing(spark))
+    january = [r for r in golden.as_text_rows(models.churn_monthly_by_gender) if r[0] == "2025-01-01"]
+    # Members 1 and 4 leave in January; 2 and 3 stay.
+    assert sorted(january) == [
+        ("2025-01-01", "F", "Basic", "1", "1", "100.00"),
+        ("2025-01-01", "F", "Pro", "1", None, "0.00"),
+        ("2025-01-01", "M", "Basic", "1", None, "0.00"),
+        ("2025-01-01", "M", "Standard", "1", "1", "100.00"),
+    ]
+    mix = [r for r in golden.as_text_rows(models.plan_mix_monthly) if r[0] == "2025-01-01"]
+    assert sorted(mix) == [
+        ("2025-01-01", "1", "Basic", "2", "2", "100.00"),
+        ("2025-01-01", "2", "Pro", "1", "2", "50.00"),
+        ("2025-01-01", "2", "Standard", "1", "2", "50.00"),
+    ]

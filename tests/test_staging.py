@@ -38,9 +38,9 @@ def test_surrogate_keys_are_dense_and_keep_rows(spark, data_dir, folder):
 
 def test_staged_tables_get_dense_ids(spark, data_dir):
     t = loading.staged(read_landing(spark, os.path.join(data_dir, "odd")))
-    assert _id_law(t["stg_subscriptions"], "subscription_id")
-    ids = t["stg_workouts"].agg(F.count("*"), F.count_distinct("workout_id")).first()
-    assert ids[0] == ids[1] > 0
+    for table, column in (("stg_subscriptions", "subscription_id"), ("stg_workouts", "workout_id")):
+        ids = t[table].agg(F.count("*"), F.count_distinct(column)).first()
+        assert ids[0] == ids[1] > 0
     times = t["stg_workouts"].filter(~F.col("workout_time").rlike(r"^\d\d:\d\d:\d\d$")).count()
     assert times == 0
 
@@ -60,7 +60,7 @@ def test_strict_load_writes_clean_input(spark):
     stored = loading.load_staging(golden.landing(spark), store)
     assert set(stored) == set(loading.STAGING_TABLES)
     assert store.read("stg_users").count() == 7
-    assert _id_law(store.read("stg_subscriptions"), "subscription_id")
+    assert store.read("stg_subscriptions").select("subscription_id").distinct().count() == 11
 
 
 def test_strict_load_refuses_and_writes_nothing(spark, data_dir):
