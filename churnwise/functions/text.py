@@ -42,3 +42,23 @@ def canonical_time(c) -> Column:
     second = F.regexp_extract(t, TIME_PATTERN, 4)
     second = F.when(second == "", F.lit("00")).otherwise(second)
     return F.when(is_valid_time(c), F.concat_ws(":", hour, minute, second))
+
+
+WHITE_SPACE = " \t\r\n"
+TWELVE_HOUR_PATTERN = r"^(0?[1-9]|1[0-2]):([0-9]{2})(:[0-9]{2})? ?([AaPp])[Mm]\z"
+DOTTED_PATTERN = r"^[0-9]+(\.[0-9]+)+\z"
+
+
+def repaired_name(c, names: tuple[str, ...]) -> Column:
+    """The accepted name that a text equals but for the case of A-Z and surrounding white space; NULL for any other."""
+    written = F.translate(F.btrim(_col(c), F.lit(WHITE_SPACE)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.coalesce(*[F.when(written == name.lower(), F.lit(name)) for name in names])
+
+
+def repaired_time(c) -> Column:
+    """``HH:mm:ss`` of a time written with AM or PM, or with dots for colons, white space around it ignored; NULL for any
+    other text, and for times that don't exist."""
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
+    hour = F.regexp_extract(t, TWELVE_HOUR_PATTERN, 1).try_cast("int") % 12 + F.when(F.lower(F.regexp_extract(t, TWELVE_HOUR_PATTERN, 4)) == "p", 12).otherwise(0)
+    rest = F.concat(F.lit(":"), F.regexp_extract(t, TWELVE_HOUR_PATTERN, 2), F.regexp_extract(t, TWELVE_HOUR_PATTERN, 3))
+    return canonical_time(F.when(t.rlike(TWELVE_HOUR_PATTERN), F.concat(hour.cast("string"), rest)).when(t.rlike(DOTTED_PATTERN), F.replace(t, F.lit("."), F.lit(":"))))

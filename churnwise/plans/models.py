@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnwise.config import AS_OF, PAYBACK_AMOUNT
 from churnwise.operators import calendar as cal
-from churnwise.operators import billing, churn, cohorts, engagement, memberships, monthly_cells
+from churnwise.operators import billing, churn, cohorts, engagement, memberships, monthly_cells, reconciliation
 from churnwise.sources.landing import Landing
 
 
@@ -258,6 +258,11 @@ class Models:
     def monthly_kpi_summary(self) -> DataFrame:
         return billing.monthly_kpi_summary(self.rep_churn_monthly, self.rep_average_workouts_active_user)
 
+    @cached_property
+    def reconcile_reports(self) -> DataFrame:
+        reports = {name: getattr(self, name) for name in REPORT_KEYS}
+        return reconciliation.reconcile_reports(reports, self.core_memberships, self.subscriptions, self.workouts)
+
     @cached_property
     def active_members_as_of(self) -> DataFrame:
         return memberships.active_members_as_of(self.subscriptions, self.members, self.as_of)

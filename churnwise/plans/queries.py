@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.config import AS_OF
 from churnwise.operators import billing, branches, checks, memberships, revenue, staging
-from churnwise.plans import closing, layers, loading, refresh, risk
+from churnwise.plans import closing, layers, loading, refresh, repairs, risk
 from churnwise.plans.builds import Builds, stored_under
 from churnwise.plans.models import Models
 from churnwise.sources.landing import read_landing, read_table
@@ -222,6 +222,17 @@ def monthly_kpi_summary(spark: SparkSession, folder: str, as_of: dt.date = AS_OF
     return models(spark, folder, as_of).monthly_kpi_summary
 
 
+def reconcile_reports(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Monthly totals of each report beside those of its source rows."""
+    return models(spark, folder, as_of).reconcile_reports
+
+
+def forecast_revenue(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Each branch's revenue in the twelve months from the cut-off on, as forecast then and as billed."""
+    landing = read_landing(spark, folder)
+    return revenue.forecast_revenue(landing.subscriptions, landing.members, cutoff)
+
+
 def active_members_as_of(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Members with a billing row covering the cut-off day, by branch and plan."""
     return models(spark, folder, as_of).active_members_as_of
@@ -390,6 +401,13 @@ def load_staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_staging_quarantine(read_landing(spark, folder), Builds.for_session(spark, "staging"))
 
 
+def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the quarantine load, then release the rows that failed only for how a plan or time is written; what was repaired, and how often."""
+    builds = Builds.for_session(spark, "staging")
+    loading.load_staging_quarantine(read_landing(spark, folder), builds)
+    return repairs.repair_quarantine(builds)
+
+
 # -- stored layers -------------------------------------------------------------------
 
 

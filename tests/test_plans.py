@@ -22,6 +22,7 @@ LAZY_QUERIES = sorted(
         "load_staging",
         "load_staging_quarantine",
         "load_csv_feeds",
+        "repair_quarantine",
         "close_months",
         "score_churn_risk",
         "upsert_billing_batches",
