@@ -72,7 +72,7 @@ def test_language_model(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
     # The words that may follow a frequent one have probabilities that add up to one.
-    model, _ = train(docs.where(learn))
+    model, _, _ = train(docs.where(learn))
     known, pairs = model.levels[:2]
     at = int(np.argmax(known.values["count"]))
     single = 10 ** known.values["log10"]
@@ -83,6 +83,38 @@ def test_language_model(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_keeps_all_repeated_pairs(spark):
+    """Scores don't depend on which pairs every task holds, and are those of a plain backoff model."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.8)) % 90}" for _ in range(rng.randrange(50)))) for i in range(250)]
+    rows += [(3, rows[3][1]), (None, "w1 w2 w1 w2"), (900, None)]
+    docs = spark.createDataFrame(rows, FIELDS)
+    learn = F.col("doc_id") % 4 != 1
+    few, all_ = (sorted((r.doc_id or -1, r.score) for r in score_documents(docs, learn, 2, share).collect()) for share in (0.01, 1e-9))
+    assert len(few) == len(rows) and np.allclose(few, all_, rtol=1e-9)
+    assert train(docs.where(learn), 2, 0.01)[2].count() > 100
+
+    texts = [(*(t or "").split(), None) for _, t in rows]
+    learned = [t for (i, _), t in zip(rows, texts, strict=True) if i is not None and i % 4 != 1]
+    words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip(t, t[1:]))
+    once, twice = (sum(c == n for c in words.values()) for n in (1, 2))
+    discount, total = once / (once + 2 * max(twice, 1)) if once else 0.5, sum(words.values())
+
+    def alone(word):
+        return (words[word] - discount if words[word] else max(discount * len(words), 1)) / (total + 1)
+
+    def chance(before, word):
+        arcs = {w: c for (h, w), c in pairs.items() if h == before and c > 1}
+        if words[before] < 2:
+            return alone(word)
+        if word in arcs:
+            return (arcs[word] - 0.5) / words[before]
+        return alone(word) * (1 - sum(c - 0.5 for c in arcs.values()) / words[before]) / (1 - sum(map(alone, arcs)))
+
+    plain = [(i or -1, math.log10(alone(t[0])) + sum(math.log10(chance(*p)) for p in zip(t, t[1:]))) for (i, _), t in zip(rows, texts, strict=True)]
+    assert np.allclose(few, sorted(plain), rtol=1e-6)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up sentences; two invented words stand for insults.
     rng = random.Random(6)
