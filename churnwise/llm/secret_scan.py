@@ -27,8 +27,14 @@ MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
-#: Largest share of reported distinct tokens that may be no random strings, where there are enough to tell.
+#: Largest share of reported distinct tokens that may be no random strings.
 FALSE_SHARE = 0.05
+#: Distinct tokens that this share is estimated from, at least: bands with fewer take in their neighbours.
+ENOUGH_TOKENS = 1600
+#: p-value from which tokens are reported where all lengths together have fewer.
+FEW_LIMIT = 0.05
+#: Length bands there can be: texts hold less than 2^31 characters.
+BANDS = 31
 #: p-values are counted in this many steps, for each doubling of the length.
 STEPS = 50
 
@@ -144,27 +150,38 @@ def length_band(token: Column) -> Column:
 
 
 def report_limits(tested: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
-    """For each length band the p-value above which tokens are reported: band, limit.
+    """For each length band the p-value from which tokens are reported: band, limit.
 
     tested has token, band and chance. Each distinct token counts once, however often it is copied.
     p-values of random tokens spread evenly over 0 to 1, those of others pile up near 0. So twice the
     tokens above one half estimates the random ones, and what exceeds their even spread
     above a limit is false. The limit is the least that keeps the false ones under false_share, and at least one step.
-    The estimate is off by about the root of the tokens' number: in bands of few tokens an excess
-    up to that is put down to chance, as keys would be lost otherwise.
+    A band with fewer than ENOUGH_TOKENS is estimated together with the bands next to it, nearest first, until there are
+    enough. Where all bands together hold fewer, the limit is FEW_LIMIT.
     """
     step = F.least(F.floor(F.col("chance") * STEPS), F.lit(STEPS - 1))
     counts = tested.select("token", "band", "chance").dropDuplicates(["band", "token"]).groupBy("band", step.alias("step")).agg(F.count("*").alias("tokens"))
+    # At most STEPS rows for each pair of bands.
+    offered = counts.select(F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("for"), F.col("band").alias("from"), "step", "tokens")
+    offered = offered.withColumn("distance", F.abs(F.col("for") - F.col("from")))
+    nearer = Window.partitionBy("for").orderBy("distance").rangeBetween(Window.unboundedPreceding, -1)
+    pooled = (
+        offered.withColumn("nearer", F.coalesce(F.sum("tokens").over(nearer), F.lit(0)))
+        .where(F.col("nearer") < ENOUGH_TOKENS)
+        .groupBy(F.col("for").alias("band"), "step")
+        .agg(F.sum("tokens").alias("tokens"))
+    )
     band = Window.partitionBy("band")
-    above = counts.select(
+    above = pooled.select(
         "band",
         "step",
+        F.sum("tokens").over(band).alias("all"),
         F.sum("tokens").over(band.orderBy(F.desc("step"))).alias("reported"),
         (2 * F.sum(F.when(F.col("step") >= STEPS // 2, F.col("tokens")).otherwise(0)).over(band)).alias("random"),
     )
     false = F.col("reported") - F.col("random") * (1 - F.col("step") / STEPS)
-    allowed = F.greatest(false_share * F.col("reported"), F.sqrt("reported"))
-    return above.where(false <= allowed).groupBy("band").agg((F.greatest(F.min("step"), F.lit(1)) / STEPS).alias("limit"))
+    least = F.min(F.when(false <= false_share * F.col("reported"), F.greatest(F.col("step"), F.lit(1)) / STEPS))
+    return above.groupBy("band").agg(F.when(F.max("all") < ENOUGH_TOKENS, F.lit(FEW_LIMIT)).otherwise(least).alias("limit"))
 
 
 def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -196,7 +213,7 @@ def scan_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     tested = with_random_chance(placed.where(wanted), F.when(F.col("kind") == 3, value))
     start = F.col("end") - F.char_length("value")
     spans = stored(tested.select("doc_id", "text_key", "kind", start.alias("start"), "end", F.xxhash64("value").alias("token"), length_band(value).alias("band"), "chance"))
-    # One row for each doubling of the length.
+    # One row for each doubling of the length, BANDS at most.
     limits = F.broadcast(report_limits(spans.where("kind = 3"), false_share))
     reported = spans.join(limits, "band", "left").where((F.col("kind") < 3) | (F.col("chance") >= F.col("limit")))
 

@@ -10,7 +10,7 @@ import pytest
 
 from churnwise.llm.exact_dedup import exact_duplicates, pack_block, unpack_block
 from churnwise.llm.line_dedup import drop_shared_lines
-from churnwise.llm.secret_scan import report_limits, scan_secrets
+from churnwise.llm.secret_scan import FEW_LIMIT, report_limits, scan_secrets
 
 FIELDS = "doc_id long, text string"
 
@@ -55,13 +55,28 @@ def test_random_tokens_are_reported_and_file_names_are_not(spark):
 
 
 def test_copies_and_few_tokens_do_not_hide_keys(spark):
-    # p-values as of 200 random keys; one of them is copied 300 times. 300 more bands hold five keys each.
+    # p-values as of 2,000 random keys; one of them is copied 3,000 times. Bands 6 to 20 hold five keys each.
     rng = random.Random(7)
-    rows = [(i, 5, (i + 0.5) / 200) for i in range(200)] + [(62, 5, 62.5 / 200)] * 300
-    few = [(i, 100 + i // 5, rng.random()) for i in range(1500)]
-    limits = {r.band: r.limit for r in report_limits(spark.createDataFrame(rows + few, "token long, band int, chance double")).collect()}
-    assert limits[5] == 0.02
-    assert sum(chance >= limits.get(band, 1) for _, band, chance in few) > 0.85 * len(few)
+    rows = [(i, 5, (i + 0.5) / 2000) for i in range(2000)] + [(620, 5, 620.5 / 2000)] * 3000
+    few = [(i, 6 + i // 5, rng.random()) for i in range(75)]
+
+    def limits(tested):
+        return {r.band: r.limit for r in report_limits(spark.createDataFrame(tested, "token long, band int, chance double")).collect()}
+
+    found = limits(rows + few)
+    assert found[5] == 0.02
+    assert sum(chance >= found[band] for _, band, chance in few) > 0.85 * len(few)
+    # Too few tokens of any length for an estimate.
+    assert {limits(few)[band] for _, band, _ in few} == {FEW_LIMIT}
+
+
+def test_a_band_of_few_tokens_keeps_the_error_limit(spark):
+    # Each of the two bands holds 900 random keys and 100 ordinary words with p-values up to 0.2.
+    rows = [(i, band, (i + 0.5) / 900) for band in (5, 6) for i in range(900)]
+    rows += [(1000 + i, band, (i + 0.5) / 500) for band in (5, 6) for i in range(100)]
+    for r in report_limits(spark.createDataFrame(rows, "token long, band int, chance double")).where("band in (5, 6)").collect():
+        reported = [token for token, band, chance in rows if band == r.band and chance >= r.limit]
+        assert sum(token >= 1000 for token in reported) <= 0.06 * len(reported) and len(reported) > 800
 
 
 def test_exact_duplicates(spark):
