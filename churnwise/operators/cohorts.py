@@ -167,6 +167,56 @@ def cohort_churned_users(events: DataFrame, cohorts: DataFrame, active: DataFram
     return churned.join(active, COHORT_KEYS, "inner").select(*COHORT_KEYS, "users_churned", "active_users")
 
 
+def cohort_churned_users_one_pass(memberships: DataFrame, members: DataFrame, months: MonthRange) -> DataFrame:
+    """The rows of ``cohort_churned_users`` from a single pass over memberships.
+
+    A member's memberships, at most one per plan, are gathered in one row. Each then
+    dates a cohort, and all of them together give its changes: one more covering
+    membership from its first covered month on, one less after its last, and each month in
+    which any ended. Summed per cohort cell, the running total is the covering count, so
+    no membership is repeated for every month it covers."""
+    held = (
+        memberships.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("plan", "start_date", "end_date")).alias("held"))
+    )
+    rows = held.join(members.select("user_id", "branch_id"), "user_id", "inner").select(
+        "branch_id", "held", F.explode("held").alias("own")
+    )
+    rows = rows.select("branch_id", "held", month_start("own.start_date").alias("cohort"), F.col("own.plan").alias("plan"))
+
+    def covered(m):
+        first = F.greatest(first_covered_month(m["start_date"]), months.first_lit(), F.col("cohort"))
+        last = F.least(F.coalesce(month_start(m["end_date"]), months.last_lit()), months.last_lit())
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    def change(month, covering: int, churned: int):
+        return F.struct(
+            month.alias("month"), F.lit(covering).cast("bigint").alias("covering"), F.lit(churned).cast("bigint").alias("churned")
+        )
+
+    spans = F.filter(F.transform("held", covered), lambda s: s["first"] <= s["last"])
+    # A member counts once for a month, however many of the memberships end in it.
+    ends = F.array_distinct(F.filter(F.transform("held", lambda m: month_start(m["end_date"])), lambda month: month >= F.col("cohort")))
+    changes = F.concat(
+        F.transform(spans, lambda s: change(s["first"], 1, 0)),
+        F.transform(spans, lambda s: change(F.add_months(s["last"], 1), -1, 0)),
+        F.transform(ends, lambda month: change(month, 0, 1)),
+    )
+    cells = (
+        rows.filter(F.col("branch_id").isNotNull() & F.col("plan").isNotNull())
+        .select("cohort", "branch_id", "plan", F.inline(changes))
+        .groupBy("cohort", "branch_id", "plan", months_since("month", "cohort").alias("cohort_period"))
+        .agg(F.sum("covering").alias("covering"), F.sum("churned").alias("users_churned"))
+    )
+    running = Window.partitionBy("cohort", "branch_id", "plan").orderBy("cohort_period")
+    return (
+        cells.withColumn("active_users", F.sum("covering").over(running))
+        .filter((F.col("users_churned") > 0) & (F.col("active_users") > 0))
+        .select(*COHORT_KEYS, "users_churned", "active_users")
+    )
+
+
 def cohort_churn_rate(churned: DataFrame) -> DataFrame:
     """The cohort churn counts plus churn_rate = 100 x churned / active, exact,
     two places, halves away from zero; NULL when active is 0."""

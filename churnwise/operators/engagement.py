@@ -10,6 +10,9 @@ user_id.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,20 +92,21 @@ def active_users_monthly(workouts: DataFrame, memberships_seg: DataFrame, months
 
 def mau_monthly(active_users: DataFrame, during: DataFrame) -> DataFrame:
     """Monthly active users beside ``active_memberships``, the during-month count
-    for equal keys by plain equality (NULL when absent or a key is NULL)."""
+    for equal keys (NULL when absent or a key is NULL).
+
+    NULL keys are matched and then masked: plain equality would filter them out of the
+    ``during`` side's inputs only, and a shuffle that both sides need would run twice."""
     a = active_users.alias("a")
     d = during.alias("d")
-    cond = (
-        (F.col("a.month") == F.col("d.month"))
-        & (F.col("a.branch_id") == F.col("d.branch_id"))
-        & (F.col("a.plan") == F.col("d.plan"))
-    )
+    keys = ("month", "branch_id", "plan")
+    cond = reduce(and_, [F.col(f"a.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys])
+    whole = reduce(and_, [F.col(f"a.{k}").isNotNull() for k in keys])
     return a.join(d, cond, "left").select(
         F.col("a.month").alias("month"),
         F.col("a.branch_id").alias("branch_id"),
         F.col("a.plan").alias("plan"),
         F.col("a.active_users").cast("bigint").alias("active_users"),
-        F.col("d.active_memberships").cast("bigint").alias("active_memberships"),
+        F.when(whole, F.col("d.active_memberships")).cast("bigint").alias("active_memberships"),
     )
 
 

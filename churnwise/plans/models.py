@@ -136,7 +136,13 @@ class Models:
 
     @cached_property
     def core_mau_monthly(self) -> DataFrame:
-        return engagement.mau_monthly(self.active_users_monthly, self.core_active_memberships_during_month)
+        if self._is_set("core_active_memberships_during_month"):
+            return engagement.mau_monthly(self.active_users_monthly, self.core_active_memberships_during_month)
+        # Only members have active users. With this filter both sides read memberships alike, so Spark shuffles them once.
+        known = self.memberships_by("branch_id").filter(F.col("user_id").isNotNull())
+        counts = monthly_cells.monthly_counts(monthly_cells.wide_deltas(known), self.months)
+        during = monthly_cells.counts_of(counts, self.calendar_months, monthly_cells.DURING, "active_memberships")
+        return engagement.mau_monthly(self.active_users_monthly, during)
 
     @cached_property
     def active_users_monthly(self) -> DataFrame:
@@ -192,7 +198,9 @@ class Models:
 
     @cached_property
     def rep_cohort_churned_users(self) -> DataFrame:
-        return cohorts.cohort_churned_users(self.churn_events, self.core_cohorts, self.core_active_cohorts_monthly)
+        if self._is_set("core_active_cohorts_monthly"):
+            return cohorts.cohort_churned_users(self.churn_events, self.core_cohorts, self.core_active_cohorts_monthly)
+        return cohorts.cohort_churned_users_one_pass(self.core_memberships, self.members, self.months)
 
     @cached_property
     def rep_cohort_engagement(self) -> DataFrame:
