@@ -257,6 +257,15 @@ def cohort_retention_rate(retention: DataFrame, initial: DataFrame) -> DataFrame
     )
 
 
+def last_retained_period(workouts: DataFrame, cohorts: DataFrame) -> int:
+    """The largest cohort_period of ``cohort_retention_rate``, 0 without any: the longest time from a
+    member's first cohort to the last check-in. Each side is reduced to one row per member first."""
+    latest = workouts.groupBy("user_id").agg(F.max("workout_date").alias("latest"))
+    first = cohorts.filter(F.col("branch_id").isNotNull() & F.col("plan").isNotNull()).groupBy("user_id").agg(F.min("cohort").alias("first"))
+    longest = latest.join(first, "user_id", "inner").agg(F.max(months_since("latest", "first"))).first()[0]
+    return max(longest or 0, 0)
+
+
 def cohort_retention_matrix(rates: DataFrame, max_period: int) -> DataFrame:
     """Wide cohort triangle: one row per (cohort, branch_id, plan) and one
     retention-rate column ``m0`` .. ``m<max_period>``. The pivot values are

@@ -228,8 +228,8 @@ class Models:
 
     @cached_property
     def cohort_retention_matrix(self) -> DataFrame:
-        last = self.cohort_retention_rate.agg(F.max("cohort_period")).first()[0]
-        return cohorts.cohort_retention_matrix(self.cohort_retention_rate, last or 0)
+        last = cohorts.last_retained_period(self.workouts, self.core_cohorts)
+        return cohorts.cohort_retention_matrix(self.cohort_retention_rate, last)
 
     # -- billing history and summaries -------------------------------------------------
     @cached_property

@@ -59,7 +59,14 @@ def test_retention_matrix_has_a_column_for_check_ins_after_the_last_billing_mont
     visits = spark.createDataFrame([(1, 1, D("2025-06-03"), "07:00:00", "Yoga", LANDED)], WORKOUTS)
     models = Models(landing.members, billed, visits)
     periods = [r[0] for r in models.cohort_retention_rate.select(F.col("cohort_period")).collect()]
-    assert f"m{max(periods)}" in models.cohort_retention_matrix.columns
+    assert models.cohort_retention_matrix.columns[-1] == f"m{max(periods)}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_retention_matrix_ends_with_the_last_period(spark, data_dir, folder):
+    models = Models.from_landing(read_landing(spark, f"{data_dir}/{folder}"))
+    last = models.cohort_retention_rate.agg(F.max("cohort_period")).first()[0]
+    assert models.cohort_retention_matrix.columns[-1] == f"m{last}"
 
 
 def test_check_ins_count_under_each_covering_plan(spark):
