@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.shared_storage import stored
+from churnwise.llm.shared_storage import written
 from churnwise.llm.words import Words, mix, slices
 
 WORDS = 4
 PERCENT = 85
-#: Sets of a family that are compared at once; larger families are compared block by block.
+#: Sets of a family that are compared at once, or as many more as have so few shingles. Larger families are compared block
+#: by block. Each set is copied once for every block, so short sets are in larger blocks.
 BLOCK_SETS = 256
+BLOCK_SHINGLES = 1 << 17
 #: Sets below this size, and those they can link with, are matched by leaving out shingles.
 SMALL_SET = 12
 #: A signature with so many holders in one slice of texts has one of them speak for all.
@@ -240,15 +242,16 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     Returns doc_id, n_shingles, component_id.
     """
-    sizes = stored(_set_sizes(docs, words))
+    sizes = written(_set_sizes(docs, words))
     same_set = sizes.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("same_as"))
     twins = sizes.join(same_set, ["set_hash", "n_shingles"]).where("doc_id != same_as").select("doc_id", "same_as")
 
     families = connected_components(candidate_links(docs, words, percent))
     # Of equal sets one is compared.
     compared = families.join(same_set, families["node"] == same_set["set_hash"])
-    members = compared.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
-    compared = stored(compared.join(members, "component").select(F.col("same_as").alias("doc_id"), F.col("component").alias("family"), F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
+    members = compared.groupBy("component").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
+    blocks = F.ceil(F.least(F.col("members") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks")
+    compared = written(compared.join(members, "component").select(F.col("same_as").alias("doc_id"), F.col("component").alias("family"), blocks))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def use_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context at the session's spark.checkpoint.dir.
 
@@ -26,11 +31,27 @@ def use_checkpoint_dir(spark: SparkSession) -> None:
     context.setCheckpointDir(folder)
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Queries built inside delete their shuffle files when they end. Otherwise these stay until the driver happens to
+    collect its garbage, and the disk holds the shuffles of all steps at once."""
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in shared storage, so that a lost
     executor costs later steps nothing."""
     use_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+    with _shuffles_dropped(frame.sparkSession):
+        return frame.select("*").checkpoint()
 
 
 def _new_table(spark: SparkSession) -> str:
@@ -41,14 +62,16 @@ def _new_table(spark: SparkSession) -> str:
 def written(frame: DataFrame) -> DataFrame:
     """Like stored, but as a compressed table: smaller, and read back by column."""
     path = _new_table(frame.sparkSession)
-    frame.write.parquet(path)
+    with _shuffles_dropped(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def written_apart(frame: DataFrame, column: str) -> dict[int, DataFrame]:
     """One table for each of the few values of a whole-number column. Spark knows the size of each and can choose joins by it."""
     spark, path = frame.sparkSession, _new_table(frame.sparkSession)
-    frame.write.partitionBy(column).parquet(path)
+    with _shuffles_dropped(spark):
+        frame.write.partitionBy(column).parquet(path)
     values = [row[0] for row in spark.read.schema(frame.schema).parquet(path).select(column).distinct().collect()]
     rest = frame.drop(column).schema
     return {value: spark.read.schema(rest).parquet(f"{path}/{column}={value}") for value in values}

@@ -1,6 +1,7 @@
 """Near copies, vectors, components and source mixing against brute force."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from churnwise.llm.components import connected_components
 from churnwise.llm.ngram_join import link_documents, signatures
+from churnwise.llm.shared_storage import stored, written
 from churnwise.llm.source_mixing import mix_sources, take_mix
 from churnwise.llm.vector_dedup import link_vectors
 from corpus_pipeline import drop_near_copies
@@ -38,6 +40,22 @@ def test_components(spark):
     assert got == {m: groups.least(m) for m in groups.parent}
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {name for name in (files.getAllFiles().apply(i).getName() for i in range(files.getAllFiles().size())) if name.startswith("shuffle_")}
+
+    before = shuffles()
+    numbers = spark.range(1000).repartition(5, "id")
+    kept = [stored(numbers), written(numbers)]
+    end = time.monotonic() + 20
+    while (left := {name for name in shuffles() - before if name.endswith(".data")}) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+    assert [table.count() for table in kept] == [1000, 1000]
+
+
 def _shingles(text):
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[i : i + 4]) for i in range(max(len(words) - 3, 1))) if words else frozenset()
