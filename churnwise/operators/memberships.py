@@ -21,8 +21,9 @@ from churnwise.functions.dates import month_sequence, month_start, months_since
 from churnwise.operators.calendar import MonthRange
 
 
-def core_memberships(subscriptions: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def core_memberships(subscriptions: DataFrame, as_of: dt.date = AS_OF, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per (user_id, plan), NULLs being group values of their own.
+    ``carried`` names further columns to keep, equal in all rows of a member.
 
     start_date is the earliest start; end_date the latest non-NULL end, NULL
     when every end is NULL or the latest lies after ``as_of`` (an open row beside
@@ -35,12 +36,14 @@ def core_memberships(subscriptions: DataFrame, as_of: dt.date = AS_OF) -> DataFr
         F.min("start_date").alias("start_date"),
         F.when(latest > F.lit(as_of).cast("date"), F.lit(None).cast("date")).otherwise(latest).alias("end_date"),
         F.sum("price").cast("decimal(20,2)").alias("ltv"),
+        *[F.any_value(c).alias(c) for c in carried],
     ).select(
         F.col("user_id").cast("bigint").alias("user_id"),
         "plan",
         "start_date",
         "end_date",
         "ltv",
+        *carried,
     )
 
 

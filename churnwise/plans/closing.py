@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.calendar import month_range
+from churnwise.operators.calendar import calendar_from_range, month_range
+from churnwise.operators.churn import churn_from_counts
+from churnwise.operators.memberships import core_memberships
+from churnwise.operators.monthly_cells import monthly_counts, wide_deltas
 from churnwise.plans.builds import Builds
 from churnwise.plans.models import Models
 
@@ -19,12 +22,22 @@ def _next(month: dt.date) -> dt.date:
     return (month + dt.timedelta(days=31)).replace(day=1)
 
 
-def churn_known_at_end(members: DataFrame, subscriptions: DataFrame, month: dt.date) -> DataFrame:
-    """The month's rows of the churn report, with the month's last day as cut-off and only billing rows that had landed by then (UTC)."""
+def with_branches(subscriptions: DataFrame, members: DataFrame) -> DataFrame:
+    """Billing rows with the branches of their member: one for each of the member's rows in the register, NULL without any."""
+    branches = members.groupBy("user_id").agg(F.collect_list(F.struct("branch_id")).alias("branches"))
+    return subscriptions.join(branches, "user_id", "left")
+
+
+def churn_known_at_end(billing: DataFrame, month: dt.date) -> DataFrame:
+    """The month's rows of the churn report, with the month's last day as cut-off and only billing rows that had landed by then (UTC).
+    billing: the rows from with_branches."""
     end = _next(month)
-    landed = F.col("loaded_at") < F.timestamp_seconds(F.lit((end - dt.date(1970, 1, 1)).days * 86_400))
-    known = Models(members, subscriptions.where(landed), None, end - dt.timedelta(days=1))
-    return known.rep_churn_monthly.where(F.col("month") == F.lit(month))
+    cutoff = end - dt.timedelta(days=1)
+    known = billing.where(F.col("loaded_at") < F.timestamp_seconds(F.lit((end - dt.date(1970, 1, 1)).days * 86_400)))
+    held = core_memberships(known, cutoff, ("branches",)).select("*", F.explode_outer("branches").alias("branch"))
+    months = month_range(known, cutoff)
+    counts = monthly_counts(wide_deltas(held.select("*", "branch.branch_id")), months)
+    return churn_from_counts(counts, calendar_from_range(billing.sparkSession, months)).where(F.col("month") == F.lit(month))
 
 
 def close_months(members: DataFrame, subscriptions: DataFrame, builds: Builds, as_of: dt.date) -> DataFrame:
@@ -36,10 +49,14 @@ def close_months(members: DataFrame, subscriptions: DataFrame, builds: Builds, a
     spark = subscriptions.sparkSession
     month, last = month_range(subscriptions, as_of).first, as_of.replace(day=1)
     published = builds.finished()
+    billing = None
     while month is not None and month <= last:
         if month.isoformat() not in published:
             build = builds.start()
-            build.write("churn", churn_known_at_end(members, subscriptions, month))
+            if billing is None:
+                # Every open month reads this table, so the register is joined once and not for each month.
+                billing = build.write("billing", with_branches(subscriptions, members))
+            build.write("churn", churn_known_at_end(billing, month))
             build.finish(month.isoformat())
         month = _next(month)
     folders = [f"{builds.root}/{build}/churn" for label, build in builds.finished().items() if label <= last.isoformat()]

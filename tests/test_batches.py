@@ -109,6 +109,21 @@ def test_refresh_equals_a_rebuild_after_each_batch(spark, monkeypatch):
             assert spark_rows(builds.read(name)) == spark_rows(getattr(full, name)), (day, name)
 
 
+def test_closing_months_reads_the_register_twice_at_most(spark, tmp_path):
+    members, subs, _ = _late_landing(spark)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    size = members.count()
+    closing.close_months(members.mapInArrow(counted, members.schema), subs, Builds(spark, str(tmp_path / "closed")), D("2025-02-28")).collect()
+    # Four months are closed; the report over all rows reads it once more.
+    assert 0 < rows_read.value <= 2 * size
+
+
 def test_closed_months_keep_what_was_known(spark, tmp_path):
     members, subs, _ = _late_landing(spark)
     builds = Builds(spark, str(tmp_path / "closed"))
