@@ -6,33 +6,34 @@ a failure arc leads to the state of the shorter history and adds that state's
 backoff weight. A text's score is the sum along its path.
 
 The automaton has two parts. n-grams that hold a fixed share of all tokens are sent to
-every task: their number is at most one over that share, whatever the corpus size. All other
-words, and all other pairs that follow a frequent word at least twice, are arcs in distributed tables that
-grow with the corpus. The traversal takes the failure arc where such an arc may exist, and a join adds what the
-arc would have gained. Where an arc is kept changes no score. Triples have only the first part.
+every task: their number is at most one over that share, whatever the corpus size. All other words, and all other
+pairs and triples seen at least twice, are in distributed tables that grow with the corpus. The traversal
+takes the failure arc where such an arc may exist, and a join adds what the
+arc would have gained. Where an arc is kept changes no score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.shared_storage import written
+from churnwise.llm.shared_storage import written, written_for_now
 from churnwise.llm.words import Words, mix, slices
 
 #: A word at least this share of all tokens is in the automaton: at most a million words.
 WORD_SHARE = 1e-6
-#: The same for pairs and triples: at most 100,000 of each are sent to every task.
+#: The same for pairs and triples: at most 100,000 of each are sent to every task, the others are looked up by a join.
 NGRAM_SHARE = 1e-5
 #: n-grams seen once say little.
 LEAST_COUNT = 2
 ORDER = 3
-#: The filter before the join of pairs has 16 bits for each, and at most 2**28 (32 MB).
+#: The filters before a shuffle of n-grams have 16 bits for each, and at most 2**28 (32 MB).
 FILTER_BITS = 28
 
 #: Stands for the end of a text, which counts as a token.
@@ -40,9 +41,14 @@ END = np.uint64(0x51ED270B0A1F39C5)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def gram(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hash of an n-gram from those of its history and its last word."""
-    return mix(history * _STEP + word)
+def gram(history: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram from those of the two shorter ones in it, without its last and without its first word."""
+    return mix(history * _STEP + last)
+
+
+def longer(grams: np.ndarray) -> np.ndarray:
+    """The n-grams that end at each token, from those with one word less."""
+    return gram(np.r_[np.zeros(1, np.uint64), grams[:-1]], grams)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,50 +105,64 @@ class Automaton:
         word, whose own log-probability is left out). place: index within the text."""
         found = self.levels[0].find(words)
         result = np.where(found >= 0, self.levels[0].values["log10"][found], 0.0) if len(self.levels[0].keys) else np.zeros(len(words))
-        history, rows = words, found
+        grams, rows = words, found
         for n, level in enumerate(self.levels[1:], 2):
             # The state before each token: the n - 1 words that precede it.
-            before = np.r_[np.zeros(1, np.uint64), history[:-1]]
             state = np.where(place >= n - 1, np.r_[-1, rows[:-1]], -1)
             in_state = np.flatnonzero(state >= 0)
-            arcs = gram(before[in_state], words[in_state])
-            arc = level.find(arcs)
+            grams = longer(grams)
+            arc = level.find(grams[in_state])
             taken = arc >= 0
             result[in_state] += self.levels[n - 2].values["backoff"][state[in_state]]
             if taken.any():
                 result[in_state[taken]] = level.values["log10"][arc[taken]]
             rows = np.full(len(words), -1)
             rows[in_state] = arc
-            history = np.zeros(len(words), np.uint64)
-            history[in_state] = arcs
         return result, found
 
 
-def _counted(docs: DataFrame, known: Automaton | None) -> DataFrame:
-    """Counts of words, of the pairs that begin with a word of the automaton, or of the triples whose
-    pairs are both in it: no other can be frequent. Returns history, word, count."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+@dataclass
+class Filter:
+    """A bitmap of n-grams by the leading bits of their hash. With more n-grams than it is made for, it only lets more others through."""
+
+    shift: np.uint64
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, grams: DataFrame) -> Filter:
+        size = min(FILTER_BITS, max(15, (16 * grams.count()).bit_length()))
+        place = F.shiftrightunsigned("gram", 64 - size) + 1
+        parts = grams.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+        bitmap = np.zeros((1 << size - 15, 4096), np.uint8)
+        for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits"), strict=True):
+            bitmap[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)
+        return cls(np.uint64(64 - size), bitmap.ravel())
+
+    def may_hold(self, grams: np.ndarray) -> np.ndarray:
+        place = grams >> self.shift
+        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _counted(docs: DataFrame, n: int = 1, repeated: Filter | None = None) -> DataFrame:
+    """Counts of n-grams, without those that hold a shorter one seen once: they can't be seen twice. Returns the two shorter
+    n-grams in each, and the count: history (0 for words), last, count."""
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = shared.value.levels if shared.value else []
         gathered: list[np.ndarray] = []
         size = 0
         for part in slices(batches):
-            words, bounds = tokens(part.column("text"))
-            history = np.zeros(len(words), np.uint64)
-            keep = np.ones(len(words), bool)
-            if levels:
-                place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-                current = words
-                inside = levels[0].find(words) >= 0
-                for level in levels[1:]:
-                    current = gram(np.r_[np.zeros(1, np.uint64), current[:-1]], words)
-                    inside = level.find(current) >= 0
-                history[1:] = current[:-1]
-                keep = np.r_[False, inside[:-1]] & (place >= len(levels))
-                if len(levels) > 1:
-                    keep &= inside
-            gathered.append(np.stack([history[keep], words[keep]]))
+            last, bounds = tokens(part.column("text"))
+            history = np.zeros(len(last), np.uint64)
+            keep = np.ones(len(last), bool)
+            if n > 1:
+                for _ in range(n - 2):
+                    last = longer(last)
+                history[1:] = last[:-1]
+                held = shared.value.may_hold(last)
+                place = np.arange(len(last)) - np.repeat(bounds[:-1], np.diff(bounds))
+                keep = held & np.r_[False, held[:-1]] & (place >= n - 1)
+            gathered.append(np.stack([history[keep], last[keep]]))
             size += gathered[-1].shape[1]
             if size > 8_000_000:
                 yield from _runs(gathered)
@@ -150,7 +170,7 @@ def _counted(docs: DataFrame, known: Automaton | None) -> DataFrame:
         if size:
             yield from _runs(gathered)
 
-    return docs.select("text").mapInArrow(run, "history long, word long, count long").groupBy("history", "word").agg(F.sum("count").alias("count"))
+    return docs.select("text").mapInArrow(run, "history long, last long, count long").groupBy("history", "last").agg(F.sum("count").alias("count"))
 
 
 def _runs(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -170,117 +190,90 @@ def _runs(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         at = heads[a : a + 100_000]
         yield pa.RecordBatch.from_arrays(
             [pa.array(history[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(counts[a : a + 100_000])],
-            ["history", "word", "count"],
+            ["history", "last", "count"],
         )
 
 
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _level(grams: DataFrame, least: float) -> Table:
     """The n-grams with at least that count; their number is bounded by the share behind it."""
-    table = counts.where(F.col("count") >= least).select("history", "word", "count").toArrow()
-    history, word, count = (table.column(i).to_numpy() for i in range(3))
-    return history.astype(np.int64).view(np.uint64), word.astype(np.int64).view(np.uint64), count.astype(np.int64)
+    rows = grams.where(F.col("count") >= least).select("gram", "log10", "count", "backoff").toArrow()
+    return Table(rows.column("gram").to_numpy().view(np.uint64), {c: rows.column(c).to_numpy() for c in ("log10", "count", "backoff")})
 
 
-def _rarer_arcs(pairs: DataFrame, model: Automaton) -> DataFrame:
-    """gram and gain of each pair: how far its log-probability exceeds that of the failure arc and the word alone."""
-    shared = pairs.sparkSession.sparkContext.broadcast(model)
+def _with_backoff(grams: DataFrame, longer_ones: DataFrame) -> DataFrame:
+    """Adds what the arcs of each state leave to the failure arc: they take their share of the state's probability, and backoff spreads
+    the rest over the words that have none."""
+    arcs = longer_ones.groupBy(F.col("history").alias("gram")).agg(F.sum(F.col("count") - 0.5).alias("used"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("covered"))
+    least = F.lit(1e-9)
+    backoff = F.log10(F.greatest(1 - F.col("used") / F.col("count"), least) / F.greatest(1 - F.col("covered"), least))
+    return grams.join(arcs, "gram", "left").select(*grams.columns, F.coalesce(backoff, F.lit(0.0)).alias("backoff"))
+
+
+def _arcs(longer_ones: DataFrame, states: DataFrame) -> DataFrame:
+    """gram, count, log10 of n-grams, and excess: how far log10 exceeds the failure arc and the shorter n-gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value.levels[0]
         for part in batches:
-            history, word, count, seen = (part.column(name).to_numpy() for name in ("history", "word", "count", "seen"))
-            history = history.view(np.uint64)
-            state = words.find(history)
-            gain = np.log10((count - 0.5) / words.values["count"][state]) - words.values["backoff"][state] - shared.value.word_log10(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(gram(history, word.view(np.uint64)).view(np.int64)), pa.array(gain)], ["gram", "gain"])
+            history, last, count, shorter, of, backoff = (part.column(i).to_numpy() for i in range(6))
+            log10 = np.log10((count - 0.5) / of)
+            grams = gram(history.view(np.uint64), last.view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), part.column("count"), pa.array(log10), pa.array(log10 - backoff - shorter)], ["gram", "count", "log10", "excess"])
 
-    return pairs.select("history", "word", "count", "seen").mapInArrow(run, "gram long, gain double")
+    known = states.select(F.col("gram").alias("history"), F.col("count").alias("of"), "backoff")
+    rows = longer_ones.join(known, "history").select("history", "last", "count", "shorter", "of", "backoff")
+    return rows.mapInArrow(run, "gram long, count long, log10 double, excess double")
 
 
 def train(docs: DataFrame, order: int = ORDER, share: float = NGRAM_SHARE) -> tuple[Automaton, DataFrame, DataFrame]:
-    """The frequent part of the automaton of all texts in docs, every word's count (word, count), and the arcs of
-    the pairs that hold less than that share of all tokens (gram, gain)."""
-    words = written(_counted(docs, None).select("word", "count"))
+    """The frequent part of the automaton of all texts in docs; every word's count and backoff weight (word, count, backoff); and for
+    pairs, triples and so on the arcs that hold less than that share of all tokens (n, gram, gain)."""
+    words, delete_grams = written_for_now(_counted(docs).select(F.col("last").alias("gram"), "count"))
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     ).first()
     # Below 1, so that a word seen once keeps a probability.
     model = Automaton(total, distinct, once / (once + 2 * max(twice, 1)) if once else 0.5)
-    _, word, count = _frequent(words.withColumn("history", F.lit(0).cast("long")), max(LEAST_COUNT, WORD_SHARE * total))
-    model.levels.append(Table(word, {"log10": model.word_log10(count), "count": count, "backoff": np.zeros(len(word))}))
-    frequent = max(LEAST_COUNT, share * total)
-    seen = words.select("word", F.col("count").alias("seen"))
-    pairs = written(_counted(docs, model).where(F.col("count") >= LEAST_COUNT).join(seen, "word"))
-    # What the arcs of a word take of its probability, and what their words have by themselves: backoff spreads
-    # the rest over the rest. One row per frequent word.
-    alone = (F.col("seen") - F.lit(model.discount)) / F.lit(total + 1.0)
-    sums = pairs.groupBy("history").agg(F.sum(F.col("count") - 0.5).alias("used"), F.sum(alone).alias("covered")).toArrow()
-    first = model.levels[0]
-    state = first.find(sums.column("history").to_numpy().astype(np.int64).view(np.uint64))
-    used = sums.column("used").to_numpy() / first.values["count"][state]
-    first.values["backoff"][state] = _backoff(used, sums.column("covered").to_numpy())
-    history, word, count = _frequent(pairs, frequent)
-    _add_level(model, history, word, count, (count - 0.5) / first.values["count"][first.find(history)])
-    for _ in range(order - 2):
-        shorter = model.levels[-1]
-        history, word, count = _frequent(_counted(docs, model), frequent)
-        state = shorter.find(history)
-        chance = (count - 0.5) / shorter.values["count"][state]
-        lower = 10 ** _shorter_log10(model, history, word)
-        shorter.values["backoff"] = _backoff(np.bincount(state, chance, len(shorter.keys)), np.bincount(state, lower, len(shorter.keys)))
-        _add_level(model, history, word, count, chance)
-    return model, words, _rarer_arcs(pairs.where(F.col("count") < frequent), model)
-
-
-def _backoff(used: np.ndarray, covered: np.ndarray) -> np.ndarray:
-    return np.log10(np.maximum(1 - used, 1e-9) / np.maximum(1 - covered, 1e-9))
-
-
-def _add_level(model: Automaton, history: np.ndarray, word: np.ndarray, count: np.ndarray, chance: np.ndarray) -> None:
-    columns = {"log10": np.log10(chance), "count": count, "word": word, "history": history, "backoff": np.zeros(len(word))}
-    model.levels.append(Table(gram(history, word), columns))
-
-
-def _shorter_log10(model: Automaton, history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Log-probability of the last word of triples after the second one alone; that pair is in the automaton."""
-    pairs = model.levels[1]
-    last = pairs.values["word"][pairs.find(history)]
-    return pairs.values["log10"][pairs.find(gram(last, word))]
-
-
-def _filter(arcs: DataFrame) -> tuple[np.uint64, np.ndarray]:
-    """A bitmap of the arcs by the leading bits of their hash, and by how many bits a hash is shifted to find its place. With more
-    arcs than it is made for, it only lets more of the other pairs through."""
-    size = min(FILTER_BITS, max(15, (16 * arcs.count()).bit_length()))
-    place = F.shiftrightunsigned("gram", 64 - size) + 1
-    parts = arcs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
-    bitmap = np.zeros((1 << size - 15, 4096), np.uint8)
-    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits"), strict=True):
-        bitmap[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)
-    return np.uint64(64 - size), bitmap.ravel()
-
-
-def _gains(rows: DataFrame, model: Automaton, arcs: DataFrame) -> DataFrame:
-    """What the distributed arcs add to each text's score: text_key, gain. Only pairs that begin with a frequent
-    word and have no arc in the model are looked up; each of these is rare, so the join has no hot keys. A filter
-    drops most pairs without any arc before the shuffle."""
-    shared = rows.sparkSession.sparkContext.broadcast((model, *_filter(arcs)))
+    grams = words.withColumn("log10", F.log10((F.col("count") - F.lit(model.discount)) / F.lit(total + 1.0)))
+    least, rarer = max(LEAST_COUNT, WORD_SHARE * total), []
+    for n in range(2, order + 2):
+        if n <= order:
+            repeated = grams.where(F.col("count") >= LEAST_COUNT)
+            shorter = repeated.select(F.col("gram").alias("last"), F.col("log10").alias("shorter"))
+            found, delete_found = written_for_now(_counted(docs, n, Filter.of(repeated)).where(F.col("count") >= LEAST_COUNT).join(shorter, "last"))
+            grams = written(_with_backoff(grams, found))
+            delete_grams()
+        else:
+            grams = grams.withColumn("backoff", F.lit(0.0))
+        model.levels.append(_level(grams, least))
+        if n == 2:
+            words = grams.select(F.col("gram").alias("word"), "count", "backoff")
+        else:
+            # A state's backoff weight counts wherever the state is reached, since another token follows.
+            rarer.append(grams.where(F.col("count") < least).select(F.lit(n - 1).alias("n"), "gram", (F.col("excess") + F.col("backoff")).alias("gain")))
+        least = max(LEAST_COUNT, share * total)
+        if n <= order:
+            grams, delete_grams = written_for_now(_arcs(found, grams))
+            delete_found()
+    return model, words, reduce(DataFrame.unionByName, rarer)
+
+
+def _gains(rows: DataFrame, model: Automaton, n: int, arcs: DataFrame) -> DataFrame:
+    """What the distributed arcs of n words add to each text's score: text_key, gain. Only n-grams without an arc in the model
+    are looked up; each of these is rare, so the join has no hot keys. A filter drops most n-grams without any arc
+    before the shuffle."""
+    shared = rows.sparkSession.sparkContext.broadcast((model.levels[n - 1], Filter.of(arcs)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, shift, bitmap = shared.value
-        singles, pairs = automaton.levels[:2]
+        level, possible = shared.value
         for part in slices(batches):
-            words, bounds = tokens(part.column("text"))
-            follows = np.r_[False, singles.find(words)[:-1] >= 0]
-            follows[bounds[:-1]] = False
-            at = np.flatnonzero(follows)
-            grams = gram(words[at - 1], words[at])
-            place = grams >> shift
-            possible = bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-            unknown = np.flatnonzero(possible)
-            unknown = unknown[pairs.find(grams[unknown]) < 0]
+            grams, bounds = tokens(part.column("text"))
+            place = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
+            for _ in range(n - 1):
+                grams = longer(grams)
+            at = np.flatnonzero(possible.may_hold(grams) & (place >= n - 1))
+            at = at[level.find(grams[at]) < 0]
             owner = np.repeat(part.column("text_key").to_numpy(), np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([pa.array(grams[unknown].view(np.int64)), pa.array(owner[at[unknown]])], ["gram", "text_key"])
+            yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), pa.array(owner[at])], ["gram", "text_key"])
 
     lookups = rows.select("text", "text_key").mapInArrow(run, "gram long, text_key long")
     return lookups.join(arcs, "gram").groupBy("text_key").agg(F.sum("gain").alias("gain"))
@@ -353,10 +346,13 @@ def score_documents(docs: DataFrame, learn: Column, order: int = ORDER, share: f
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.when(rare, (count > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
             F.sum(F.when(rare, F.log10(count + 1.0) - norm).otherwise(F.col("base"))).alias("base_score"),
-            F.sum(F.when(~rare, F.col("score")).when(count > 0, seen).otherwise(unseen)).alias("score"),
+            F.sum(F.when(~rare, F.col("score")).when(count > 0, seen + F.col("backoff")).otherwise(unseen)).alias("score"),
         )
     )
-    summed = summed.join(_gains(rows, model, arcs), "text_key", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0.0)))
+    # Stored one by one, so that the disk holds the shuffle of one length at a time.
+    for n in range(2, order + 1):
+        gains = written(_gains(rows, model, n, arcs.where(F.col("n") == n).select("gram", "gain")))
+        summed = summed.join(gains, "text_key", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0.0))).drop("gain")
     each = {c: (F.col(c) / F.col("copies")) for c in ("n_tokens", "n_known", "base_score", "score")}
     # Rows that repeat were summed together: share out, and return as many.
     return summed.select(

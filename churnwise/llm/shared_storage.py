@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -67,6 +67,19 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def written_for_now(frame: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """Like written, with a function that deletes the table once nothing reads it any more."""
+    spark, path = frame.sparkSession, _new_table(frame.sparkSession)
+    with _shuffles_dropped(spark):
+        frame.write.parquet(path)
+
+    def delete() -> None:
+        table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(table, True)
+
+    return spark.read.schema(frame.schema).parquet(path), delete
+
+
 def written_apart(frame: DataFrame, column: str) -> dict[int, DataFrame]:
     """One table for each of the few values of a whole-number column. Spark knows the size of each and can choose joins by it."""
     spark, path = frame.sparkSession, _new_table(frame.sparkSession)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from churnwise.llm import toxicity
+from churnwise.llm import backoff_lm, toxicity
 from churnwise.llm.backoff_lm import gram, score_documents, train
 from churnwise.llm.bpe_codec import ForcedBoundaryCodec, encode_documents
 from churnwise.llm.queries import tokenizer_file
@@ -83,7 +83,7 @@ def test_language_model(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_language_model_keeps_all_repeated_pairs(spark):
+def test_language_model_keeps_all_repeated_pairs(spark, monkeypatch):
     """Scores don't depend on which pairs every task holds, and are those of a plain backoff model."""
     rng = random.Random(8)
     rows = [(i, " ".join(f"w{int(rng.paretovariate(0.8)) % 90}" for _ in range(rng.randrange(50)))) for i in range(250)]
@@ -114,6 +114,22 @@ def test_language_model_keeps_all_repeated_pairs(spark):
     plain = [(i or -1, math.log10(alone(t[0])) + sum(math.log10(chance(*p)) for p in zip(t, t[1:]))) for (i, _), t in zip(rows, texts, strict=True)]
     assert np.allclose(few, sorted(plain), rtol=1e-6)
 
+    # The same with triples, and with words too rare to be sent to every task.
+    triples = Counter(p for t in learned for p in zip(t, t[1:], t[2:]))
+
+    def after_two(first, before, word):
+        arcs = {w: c for (a, b, w), c in triples.items() if (a, b) == (first, before) and c > 1}
+        if word in arcs:
+            return (arcs[word] - 0.5) / pairs[first, before]
+        taken = sum(c - 0.5 for c in arcs.values()) / pairs[first, before] if arcs else 0
+        return chance(before, word) * (1 - taken) / (1 - sum(chance(before, w) for w in arcs))
+
+    plain = [(i, s + sum(math.log10(after_two(*p) / chance(*p[1:])) for p in zip(t, t[1:], t[2:]))) for (i, s), t in zip(plain, texts, strict=True)]
+    for word_share, share in ((1e-6, 1e-9), (1e-6, 0.01), (0.02, 0.03)):
+        monkeypatch.setattr(backoff_lm, "WORD_SHARE", word_share)
+        got = sorted((r.doc_id or -1, r.score) for r in score_documents(docs, learn, 3, share).collect())
+        assert np.allclose(got, sorted(plain), rtol=1e-6)
+
 
 def test_toxicity_on_held_out_texts(spark):
     # Made-up sentences; two invented words stand for insults.
