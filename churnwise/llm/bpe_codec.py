@@ -19,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from churnwise.llm.words import slices, text_bytes
+from churnwise.llm.words import OBJECT_SLICE_BYTES, slices, text_bytes
+from churnwise.llm.worker_memory import kept
 
 #: Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 #: How byte-level BPE splits a text before merging.
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,7 +84,9 @@ class ForcedBoundaryCodec:
         # For texts with white space of several bytes, which the last byte does not tell.
         self.cut_after_ascii = self.cut.copy()
         self.cut_after_ascii[128:, :] = False
-        self.known: dict[bytes, tuple[int, bytes, bytes]] = {}
+        #: The ids of pieces, and what they decode to where that isn't the piece itself.
+        self.known: dict[bytes, bytes] = {}
+        self.decoded: dict[bytes, bytes] = {}
 
     def pieces(self, data: np.ndarray) -> list[bytes]:
         """A text's bytes, cut at every forced boundary outside special tokens."""
@@ -104,6 +107,7 @@ class ForcedBoundaryCodec:
         """Encode pieces not seen before, and decode their ids."""
         if len(self.known) > REMEMBERED_PIECES:
             self.known.clear()
+            self.decoded.clear()
         new = [p for p in pieces if p not in self.known]
         encode = self.merger.encode_ordinary
         for piece in new:
@@ -111,7 +115,10 @@ class ForcedBoundaryCodec:
                 ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
             else:
                 ids = encode(piece.decode())
-            self.known[piece] = (len(ids), ",".join(map(str, ids)).encode(), b"".join(map(self.token_bytes.__getitem__, ids)))
+            self.known[piece] = ",".join(map(str, ids)).encode()
+            decoded = b"".join(map(self.token_bytes.__getitem__, ids))
+            if decoded != piece:
+                self.decoded[piece] = decoded
 
     def encode_texts(self, texts: pa.Array) -> Iterator[tuple[int, bytes, str]]:
         """Number of tokens, decimal ids joined by commas, and decoded text of each text."""
@@ -125,22 +132,16 @@ class ForcedBoundaryCodec:
             if not pieces:
                 yield 0, b"", ""
                 continue
-            counts, ids, decoded = zip(*map(self.known.__getitem__, pieces), strict=True)
-            yield sum(counts), b",".join(ids), b"".join(decoded).decode(errors="replace")
-
-
-_codecs: dict[str, ForcedBoundaryCodec] = {}
+            ids = b",".join(map(self.known.__getitem__, pieces))
+            decoded = b"".join(self.decoded.get(p, p) for p in pieces) if self.decoded else b"".join(pieces)
+            yield ids.count(b",") + 1, ids, decoded.decode(errors="replace")
 
 
 def _codec(definition: str) -> ForcedBoundaryCodec:
     """This worker's codec for a tokenizer; it keeps its known pieces between tasks."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _codecs:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _codecs.clear()
-        _codecs[key] = ForcedBoundaryCodec(definition)
-    return _codecs[key]
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return kept(hashlib.sha256(definition.encode()).hexdigest(), lambda: ForcedBoundaryCodec(definition))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -159,7 +160,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
-        for part in slices(batches):
+        for part in slices(batches, size=OBJECT_SLICE_BYTES):
             counts, ids, decoded = zip(*codec.encode_texts(part.column("text")), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import slices
+from churnwise.llm.words import OBJECT_SLICE_BYTES, slices
+from churnwise.llm.worker_memory import kept
 
 #: Labelled texts to learn from, at most; taken by the hash of their doc_id.
 TRAINING_ROWS = 8000
@@ -30,7 +31,7 @@ LANDMARKS = 384
 TRAINING_WORDS = 12_000
 THRESHOLD = 0.3
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 #: Distances between the characters of a subsequence; each skipped character
 #: costs a factor of DECAY.
@@ -173,9 +174,9 @@ def learn(texts: list[str], toxic: np.ndarray) -> ToxicWords:
     third = np.empty(len(texts), int)
     for kind in (toxic, ~toxic):
         third[kind] = np.arange(kind.sum()) % FOLDS
-    # Equal words of different texts share one string.
+    # Equal words of different texts share one string. A tuple takes a tenth of a set's memory.
     pool: dict[str, str] = {}
-    words = [{pool.setdefault(word, word) for word in text_words(text)} for text in texts]
+    words = [tuple([pool.setdefault(word, word) for word in text_words(text)]) for text in texts]
     counts = {kind: [Counter() for _ in range(FOLDS)] for kind in (True, False)}
     for own, is_toxic, fold in zip(words, toxic.tolist(), third, strict=True):
         counts[is_toxic][fold].update(own)
@@ -225,9 +226,6 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-_models: dict[str, tuple[ToxicWords, dict[str, float]]] = {}
-
-
 def _text_scores(texts: list[str], model: ToxicWords, known: dict[str, float]) -> np.ndarray:
     """Chance of each text being toxic. known: scores of words met before."""
     words = [text_words(text) for text in texts]
@@ -268,11 +266,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, tr
 
 
 def _scored(batches: Iterator[pa.RecordBatch], key: str, shared) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    if key not in _models:
-        _models.clear()
-        _models[key] = (shared.value, {})
-    for part in slices(batches):
-        yield part, _text_scores([text or "" for text in part.column("text").to_pylist()], *_models[key])
+    model, known = kept(key, lambda: (shared.value, {}))
+    for part in slices(batches, size=OBJECT_SLICE_BYTES):
+        yield part, _text_scores([text or "" for text in part.column("text").to_pylist()], model, known)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 #: Texts are worked through in slices of about this many bytes, which bounds
 #: the temporary arrays; a longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
+#: The same where words become Python objects, which take ten times their bytes.
+OBJECT_SLICE_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(20240607)
 _BYTE_VALUE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,15 +57,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, starts[-1] - starts[0], starts[0]), starts - starts[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about SLICE_BYTES of text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each piece holds about size bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, starts = text_bytes(batch.column(text))
         first = 0
         while first < batch.num_rows:
-            end = int(np.searchsorted(starts, starts[first] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(starts, starts[first] + size, "right")) - 1
             end = min(max(end, first + 1), batch.num_rows)
             yield batch.slice(first, end - first)
             first = end

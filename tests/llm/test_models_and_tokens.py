@@ -13,6 +13,7 @@ from churnwise.llm.backoff_lm import gram, score_documents, train
 from churnwise.llm.bpe_codec import ForcedBoundaryCodec, encode_documents
 from churnwise.llm.queries import tokenizer_file
 from churnwise.llm.unigram_counts import PieceCounter, count_tokens, ranked_vocabulary
+from churnwise.llm.worker_memory import kept
 
 FIELDS = "doc_id long, text string"
 ODD = list("aAbstlv é\n\t  .,'09漢\U0001f642ß　\x85") + ["<|endoftext|>", "'s", "'ll", "the ", "\n\n", "\r"]
@@ -37,6 +38,18 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert encode_documents(docs.limit(0), path).count() == 0
 
 
+def test_workers_remember_little():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    first = kept("first", list)
+    assert kept("first", list) is first
+    codec = kept("codec", lambda: ForcedBoundaryCodec(definition))
+    assert kept("first", list) is not first
+    assert [n for n, _, _ in codec.encode_texts(pa.array(["some words, and some more", ""]))] == [6, 0]
+    # A piece that decodes to itself isn't kept twice.
+    assert codec.known and not codec.decoded
+
+
 def test_unigram_counts_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
