@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.hash_filter import Filter
 from churnwise.llm.shared_storage import written, written_for_now
 from churnwise.llm.words import Words, mix, slices
 
@@ -33,8 +34,11 @@ NGRAM_SHARE = 1e-5
 #: n-grams seen once say little.
 LEAST_COUNT = 2
 ORDER = 3
-#: The filters before a shuffle of n-grams have 16 bits for each, and at most 2**28 (32 MB).
-FILTER_BITS = 28
+#: n-grams are dealt to buckets by their hash, one for each so many bytes of text: what a task counts or looks up at once.
+BUCKET_BYTES = 6 << 20
+LEAST_BUCKETS = 64
+#: n-grams that a task gathers before it deals them out.
+GATHERED = 4_000_000
 
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0x51ED270B0A1F39C5)
@@ -121,34 +125,58 @@ class Automaton:
         return result, found
 
 
-@dataclass
-class Filter:
-    """A bitmap of n-grams by the leading bits of their hash. With more n-grams than it is made for, it only lets more others through."""
-
-    shift: np.uint64
-    bits: np.ndarray
-
-    @classmethod
-    def of(cls, grams: DataFrame) -> Filter:
-        size = min(FILTER_BITS, max(15, (16 * grams.count()).bit_length()))
-        place = F.shiftrightunsigned("gram", 64 - size) + 1
-        parts = grams.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
-        bitmap = np.zeros((1 << size - 15, 4096), np.uint8)
-        for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits"), strict=True):
-            bitmap[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)
-        return cls(np.uint64(64 - size), bitmap.ravel())
-
-    def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        place = grams >> self.shift
-        return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _counted(docs: DataFrame, n: int = 1, repeated: Filter | None = None) -> DataFrame:
-    """Counts of n-grams, without those that hold a shorter one seen once: they can't be seen twice. Returns the two shorter
-    n-grams in each, and the count: history (0 for words), last, count."""
+def bucket_count(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_BUCKETS, size // BUCKET_BYTES)
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Equal shares of all hashes, in their order."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
+def _bucket_of(gram: str, buckets: int) -> Column:
+    return F.shiftright(F.shiftrightunsigned(gram, 32) * F.lit(buckets).cast("long"), 32)
+
+
+def _blocks(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket, with the bytes of its part of every column. bucket: in ascending order."""
+    heads = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
+    ends = np.r_[heads, len(bucket)]
+    arrays = [pa.array(bucket[heads].astype(np.int64))]
+    for column in columns.values():
+        offsets = pa.py_buffer((ends * column.itemsize).astype(np.int32))
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(heads), [None, offsets, pa.py_buffer(np.ascontiguousarray(column))]))
+    block = pa.RecordBatch.from_arrays(arrays, ["bucket", *columns])
+    rows = max(1, len(heads) * 200_000 // max(len(bucket), 1))
+    for a in range(0, len(heads), rows):
+        yield block.slice(a, rows)
+
+
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(part, kind) for part in table.column(column).to_pylist())])
+
+
+def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Where each distinct key stands first, in ascending order of keys, those keys, and their sums."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return order[heads], keys[heads], [np.add.reduceat(v[order], heads) if len(heads) else v for v in values]
+
+
+def _counted(docs: DataFrame, buckets: int, n: int = 1, repeated: Filter | None = None) -> DataFrame:
+    """Counts of n-grams: of all words, and of longer ones seen at least LEAST_COUNT times. Those that hold a shorter one seen once are left
+    out early: they can't be seen twice. Returns the two shorter n-grams in each, and the count: history (0 for words), last, count."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        history, last = np.concatenate(gathered, axis=1)
+        first, grams, (count,) = _summed(gram(history, last) if n > 1 else last, [np.ones(len(last), np.int64)])
+        columns = {"last": last[first], "count": count.astype(np.uint32)}
+        yield from _blocks(_bucket(grams, buckets), columns | ({"history": history[first]} if n > 1 else {"history": np.zeros(len(first), np.uint64)}))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[np.ndarray] = []
         size = 0
         for part in slices(batches):
@@ -164,34 +192,21 @@ def _counted(docs: DataFrame, n: int = 1, repeated: Filter | None = None) -> Dat
                 keep = held & np.r_[False, held[:-1]] & (place >= n - 1)
             gathered.append(np.stack([history[keep], last[keep]]))
             size += gathered[-1].shape[1]
-            if size > 8_000_000:
-                yield from _runs(gathered)
+            if size > GATHERED:
+                yield from dealt(gathered)
                 gathered, size = [], 0
         if size:
-            yield from _runs(gathered)
-
-    return docs.select("text").mapInArrow(run, "history long, last long, count long").groupBy("history", "last").agg(F.sum("count").alias("count"))
-
-
-def _runs(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each distinct pair once, with its count."""
-    history, word = np.concatenate(gathered, axis=1)
-    key = np.sort(word) if not history.any() else None
-    if key is None:
-        # Pairs of one history side by side: a shuffle then compresses them well.
-        order = np.lexsort((word, history))
-        history, word = history[order], word[order]
-        heads = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (history[1:] != history[:-1])])
-    else:
-        word = key
-        heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-    counts = np.diff(np.r_[heads, len(word)])
-    for a in range(0, len(heads), 100_000):
-        at = heads[a : a + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(history[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(counts[a : a + 100_000])],
-            ["history", "last", "count"],
-        )
+            yield from dealt(gathered)
+
+    def count(table: pa.Table) -> pa.Table:
+        history, last = (_joined(table, c, np.uint64) for c in ("history", "last"))
+        first, _, (total,) = _summed(gram(history, last) if n > 1 else last, [_joined(table, "count", np.uint32).astype(np.int64)])
+        keep = total >= (LEAST_COUNT if n > 1 else 1)
+        first = first[keep]
+        return pa.table({"history": history[first].view(np.int64), "last": last[first].view(np.int64), "count": total[keep]})
+
+    blocks = docs.select("text").mapInArrow(deal, "bucket long, last binary, count binary, history binary")
+    return blocks.groupBy("bucket").applyInArrow(count, "history long, last long, count long")
 
 
 def _level(grams: DataFrame, least: float) -> Table:
@@ -224,10 +239,10 @@ def _arcs(longer_ones: DataFrame, states: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "gram long, count long, log10 double, excess double")
 
 
-def train(docs: DataFrame, order: int = ORDER, share: float = NGRAM_SHARE) -> tuple[Automaton, DataFrame, DataFrame]:
+def train(docs: DataFrame, order: int = ORDER, share: float = NGRAM_SHARE, buckets: int = LEAST_BUCKETS) -> tuple[Automaton, DataFrame, DataFrame]:
     """The frequent part of the automaton of all texts in docs; every word's count and backoff weight (word, count, backoff); and for
     pairs, triples and so on the arcs that hold less than that share of all tokens (n, gram, gain)."""
-    words, delete_grams = written_for_now(_counted(docs).select(F.col("last").alias("gram"), "count"))
+    words, delete_grams = written_for_now(_counted(docs, buckets).select(F.col("last").alias("gram"), "count"))
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     ).first()
@@ -239,7 +254,10 @@ def train(docs: DataFrame, order: int = ORDER, share: float = NGRAM_SHARE) -> tu
         if n <= order:
             repeated = grams.where(F.col("count") >= LEAST_COUNT)
             shorter = repeated.select(F.col("gram").alias("last"), F.col("log10").alias("shorter"))
-            found, delete_found = written_for_now(_counted(docs, n, Filter.of(repeated)).where(F.col("count") >= LEAST_COUNT).join(shorter, "last"))
+            # Stored before the join, so that the disk needn't hold the shuffles of both.
+            counted, delete_counted = written_for_now(_counted(docs, buckets, n, Filter.of(repeated.select("gram"))))
+            found, delete_found = written_for_now(counted.join(shorter, "last"))
+            delete_counted()
             grams = written(_with_backoff(grams, found))
             delete_grams()
         else:
@@ -257,14 +275,23 @@ def train(docs: DataFrame, order: int = ORDER, share: float = NGRAM_SHARE) -> tu
     return model, words, reduce(DataFrame.unionByName, rarer)
 
 
-def _gains(rows: DataFrame, model: Automaton, n: int, arcs: DataFrame) -> DataFrame:
-    """What the distributed arcs of n words add to each text's score: text_key, gain. Only n-grams without an arc in the model
-    are looked up; each of these is rare, so the join has no hot keys. A filter drops most n-grams without any arc
-    before the shuffle."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.levels[n - 1], Filter.of(arcs)))
+def _gains(rows: DataFrame, model: Automaton, n: int, arcs: DataFrame, buckets: int) -> DataFrame:
+    """What the distributed n-grams of n words add to each text: text_key, and the sum of every column of arcs but gram. Only n-grams
+    without an arc in the model are looked up. A filter drops most that have none anywhere before the shuffle."""
+    shared = rows.sparkSession.sparkContext.broadcast((model.levels[n - 1], Filter.of(arcs.select("gram"))))
+    values = [c for c in arcs.columns if c != "gram"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        grams, owner = np.concatenate(gathered, axis=1)
+        # By bucket, and there as in the texts: a text's n-grams stay side by side.
+        order = np.sort(_bucket(grams, buckets) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64))
+        at = (order & np.uint64(0xFFFFFFFF)).view(np.int64)
+        yield from _blocks(order >> np.uint64(32), {"grams": grams[at], "owner": owner[at]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, possible = shared.value
+        gathered: list[np.ndarray] = []
+        size = 0
         for part in slices(batches):
             grams, bounds = tokens(part.column("text"))
             place = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
@@ -272,11 +299,31 @@ def _gains(rows: DataFrame, model: Automaton, n: int, arcs: DataFrame) -> DataFr
                 grams = longer(grams)
             at = np.flatnonzero(possible.may_hold(grams) & (place >= n - 1))
             at = at[level.find(grams[at]) < 0]
-            owner = np.repeat(part.column("text_key").to_numpy(), np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), pa.array(owner[at])], ["gram", "text_key"])
+            owner = np.repeat(part.column("text_key").to_numpy().view(np.uint64), np.diff(bounds))
+            gathered.append(np.stack([grams[at], owner[at]]))
+            size += len(at)
+            if size > GATHERED:
+                yield from dealt(gathered)
+                gathered, size = [], 0
+        if size:
+            yield from dealt(gathered)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        table = Table(known.column("gram").to_numpy().view(np.uint64), {c: known.column(c).to_numpy() for c in values})
+        at = table.find(_joined(asked, "grams", np.uint64))
+        found = np.flatnonzero(at >= 0)
+        _, owner, sums = _summed(_joined(asked, "owner", np.uint64)[found], [table.values[c][at[found]] for c in values])
+        return pa.Table.from_batches(_blocks(_bucket(owner, buckets), {"owner": owner} | dict(zip(values, sums, strict=True))), answers)
+
+    def add(table: pa.Table) -> pa.Table:
+        _, owner, sums = _summed(_joined(table, "owner", np.uint64), [_joined(table, c, np.float64) for c in values])
+        return pa.table({"text_key": owner.view(np.int64)} | dict(zip(values, sums, strict=True)))
 
-    lookups = rows.select("text", "text_key").mapInArrow(run, "gram long, text_key long")
-    return lookups.join(arcs, "gram").groupBy("text_key").agg(F.sum("gain").alias("gain"))
+    answers = pa.schema([("bucket", pa.int64()), ("owner", pa.binary()), *((c, pa.binary()) for c in values)])
+    asked = rows.select("text", "text_key").mapInArrow(ask, "bucket long, grams binary, owner binary")
+    known = arcs.withColumn("bucket", _bucket_of("gram", buckets))
+    summed = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(answer, ", ".join(["bucket long, owner binary", *(f"{c} binary" for c in values)]))
+    return summed.groupBy("bucket").applyInArrow(add, ", ".join(["text_key long", *(f"{c} double" for c in values)]))
 
 
 def score_documents(docs: DataFrame, learn: Column, order: int = ORDER, share: float = NGRAM_SHARE) -> DataFrame:
@@ -292,9 +339,11 @@ def score_documents(docs: DataFrame, learn: Column, order: int = ORDER, share: f
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learned"))
     rows = rows.withColumn("text_key", F.xxhash64("text", "doc_id", "learned"))
-    model, counts, arcs = train(rows.where("learned"), order, share)
+    buckets = bucket_count(rows)
+    model, counts, arcs = train(rows.where("learned"), order, share, buckets)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    base_of = np.log10(model.levels[0].values["count"] + 1.0) - np.log10(model.total + model.distinct + 1.0)
+    norm, unseen = float(np.log10(model.total + model.distinct + 1.0)), float(model.word_log10(0))
+    gain_of = np.log10(model.levels[0].values["count"] + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
@@ -305,61 +354,44 @@ def score_documents(docs: DataFrame, learn: Column, order: int = ORDER, share: f
             place = np.arange(len(words)) - bounds[:-1][owner]
             scores, found = automaton.score(words, place)
             known = found >= 0
-            base = np.where(known, base_of[found], 0.0) if len(base_of) else np.zeros(len(words))
-            rare = np.flatnonzero(~known)
-            # One row per text with what the automaton knows, then one per rare word. The first kind
-            # carries its text's hash in place of a word's, so that the join spreads it.
-            text = np.r_[np.arange(part.num_rows), owner[rare]]
-            zeros = np.zeros(len(rare))
-            keys = part.column("text_key").to_numpy()
-            ids = part.column("doc_id").take(pa.array(text))
-            whole = np.r_[np.ones(part.num_rows, np.int64), zeros.astype(np.int64)]
+            # Rare words count as never seen here.
+            base = np.where(known, gain_of[found], 0.0) if len(gain_of) else np.zeros(len(words))
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids,
-                    pa.array(keys[text]),
-                    part.column("learned").take(pa.array(text)),
-                    pa.array(np.r_[keys, words[rare].view(np.int64)]),
-                    pa.array(whole),
-                    pa.array(np.r_[lengths, zeros.astype(np.int64)]),
-                    pa.array(np.r_[np.bincount(owner, known, part.num_rows).astype(np.int64), zeros.astype(np.int64)]),
-                    pa.array(np.r_[np.bincount(owner, base, part.num_rows), zeros]),
-                    pa.array(np.r_[np.bincount(owner, scores, part.num_rows), zeros]),
+                    part.column("doc_id"),
+                    part.column("text_key"),
+                    part.column("learned"),
+                    pa.array(lengths),
+                    pa.array(np.bincount(owner, known, part.num_rows)),
+                    pa.array(np.bincount(owner, base - norm, part.num_rows)),
+                    pa.array(np.bincount(owner, np.where(known, scores, scores + unseen), part.num_rows)),
                 ],
-                ["doc_id", "text_key", "learned", "word", "whole", "n_tokens", "n_known", "base", "score"],
+                ["doc_id", "text_key", "learned", "n_tokens", "n_known", "base_score", "score"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    fields = f"doc_id {kind}, text_key long, learned boolean, word long, whole long, n_tokens long, n_known long, base double, score double"
+    fields = f"doc_id {kind}, text_key long, learned boolean, n_tokens long, n_known double, base_score double, score double"
     parts = rows.select("doc_id", "text", "text_key", "learned").mapInArrow(run, fields)
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    summed = parts.groupBy("doc_id", "text_key", "learned").agg(F.count("*").alias("copies"), *sums)
 
-    rare = F.col("whole") == 0
-    count = F.coalesce("count", F.lit(0))
-    norm = F.lit(float(np.log10(model.total + model.distinct + 1.0)))
-    unseen = F.lit(float(model.word_log10(0)))
-    seen = F.log10((count - F.lit(model.discount)) / F.lit(model.total + 1.0))
-    summed = (
-        parts.join(counts, "word", "left")
-        .groupBy("doc_id", "text_key", "learned")
-        .agg(
-            F.sum("whole").alias("copies"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(rare, (count > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-            F.sum(F.when(rare, F.log10(count + 1.0) - norm).otherwise(F.col("base"))).alias("base_score"),
-            F.sum(F.when(~rare, F.col("score")).when(count > 0, seen + F.col("backoff")).otherwise(unseen)).alias("score"),
-        )
+    seen = F.log10((F.col("count") - F.lit(model.discount)) / F.lit(model.total + 1.0))
+    rare = counts.where(F.col("count") < max(LEAST_COUNT, WORD_SHARE * model.total)).select(
+        F.col("word").alias("gram"), F.lit(1.0).alias("known"), F.log10(F.col("count") + 1.0).alias("base"), (seen + F.col("backoff") - unseen).alias("gain")
     )
     # Stored one by one, so that the disk holds the shuffle of one length at a time.
-    for n in range(2, order + 1):
-        gains = written(_gains(rows, model, n, arcs.where(F.col("n") == n).select("gram", "gain")))
-        summed = summed.join(gains, "text_key", "left").withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0.0))).drop("gain")
+    for n in range(1, order + 1):
+        looked_up = rare if n == 1 else arcs.where(F.col("n") == n).select("gram", "gain")
+        gains = written(_gains(rows, model, n, looked_up, buckets))
+        added = {"n_known": "known", "base_score": "base", "score": "gain"} if n == 1 else {"score": "gain"}
+        summed = summed.join(gains, "text_key", "left").withColumns({c: F.col(c) + F.coalesce(gain, F.lit(0.0)) for c, gain in added.items()}).drop(*added.values())
     each = {c: (F.col(c) / F.col("copies")) for c in ("n_tokens", "n_known", "base_score", "score")}
     # Rows that repeat were summed together: share out, and return as many.
     return summed.select(
         "doc_id",
         "learned",
         each["n_tokens"].cast("long").alias("n_tokens"),
-        each["n_known"].cast("long").alias("n_known"),
+        F.round(each["n_known"]).cast("long").alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         each["base_score"].alias("base_score"),
         each["score"].alias("score"),

@@ -12,6 +12,7 @@ from churnwise.llm import backoff_lm, toxicity
 from churnwise.llm.backoff_lm import gram, score_documents, train
 from churnwise.llm.bpe_codec import ForcedBoundaryCodec, encode_documents
 from churnwise.llm.queries import tokenizer_file
+from churnwise.llm.hash_filter import Filter
 from churnwise.llm.unigram_counts import PieceCounter, count_tokens, ranked_vocabulary
 from churnwise.llm.worker_memory import kept
 
@@ -144,6 +145,20 @@ def test_language_model_keeps_all_repeated_pairs(spark, monkeypatch):
         assert np.allclose(got, sorted(plain), rtol=1e-6)
 
 
+def test_n_grams_are_counted_in_blocks(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(60)}" for _ in range(rng.randrange(40))) for _ in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    words = backoff_lm._counted(docs, 5)
+    assert sorted(r["count"] for r in words.collect()) == sorted(Counter(w for t in texts for w in [*t.split(), None]).values())
+    pairs = backoff_lm._counted(docs, 5, 2, Filter.of(words.select("last")))
+    expected = Counter(p for t in texts for p in zip(t.split(), [*t.split()[1:], None]))
+    assert sorted(r["count"] for r in pairs.collect()) == sorted(n for n in expected.values() if n > 1)
+    # What is shuffled is a row for each task and bucket, not one for each word.
+    part = np.arange(1000, dtype=np.uint64) // np.uint64(250)
+    assert sum(b.num_rows for b in backoff_lm._blocks(part, {"last": part})) == 4
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up sentences; two invented words stand for insults.
     rng = random.Random(6)
