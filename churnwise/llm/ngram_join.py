@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.hash_filter import Filter
 from churnwise.llm.shared_storage import written
 from churnwise.llm.words import Words, mix, slices
 
@@ -230,6 +231,18 @@ def _family_links(percent: int):
     return run
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and text of the wanted doc_ids, and of few others: a join then doesn't shuffle the texts of all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(Filter.of(wanted.select(F.xxhash64("doc_id"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted_here = shared.value.may_hold(batch.column("hash").to_numpy().view(np.uint64))
+            yield batch.select(["doc_id", "text"]).filter(pa.array(wanted_here))
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(run, docs.select("doc_id", "text").schema)
+
+
 def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The component of linked documents that each row of docs (doc_id, text) belongs to.
 
@@ -258,7 +271,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), words)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("family"), part.column("blocks"), sets], ["doc_id", "family", "blocks", "shingles"])
 
-    sets = docs.select("doc_id", "text").join(compared, "doc_id").select("doc_id", "family", "blocks", "text").mapInArrow(
+    sets = _texts_of(docs, compared).join(compared, "doc_id").select("doc_id", "family", "blocks", "text").mapInArrow(
         with_sets, "doc_id long, family long, blocks long, shingles binary"
     )
     # A family of several blocks is compared for each pair of blocks.

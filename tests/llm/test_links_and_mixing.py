@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from churnwise.llm.components import connected_components
-from churnwise.llm.ngram_join import link_documents, signatures
+from churnwise.llm.ngram_join import _texts_of, link_documents, signatures
 from churnwise.llm.shared_storage import stored, written
 from churnwise.llm.source_mixing import mix_sources, take_mix
 from churnwise.llm.vector_dedup import link_vectors
@@ -92,6 +92,13 @@ def test_linked_documents(spark):
     assert got == {i: (len(own), groups.least(i)) for i, own in enumerate(sets)}
 
 
+def test_only_texts_to_compare_are_shuffled(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    got = {r.doc_id: r.text for r in _texts_of(docs, docs.where("doc_id % 500 = 7").select("doc_id")).collect()}
+    assert {i for i in got if i % 500 == 7} == set(range(7, 5000, 500)) and len(got) < 100
+    assert all(text == f"text {i}" for i, text in got.items())
+
+
 @pytest.mark.parametrize("percent", [80, 85, 95])
 def test_linked_sets_share_a_signature(percent):
     rng = np.random.default_rng(8)
