@@ -20,6 +20,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,15 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.r_[0, ends + 1]
 
 
+def ascending(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes. Sorting leading bits and row numbers as one number takes a fraction of the time of argsort."""
+    low = np.uint64(len(keys).bit_length())
+    order = (np.sort(keys >> low << low | np.arange(len(keys), dtype=np.uint64)) & ((np.uint64(1) << low) - np.uint64(1))).view(np.int64)
+    there = keys[order]
+    # Few hashes share their leading bits and differ in the others.
+    return order if (there[1:] >= there[:-1]).all() else order[np.argsort(there, kind="stable")]
+
+
 @dataclass
 class Table:
     """Values by 64-bit key, for whole arrays at a time."""
@@ -76,7 +87,7 @@ class Table:
     values: dict[str, np.ndarray]
 
     def __post_init__(self) -> None:
-        order = np.argsort(self.keys)
+        order = ascending(self.keys)
         self.keys = self.keys[order]
         self.values = {name: column[order] for name, column in self.values.items()}
 
@@ -139,15 +150,17 @@ def _bucket_of(gram: str, buckets: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(gram, 32) * F.lit(buckets).cast("long"), 32)
 
 
+def _parts(column: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of a column, cut at the given rows."""
+    offsets = pa.py_buffer((bounds * column.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(column))])
+
+
 def _blocks(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """One row for each bucket, with the bytes of its part of every column. bucket: in ascending order."""
     heads = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
     ends = np.r_[heads, len(bucket)]
-    arrays = [pa.array(bucket[heads].astype(np.int64))]
-    for column in columns.values():
-        offsets = pa.py_buffer((ends * column.itemsize).astype(np.int32))
-        arrays.append(pa.Array.from_buffers(pa.binary(), len(heads), [None, offsets, pa.py_buffer(np.ascontiguousarray(column))]))
-    block = pa.RecordBatch.from_arrays(arrays, ["bucket", *columns])
+    block = pa.RecordBatch.from_arrays([pa.array(bucket[heads].astype(np.int64)), *(_parts(c, ends) for c in columns.values())], ["bucket", *columns])
     rows = max(1, len(heads) * 200_000 // max(len(bucket), 1))
     for a in range(0, len(heads), rows):
         yield block.slice(a, rows)
@@ -159,7 +172,7 @@ def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Where each distinct key stands first, in ascending order of keys, those keys, and their sums."""
-    order = np.argsort(keys)
+    order = ascending(keys)
     keys = keys[order]
     heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
     return order[heads], keys[heads], [np.add.reduceat(v[order], heads) if len(heads) else v for v in values]
@@ -275,55 +288,97 @@ def train(docs: DataFrame, order: int = ORDER, share: float = NGRAM_SHARE, bucke
     return model, words, reduce(DataFrame.unionByName, rarer)
 
 
-def _gains(rows: DataFrame, model: Automaton, n: int, arcs: DataFrame, buckets: int) -> DataFrame:
-    """What the distributed n-grams of n words add to each text: text_key, and the sum of every column of arcs but gram. Only n-grams
-    without an arc in the model are looked up. A filter drops most that have none anywhere before the shuffle."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.levels[n - 1], Filter.of(arcs.select("gram"))))
-    values = [c for c in arcs.columns if c != "gram"]
+def _steps(bucket: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How far each place lies after the one before it in the same bucket."""
+    first = np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)]
+    return np.where(first, place, place - np.r_[place[:1], place[:-1]]).astype(np.uint32)
 
-    def dealt(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        grams, owner = np.concatenate(gathered, axis=1)
+
+def _gains(rows: DataFrame, model: Automaton, arcs: dict[int, DataFrame], buckets: int) -> DataFrame:
+    """What the distributed n-grams add to each text: text_key, and the sum of every column of arcs but gram. arcs: by number of words.
+    Only n-grams without an arc in the model are looked up. A filter drops most that have none anywhere before the shuffle.
+
+    Texts are looked up in lots. Within a lot a text is known by its place, written as the step from the place before, which
+    is mostly 0 or 1 and takes little room beside an n-gram. The lot's first row brings the keys of its texts."""
+    shared = rows.sparkSession.sparkContext.broadcast({n: (model.levels[n - 1], Filter.of(grams.select("gram"))) for n, grams in arcs.items()})
+    every = reduce(DataFrame.unionByName, arcs.values())
+    values = [c for c in every.columns if c != "gram"]
+
+    def dealt(lot: int, gathered: list[np.ndarray], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        grams, place = np.concatenate(gathered, axis=1)
         # By bucket, and there as in the texts: a text's n-grams stay side by side.
         order = np.sort(_bucket(grams, buckets) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64))
         at = (order & np.uint64(0xFFFFFFFF)).view(np.int64)
-        yield from _blocks(order >> np.uint64(32), {"grams": grams[at], "owner": owner[at]})
+        bucket = order >> np.uint64(32)
+        keys = [np.concatenate(texts).tobytes()]
+        for block in _blocks(bucket, {"grams": grams[at], "steps": _steps(bucket, place[at])}):
+            yield block.append_column("lot", pa.array(np.full(block.num_rows, lot))).append_column("texts", pa.array(keys + [None] * (block.num_rows - len(keys)), pa.binary()))
+            keys = []
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, possible = shared.value
+        lot = TaskContext.get().partitionId() << 32
         gathered: list[np.ndarray] = []
-        size = 0
+        texts: list[np.ndarray] = []
+        size = before = 0
         for part in slices(batches):
             grams, bounds = tokens(part.column("text"))
             place = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
-            for _ in range(n - 1):
-                grams = longer(grams)
-            at = np.flatnonzero(possible.may_hold(grams) & (place >= n - 1))
-            at = at[level.find(grams[at]) < 0]
-            owner = np.repeat(part.column("text_key").to_numpy().view(np.uint64), np.diff(bounds))
-            gathered.append(np.stack([grams[at], owner[at]]))
-            size += len(at)
-            if size > GATHERED:
-                yield from dealt(gathered)
-                gathered, size = [], 0
+            asked, ends = [], []
+            for n in range(1, max(shared.value) + 1):
+                grams = longer(grams) if n > 1 else grams
+                if n in shared.value:
+                    level, possible = shared.value[n]
+                    at = np.flatnonzero(possible.may_hold(grams) & (place >= n - 1))
+                    at = at[level.find(grams[at]) < 0]
+                    asked.append(grams[at])
+                    ends.append(at)
+            at = np.concatenate(ends)
+            order = np.argsort(at, kind="stable") if len(ends) > 1 else slice(None)
+            owner = np.repeat(np.arange(before, before + part.num_rows, dtype=np.uint64), np.diff(bounds))
+            gathered.append(np.stack([np.concatenate(asked)[order], owner[at[order]]]))
+            texts.append(part.column("text_key").to_numpy())
+            size, before = size + len(at), before + part.num_rows
+            if size + before > GATHERED:
+                yield from dealt(lot, gathered, texts)
+                gathered, texts, size, before, lot = [], [], 0, 0, lot + 1
         if size:
-            yield from dealt(gathered)
+            yield from dealt(lot, gathered, texts)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return answers.empty_table()
         table = Table(known.column("gram").to_numpy().view(np.uint64), {c: known.column(c).to_numpy() for c in values})
-        at = table.find(_joined(asked, "grams", np.uint64))
+        grams, steps = _joined(asked, "grams", np.uint64), _joined(asked, "steps", np.uint32)
+        starts = np.r_[0, np.cumsum(pc.binary_length(asked.column("steps")).to_numpy() // steps.itemsize)]
+        is_first = steps > 0
+        is_first[starts[:-1]] = True
+        first = np.flatnonzero(is_first)
+        at = table.find(grams)
         found = np.flatnonzero(at >= 0)
-        _, owner, sums = _summed(_joined(asked, "owner", np.uint64)[found], [table.values[c][at[found]] for c in values])
-        return pa.Table.from_batches(_blocks(_bucket(owner, buckets), {"owner": owner} | dict(zip(values, sums, strict=True))), answers)
+        bounds = np.searchsorted(first, starts)
+        sums = []
+        for c in values:
+            gain = np.zeros(len(grams))
+            gain[found] = table.values[c][at[found]]
+            sums.append(_parts(np.add.reduceat(gain, first), bounds))
+        return pa.Table.from_arrays([asked.column("lot"), asked.column("texts"), _parts(steps[first], bounds), *sums], schema=answers)
 
     def add(table: pa.Table) -> pa.Table:
-        _, owner, sums = _summed(_joined(table, "owner", np.uint64), [_joined(table, c, np.float64) for c in values])
-        return pa.table({"text_key": owner.view(np.int64)} | dict(zip(values, sums, strict=True)))
-
-    answers = pa.schema([("bucket", pa.int64()), ("owner", pa.binary()), *((c, pa.binary()) for c in values)])
-    asked = rows.select("text", "text_key").mapInArrow(ask, "bucket long, grams binary, owner binary")
-    known = arcs.withColumn("bucket", _bucket_of("gram", buckets))
-    summed = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(answer, ", ".join(["bucket long, owner binary", *(f"{c} binary" for c in values)]))
-    return summed.groupBy("bucket").applyInArrow(add, ", ".join(["text_key long", *(f"{c} double" for c in values)]))
+        texts = _joined(table.filter(pc.is_valid(table.column("texts"))), "texts", np.int64)
+        sums = np.zeros((len(values), len(texts)))
+        for steps, *parts in zip(*(table.column(c).to_pylist() for c in ("steps", *values)), strict=True):
+            place = np.cumsum(np.frombuffer(steps, np.uint32), dtype=np.int64)
+            for i, part in enumerate(parts):
+                sums[i, place] += np.frombuffer(part)
+        return pa.table({"text_key": texts} | dict(zip(values, sums, strict=True)))
+
+    answers = pa.schema([("lot", pa.int64()), *((c, pa.binary()) for c in ("texts", "steps", *values))])
+    asked = rows.select("text", "text_key").mapInArrow(ask, "bucket long, grams binary, steps binary, lot long, texts binary")
+    known = every.withColumn("bucket", _bucket_of("gram", buckets))
+    summed = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(answer, ", ".join(["lot long", *(f"{c} binary" for c in ("texts", "steps", *values))]))
+    each = summed.groupBy("lot").applyInArrow(add, ", ".join(["text_key long", *(f"{c} double" for c in values)]))
+    # Rows that repeat can be in several lots.
+    return each.groupBy("text_key").agg(*(F.sum(c).alias(c) for c in values))
 
 
 def score_documents(docs: DataFrame, learn: Column, order: int = ORDER, share: float = NGRAM_SHARE) -> DataFrame:
@@ -379,11 +434,11 @@ def score_documents(docs: DataFrame, learn: Column, order: int = ORDER, share: f
     rare = counts.where(F.col("count") < max(LEAST_COUNT, WORD_SHARE * model.total)).select(
         F.col("word").alias("gram"), F.lit(1.0).alias("known"), F.log10(F.col("count") + 1.0).alias("base"), (seen + F.col("backoff") - unseen).alias("gain")
     )
-    # Stored one by one, so that the disk holds the shuffle of one length at a time.
-    for n in range(1, order + 1):
-        looked_up = rare if n == 1 else arcs.where(F.col("n") == n).select("gram", "gain")
-        gains = written(_gains(rows, model, n, looked_up, buckets))
-        added = {"n_known": "known", "base_score": "base", "score": "gain"} if n == 1 else {"score": "gain"}
+    longest = arcs.where(F.col("n") == order).select("gram", F.lit(0.0).alias("known"), F.lit(0.0).alias("base"), "gain")
+    # Stored one by one, so that the disk holds one shuffle at a time. Words are few beside pairs, and go with the longest n-grams.
+    for looked_up in ({1: rare, order: longest}, *({n: arcs.where(F.col("n") == n).select("gram", "gain")} for n in range(2, order))):
+        gains = written(_gains(rows, model, looked_up, buckets))
+        added = {"n_known": "known", "base_score": "base", "score": "gain"} if 1 in looked_up else {"score": "gain"}
         summed = summed.join(gains, "text_key", "left").withColumns({c: F.col(c) + F.coalesce(gain, F.lit(0.0)) for c, gain in added.items()}).drop(*added.values())
     each = {c: (F.col(c) / F.col("copies")) for c in ("n_tokens", "n_known", "base_score", "score")}
     # Rows that repeat were summed together: share out, and return as many.

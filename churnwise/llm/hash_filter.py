@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.shared_storage import shuffles_dropped
+
 #: A filter has 16 bits for each hash, and at most 2**28 (32 MB).
 FILTER_BITS = 28
 
@@ -25,7 +27,8 @@ class Filter:
         hashes = hashes.toDF("hash")
         size = min(FILTER_BITS, max(15, (16 * hashes.count()).bit_length()))
         place = F.shiftrightunsigned("hash", 64 - size) + 1
-        parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+        with shuffles_dropped(hashes.sparkSession):
+            parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
         bitmap = np.zeros((1 << size - 15, 4096), np.uint8)
         for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits"), strict=True):
             bitmap[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)

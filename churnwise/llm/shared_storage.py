@@ -32,7 +32,7 @@ def use_checkpoint_dir(spark: SparkSession) -> None:
 
 
 @contextmanager
-def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
     """Queries built inside delete their shuffle files when they end. Otherwise these stay until the driver happens to
     collect its garbage, and the disk holds the shuffles of all steps at once."""
     before = spark.conf.get(DROP_SHUFFLES, None)
@@ -50,7 +50,7 @@ def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in shared storage, so that a lost
     executor costs later steps nothing."""
     use_checkpoint_dir(frame.sparkSession)
-    with _shuffles_dropped(frame.sparkSession):
+    with shuffles_dropped(frame.sparkSession):
         return frame.select("*").checkpoint()
 
 
@@ -62,7 +62,7 @@ def _new_table(spark: SparkSession) -> str:
 def written(frame: DataFrame) -> DataFrame:
     """Like stored, but as a compressed table: smaller, and read back by column."""
     path = _new_table(frame.sparkSession)
-    with _shuffles_dropped(frame.sparkSession):
+    with shuffles_dropped(frame.sparkSession):
         frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -70,7 +70,7 @@ def written(frame: DataFrame) -> DataFrame:
 def written_for_now(frame: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     """Like written, with a function that deletes the table once nothing reads it any more."""
     spark, path = frame.sparkSession, _new_table(frame.sparkSession)
-    with _shuffles_dropped(spark):
+    with shuffles_dropped(spark):
         frame.write.parquet(path)
 
     def delete() -> None:
@@ -83,7 +83,7 @@ def written_for_now(frame: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
 def written_apart(frame: DataFrame, column: str) -> dict[int, DataFrame]:
     """One table for each of the few values of a whole-number column. Spark knows the size of each and can choose joins by it."""
     spark, path = frame.sparkSession, _new_table(frame.sparkSession)
-    with _shuffles_dropped(spark):
+    with shuffles_dropped(spark):
         frame.write.partitionBy(column).parquet(path)
     values = [row[0] for row in spark.read.schema(frame.schema).parquet(path).select(column).distinct().collect()]
     rest = frame.drop(column).schema

@@ -159,6 +159,22 @@ def test_n_grams_are_counted_in_blocks(spark):
     assert sum(b.num_rows for b in backoff_lm._blocks(part, {"last": part})) == 4
 
 
+def test_places_of_looked_up_n_grams_take_little_room():
+    rng = np.random.default_rng(3)
+    bucket = np.repeat(np.arange(4, dtype=np.uint64), 50_000)
+    place = np.sort(rng.integers(0, 15_000, (4, 50_000), dtype=np.uint64), axis=1).ravel()
+    steps = backoff_lm._steps(bucket, place)
+    assert (np.cumsum(steps.reshape(4, -1), axis=1).ravel() == place).all()
+    assert len(pa.compress(steps.tobytes(), codec="lz4", asbytes=True)) < 1.5 * len(place)
+
+
+def test_hashes_are_put_in_order():
+    """Also where many share their leading bits."""
+    rng = np.random.default_rng(4)
+    for keys in (rng.integers(0, 2**63, 5000, dtype=np.uint64), rng.integers(0, 900, 5000, dtype=np.uint64), np.zeros(0, np.uint64)):
+        assert (keys[backoff_lm.ascending(keys)] == np.sort(keys)).all()
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up sentences; two invented words stand for insults.
     rng = random.Random(6)
